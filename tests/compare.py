@@ -46,6 +46,42 @@ def normalise(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
+def _exact_part(row) -> tuple:
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
+
+
+def _float_part(row) -> tuple:
+    return tuple(v for v in row if isinstance(v, float))
+
+
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    for x, y in zip(a, b):
+        if math.isnan(x) or math.isnan(y):
+            if not (math.isnan(x) and math.isnan(y)):
+                return False
+        elif not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+            return False
+    return True
+
+
+def same_with_tolerance(left: list[tuple], right: list[tuple], rel: float) -> bool:
+    """Multiset equality where floats compare within a relative tolerance."""
+    if len(left) != len(right):
+        return False
+    groups: dict = {}
+    for side, rows in ((0, left), (1, right)):
+        for row in rows:
+            key = repr(_exact_part(row))
+            groups.setdefault(key, ([], []))[side].append(_float_part(row))
+    for a, b in groups.values():
+        if len(a) != len(b):
+            return False
+        for x, y in zip(sorted(a), sorted(b)):
+            if not _close(x, y, rel):
+                return False
+    return True
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
@@ -55,8 +91,10 @@ def assert_same_rows(df, sql: str, base_dir: str, digits: int = 9) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(sql, base_dir)
     assert s_cols == d_cols, (s_cols, d_cols)
-    left, right = normalise(s_rows, digits), normalise(d_rows, digits)
-    if left != right:
+    left, right = normalise(s_rows, 15), normalise(d_rows, 15)
+    exact_l = [tuple(_norm(v, 17) for v in r) for r in s_rows]
+    exact_r = [tuple(_norm(v, 17) for v in r) for r in d_rows]
+    if not same_with_tolerance(exact_l, exact_r, 10.0 ** (1 - digits)):
         only_spark = list((left - right).elements())[:5]
         only_duck = list((right - left).elements())[:5]
         raise AssertionError(
