@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.prefix import sums_before
+from mercato.session import ensure_checkpoint_dir
 
 UNKNOWN, ACCEPTED, REFUSED = 0, 1, 2
 
@@ -59,6 +60,7 @@ def allocate(
     number, unique per order), ``product_id`` and ``qty`` > 0. ``stock`` has one
     row per product: ``product_id``, ``stock_qty`` (NULL for unlimited).
     """
+    ensure_checkpoint_dir(demand.sparkSession)
     demand = demand.select(order_key, seq, "product_id", "qty")
     contended = contended_products(demand, stock)
     lines = demand.join(contended, "product_id").withColumn("__status", F.lit(UNKNOWN))

@@ -62,9 +62,14 @@ def check_length(df: DataFrame, key: str, max_length: dict[str, int]) -> DataFra
     return _union(parts)
 
 
-def check_predicates(df: DataFrame, key: str, checks: dict[str, Column]) -> DataFrame:
-    """One violation per row and check that is false (NULL passes, as in SQL)."""
-    parts = [_violations(df.where(~p), key, f"check:{c}") for c, p in checks.items()]
+def check_predicates(df: DataFrame, key: str, checks: dict[str, str | Column]) -> DataFrame:
+    """One violation per row and check that is false (NULL passes, as in SQL).
+
+    A check is a Column or SQL predicate text.
+    """
+    parts = [
+        _violations(df.where(~(F.expr(p) if isinstance(p, str) else p)), key, f"check:{c}") for c, p in checks.items()
+    ]
     return _union(parts)
 
 

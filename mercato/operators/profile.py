@@ -82,10 +82,14 @@ def describe_numeric(spark: SparkSession, df: DataFrame, cols: Sequence[str] | N
     """
     cols = list(cols) if cols else numeric_columns(df)
     long = _long_values(df, cols)
-    moments = long.groupBy("column_name").agg(
+    # Moments are taken of value - min: large values with a small spread (ids,
+    # timestamps) would otherwise lose most digits of the deviation to cancellation.
+    lows = long.groupBy("column_name").agg(F.min("value").alias("__shift"))
+    shifted = long.join(F.broadcast(lows), "column_name").withColumn("__d", F.col("value") - F.col("__shift"))
+    moments = shifted.groupBy("column_name").agg(
         F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+        (F.first("__shift") + F.avg("__d")).alias("mean"),
+        F.stddev_samp("__d").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )

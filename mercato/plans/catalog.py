@@ -130,6 +130,9 @@ _SQL_FILLED = ", ".join(
     for c in RAW_COLUMNS
 )
 
+# The raw catalog with missing-value tokens read as NULL, stated in SQL.
+CATALOG_NO_TOKENS_SQL = f"SELECT {_SQL_NO_TOKENS} FROM catalog_listings"
+
 # The cleaned catalog, stated in SQL.
 CATALOG_CLEAN_SQL = f"""
 SELECT *, initial_price - final_price AS price_difference, rating * ratings_count AS popularity,
@@ -489,8 +492,9 @@ def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DESCRIBE_NUMERIC_SQL = f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(
-    f"""SELECT '{col}' AS column_name, count("{col}")::BIGINT AS count, avg("{col}")::DOUBLE AS mean,
-       stddev_samp("{col}")::DOUBLE AS std, min("{col}")::DOUBLE AS min,
+    f"""SELECT '{col}' AS column_name, count("{col}")::BIGINT AS count,
+       (min("{col}")::DOUBLE + avg("{col}"::DOUBLE - (SELECT min("{col}")::DOUBLE FROM c)))::DOUBLE AS mean,
+       stddev_samp("{col}"::DOUBLE - (SELECT min("{col}")::DOUBLE FROM c))::DOUBLE AS std, min("{col}")::DOUBLE AS min,
        quantile_cont("{col}"::DOUBLE, 0.25) AS p25, quantile_cont("{col}"::DOUBLE, 0.5) AS p50,
        quantile_cont("{col}"::DOUBLE, 0.75) AS p75, max("{col}")::DOUBLE AS max FROM c"""
     for col in NUMERIC_COLUMNS

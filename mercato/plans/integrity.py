@@ -72,22 +72,9 @@ def _audit_sql() -> str:
             parts.append(
                 _rule_sql(name, k, f"foreign_key:{c}", f"{c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {parent} WHERE {pc} IS NOT NULL)")
             )
-    checks = {
-        SHOP_PRODUCTS: {"unit_price": "unit_price <= 0", "stock_qty": "stock_qty < 0"},
-        SHOP_ORDERS: {
-            "total_amount": "total_amount < 0",
-            "status": "status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')",
-        },
-        SHOP_ORDER_ITEMS: {
-            "quantity": "quantity <= 0",
-            "unit_price": "unit_price <= 0",
-            "discount_pct": "NOT (discount_pct BETWEEN 0 AND 100)",
-        },
-    }
-    for name, rules in checks.items():
-        key = shop_specs()[name].key
-        for c, cond in rules.items():
-            parts.append(_rule_sql(name, key, f"check:{c}", cond))
+    for name, spec in shop_specs().items():
+        for c, predicate in spec.checks.items():
+            parts.append(_rule_sql(name, spec.key, f"check:{c}", f"NOT ({predicate})"))
     parts.append(
         _rule_sql(
             SHOP_CUSTOMERS,

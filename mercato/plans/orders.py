@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.allocation import allocate
-from mercato.session import fresh_path
+from mercato.operators.ordering import global_row_number
+from mercato.session import ensure_checkpoint_dir, fresh_path
 from mercato.sources.tables import (
     COPY_KEYS,
     ORDER_ITEMS_SCHEMA,
@@ -141,9 +142,23 @@ def validate_requests(state: ShopState, requests: DataFrame, request_items: Data
     return flagged.select(*orders.columns, reasons.alias("reasons")), own_lines
 
 
-def order_demand(valid_orders: DataFrame, lines: DataFrame, seq: Column) -> DataFrame:
+def placement_sequence(valid_orders: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
+    """(order_id, seq): the whole-number position of each order in the placement order.
+
+    Ordering by the order id alone uses the id itself; any other ordering is
+    numbered with the distributed ``global_row_number``.
+    """
+    if tuple(order_by) == ("order_id",):
+        return valid_orders.select("order_id", F.col("order_id").alias("seq"))
+    keys = [F.col(c).asc_nulls_last() for c in order_by]
+    return global_row_number(valid_orders.select("order_id", *[c for c in order_by if c != "order_id"]), keys, "seq").select(
+        "order_id", "seq"
+    )
+
+
+def order_demand(valid_orders: DataFrame, lines: DataFrame, order_by: tuple[str, ...] = ("order_id",)) -> DataFrame:
     """(order_id, seq, product_id, qty): each valid order's summed quantity per product."""
-    keyed = valid_orders.select("order_id", seq.alias("seq"))
+    keyed = placement_sequence(valid_orders, order_by)
     return (
         lines.join(keyed, "order_id")
         .groupBy("order_id", "seq", "product_id")
@@ -155,12 +170,18 @@ def product_stock(products: DataFrame) -> DataFrame:
     return unique_rows(products, COPY_KEYS[SHOP_PRODUCTS]).select("product_id", "stock_qty")
 
 
-def decide_orders(state: ShopState, requests: DataFrame, request_items: DataFrame, seq: Column | None = None):
-    """(outcomes, lines): per requested order ``accepted`` and full ``reasons``; the request lines."""
+def decide_orders(
+    state: ShopState, requests: DataFrame, request_items: DataFrame, order_by: tuple[str, ...] = ("order_id",)
+):
+    """(outcomes, lines): per requested order ``accepted`` and full ``reasons``; the request lines.
+
+    Valid orders are placed one at a time in the order of the ``order_by`` columns.
+    """
     orders, lines = validate_requests(state, requests, request_items)
+    ensure_checkpoint_dir(orders.sparkSession)
     orders = orders.checkpoint()
     valid = orders.where(F.size("reasons") == 0)
-    demand = order_demand(valid, lines, seq if seq is not None else F.col("order_id"))
+    demand = order_demand(valid, lines, order_by)
     placed = allocate(demand, product_stock(state.products))
     outcomes = orders.join(placed, "order_id", "left").select(
         *orders.columns,

@@ -1,13 +1,15 @@
 """Session settings and the shared folder that jobs write to.
 
 Jobs that write tables (cleaned catalog, placed orders, stream outputs) put them
-under the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
-A job never invents a machine-local folder: if the setting is missing it stops
-with an error, and only callers such as tests set it themselves.
+under the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``,
+and cut long lineages with ``DataFrame.checkpoint()`` into the same folder. On a
+cluster a missing setting is an error; only a local session, where one machine
+is the whole cluster, falls back to a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,18 +57,34 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables and stream progress."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = _context_checkpoint_dir(spark)
+    """The cluster's shared folder for written tables and stream progress.
+
+    It is ``spark.checkpoint.dir``. A local session without that setting gets
+    a fresh folder of its own (one machine is the whole cluster there); any
+    other session without it is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _context_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; jobs that write tables need a shared folder"
-        )
+        if not _is_local(spark):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; jobs that write tables need a shared folder")
+        root = tempfile.mkdtemp(prefix="mercato-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = _context_checkpoint_dir(spark) or root
+    if not _context_checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Makes sure ``DataFrame.checkpoint()`` has the shared folder to write to."""
+    shared_root(spark)
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, e.g. for a table that reruns overwrite."""
     return "/".join([shared_root(spark), "mercato", *parts])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,8 +118,9 @@ CATALOG_SCHEMA = T.StructType(
 class TableSpec:
     """Declared rules of one shop table.
 
-    ``checks`` maps a column to a predicate that must not be false (NULL passes,
-    as in SQL); ``references`` maps a column to the (table, column) it points at.
+    ``checks`` maps a column to a SQL predicate that must not be false (NULL
+    passes, as in SQL); ``references`` maps a column to the (table, column) it
+    points at.
     """
 
     name: str
@@ -127,7 +128,7 @@ class TableSpec:
     key: str
     nullable: tuple[str, ...] = ()
     max_length: dict[str, int] = field(default_factory=dict)
-    checks: dict[str, Column] = field(default_factory=dict)
+    checks: dict[str, str] = field(default_factory=dict)
     references: dict[str, tuple[str, str]] = field(default_factory=dict)
     defaults: dict[str, object] = field(default_factory=dict)
     unique_ci: tuple[str, ...] = ()
@@ -158,10 +159,7 @@ def shop_specs() -> dict[str, TableSpec]:
             schema=PRODUCTS_SCHEMA,
             key="product_id",
             max_length={"product_name": 100, "category": 50, "brand": 50},
-            checks={
-                "unit_price": F.col("unit_price") > 0,
-                "stock_qty": F.col("stock_qty") >= 0,
-            },
+            checks={"unit_price": "unit_price > 0", "stock_qty": "stock_qty >= 0"},
             defaults={"stock_qty": 0},
         ),
         SHOP_ORDERS: TableSpec(
@@ -170,8 +168,8 @@ def shop_specs() -> dict[str, TableSpec]:
             key="order_id",
             max_length={"status": 20},
             checks={
-                "total_amount": F.col("total_amount") >= 0,
-                "status": F.col("status").isin(*ORDER_STATUSES),
+                "total_amount": "total_amount >= 0",
+                "status": "status IN (" + ", ".join(f"'{s}'" for s in ORDER_STATUSES) + ")",
             },
             references={"customer_id": (SHOP_CUSTOMERS, "customer_id")},
             defaults={"status": "Pending"},
@@ -182,9 +180,9 @@ def shop_specs() -> dict[str, TableSpec]:
             key="item_id",
             nullable=("discount_pct",),
             checks={
-                "quantity": F.col("quantity") > 0,
-                "unit_price": F.col("unit_price") > 0,
-                "discount_pct": F.col("discount_pct").between(0, 100),
+                "quantity": "quantity > 0",
+                "unit_price": "unit_price > 0",
+                "discount_pct": "discount_pct BETWEEN 0 AND 100",
             },
             references={
                 "order_id": (SHOP_ORDERS, "order_id"),
