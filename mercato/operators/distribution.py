@@ -1,9 +1,12 @@
 """The numbers behind distribution charts: histograms, density curves, box plots,
 2-D scatter grids, shares and correlations.
 
-Whole-column statistics (minimum, maximum, deviation, quartiles) enter the
-per-row expressions as scalar subqueries, which Spark computes once and inlines
-as constants -- no cross join and nothing passes through Python.
+Values are first counted per distinct value (a map-side-combined aggregate),
+so the later steps run over at most one row per distinct value. Whole-column
+statistics (minimum, maximum, deviation, quartiles) come from a global
+aggregate, which always has exactly one row; ``attach`` broadcasts that row to
+every row that needs it. Both branches read the same upstream plan, so Spark
+reuses its shuffle instead of computing the input twice.
 """
 
 from __future__ import annotations
@@ -20,18 +23,30 @@ from mercato.operators.quantiles import quantile_columns
 _KERNEL_REACH = math.sqrt(2 * 800.0)
 
 
-def _bounds(df: DataFrame, col: str) -> Column:
-    """Scalar subquery: struct(lo, hi, n) of the non-NULL values, widened by 0.5 when lo = hi."""
-    c = F.col(col)
-    stats = df.where(c.isNotNull()).agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n"))
-    widened = stats.select(
-        F.struct(
-            F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).cast("double").alias("lo"),
-            F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).cast("double").alias("hi"),
-            F.col("n").alias("n"),
-        )
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``one_row``, a global aggregate of exactly one row.
+
+    The one row is broadcast; every row of ``df`` meets it once, so the output
+    has exactly the rows of ``df``.
+    """
+    return df.join(F.broadcast(one_row))
+
+
+def weighted_values(df: DataFrame, col: str, name: str = "x") -> DataFrame:
+    """(name, w): each distinct non-NULL value of ``col`` as a double, with its count."""
+    x = F.col(col).cast("double")
+    return df.where(x.isNotNull()).groupBy(x.alias(name)).agg(F.count(F.lit(1)).alias("w"))
+
+
+def _widened_bounds(values: DataFrame, x: str, prefix: str = "") -> DataFrame:
+    """One row: ``{prefix}lo``, ``{prefix}hi`` (widened by 0.5 when equal) and ``{prefix}n``."""
+    stats = values.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.sum("w").alias("n"))
+    same = F.col("lo") == F.col("hi")
+    return stats.select(
+        F.when(same, F.col("lo") - 0.5).otherwise(F.col("lo")).alias(f"{prefix}lo"),
+        F.when(same, F.col("hi") + 0.5).otherwise(F.col("hi")).alias(f"{prefix}hi"),
+        F.coalesce(F.col("n"), F.lit(0)).alias(f"{prefix}n"),
     )
-    return widened.scalar()
 
 
 def bin_edge(i: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -39,18 +54,22 @@ def bin_edge(i: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(i >= bins, hi).otherwise(i.cast("double") * ((hi - lo) / F.lit(float(bins))) + lo)
 
 
-def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """The bin of x among equal-width bins from lo to hi: half-open, last bin closed.
+def with_bin(df: DataFrame, x: str, lo: str, hi: str, bins: int, out: str) -> DataFrame:
+    """Adds ``out``, the bin of ``x`` among equal-width bins from ``lo`` to ``hi``.
 
-    The first guess from arithmetic is corrected against the computed edges,
-    so a value lying on an edge always falls in the bin that edge opens.
+    Bins are half-open, the last one closed. The first guess from arithmetic
+    is corrected against the computed edges, so a value lying on an edge always
+    falls in the bin that edge opens.
     """
-    guess = (((x - lo) / (hi - lo)) * F.lit(float(bins))).cast("int")
-    guess = F.when(guess >= bins, F.lit(bins - 1)).otherwise(guess)
-    lowered = F.when(x < bin_edge(guess, lo, hi, bins), guess - 1).otherwise(guess)
-    return F.when(
-        (x >= bin_edge(lowered + 1, lo, hi, bins)) & (lowered != bins - 1), lowered + 1
-    ).otherwise(lowered)
+    xc, loc, hic = F.col(x), F.col(lo), F.col(hi)
+    guess = (((xc - loc) / (hic - loc)) * F.lit(float(bins))).cast("int")
+    staged = df.withColumn("__g", F.when(guess >= bins, F.lit(bins - 1)).otherwise(guess))
+    g = F.col("__g")
+    staged = staged.withColumn("__g", F.when(xc < bin_edge(g, loc, hic, bins), g - 1).otherwise(g))
+    g = F.col("__g")
+    return staged.withColumn(
+        out, F.when((xc >= bin_edge(g + 1, loc, hic, bins)) & (g != bins - 1), g + 1).otherwise(g)
+    ).drop("__g")
 
 
 def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int) -> DataFrame:
@@ -58,24 +77,16 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int) -> DataFr
 
     Empty bins are listed with count 0; no values gives no rows.
     """
-    b = _bounds(df, col)
-    lo, hi = b["lo"], b["hi"]
-    c = F.col(col)
-    counts = (
-        df.where(c.isNotNull())
-        .select(bin_index(c.cast("double"), lo, hi, bins).alias("bin"))
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(b["n"] > 0)
-    return (
-        grid.join(counts, "bin", "left")
-        .select(
-            "bin",
-            bin_edge(F.col("bin"), lo, hi, bins).alias("lower"),
-            bin_edge(F.col("bin") + 1, lo, hi, bins).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        )
+    values = weighted_values(df, col)
+    bounds = _widened_bounds(values, "x")
+    binned = with_bin(attach(values, bounds), "x", "lo", "hi", bins, "bin")
+    counts = binned.groupBy("bin").agg(F.sum("w").alias("count"))
+    grid = attach(spark.range(bins).select(F.col("id").cast("int").alias("bin")), bounds).where(F.col("n") > 0)
+    return grid.join(counts, "bin", "left").select(
+        "bin",
+        bin_edge(F.col("bin"), F.col("lo"), F.col("hi"), bins).alias("lower"),
+        bin_edge(F.col("bin") + 1, F.col("lo"), F.col("hi"), bins).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 
 
@@ -83,35 +94,36 @@ def density_curve(spark: SparkSession, df: DataFrame, col: str, points: int = 20
     """Gaussian kernel density at ``points`` evenly spaced points from min to max.
 
     Bandwidth is Scott's rule, h = s * n^(-1/5) with s the sample deviation.
-    Values are counted per distinct value first; each distinct value then adds
-    its weighted kernel only to the grid points within reach of it (farther
-    terms are exactly zero in double precision). No rows if n < 2 or s = 0.
+    Each distinct value adds its weighted kernel only to the grid points within
+    reach of it (farther terms are exactly zero in double precision), so the
+    work is a bounded number of terms per distinct value. No rows if n < 2 or s = 0.
     """
     c = F.col(col).cast("double")
     stats = (
         df.where(c.isNotNull())
         .agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n"), F.stddev_samp(c).alias("s"))
-        .select(F.struct("lo", "hi", "n", "s", (F.col("s") * F.pow(F.col("n"), -0.2)).alias("h")))
-        .scalar()
+        .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
+        .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
     )
-    lo, hi, n, h = stats["lo"], stats["hi"], stats["n"], stats["h"]
-    step = (hi - lo) / F.lit(float(points - 1))
+    lo, n, h, step = F.col("lo"), F.col("n"), F.col("h"), F.col("step")
 
     def point(k: Column) -> Column:
         return lo + k.cast("double") * step
 
-    weights = df.where(c.isNotNull()).groupBy(c.alias("x")).agg(F.count(F.lit(1)).alias("w"))
     reach = h * F.lit(_KERNEL_REACH)
     first = F.greatest(F.ceil((F.col("x") - reach - lo) / step), F.lit(0)).cast("int")
     last = F.least(F.floor((F.col("x") + reach - lo) / step), F.lit(points - 1)).cast("int")
     near = F.when(step == 0, F.sequence(F.lit(0), F.lit(points - 1))).otherwise(
         F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     )
-    terms = weights.select("x", "w", F.explode(near).alias("k")).select(
+    values = attach(weighted_values(df, col), stats.where((n >= 2) & (F.col("s") > 0)))
+    terms = values.select("x", "w", "lo", "step", "h", F.explode(near).alias("k")).select(
         "k", (F.col("w") * F.exp(-F.pow((point(F.col("k")) - F.col("x")) / h, 2) / 2)).alias("term")
     )
     sums = terms.groupBy("k").agg(F.sum("term").alias("total"))
-    grid = spark.range(points).select(F.col("id").cast("int").alias("k")).where((n >= 2) & (stats["s"] > 0))
+    grid = attach(spark.range(points).select(F.col("id").cast("int").alias("k")), stats).where(
+        (n >= 2) & (F.col("s") > 0)
+    )
     norm = n.cast("double") * h * F.lit(math.sqrt(2 * math.pi))
     return grid.join(sums, "k", "left").select(
         "k",
@@ -120,20 +132,18 @@ def density_curve(spark: SparkSession, df: DataFrame, col: str, points: int = 20
     )
 
 
-def box_numbers(df: DataFrame, col: str, whisker: float = 1.5) -> Column:
-    """Scalar subquery: struct(q1, median, q3, lower_fence, upper_fence) of a column."""
+def box_numbers(df: DataFrame, col: str, whisker: float = 1.5) -> DataFrame:
+    """One row: q1, median, q3, iqr, lower_fence, upper_fence of a column (NULLs when empty)."""
     q = quantile_columns(df, [], col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     return q.select(
-        F.struct(
-            "q1",
-            "median",
-            "q3",
-            iqr.alias("iqr"),
-            (F.col("q1") - F.lit(whisker) * iqr).alias("lower_fence"),
-            (F.col("q3") + F.lit(whisker) * iqr).alias("upper_fence"),
-        )
-    ).scalar()
+        "q1",
+        "median",
+        "q3",
+        iqr.alias("iqr"),
+        (F.col("q1") - F.lit(whisker) * iqr).alias("lower_fence"),
+        (F.col("q3") + F.lit(whisker) * iqr).alias("upper_fence"),
+    )
 
 
 def box_summary(df: DataFrame, col: str, whisker: float = 1.5) -> DataFrame:
@@ -143,50 +153,54 @@ def box_summary(df: DataFrame, col: str, whisker: float = 1.5) -> DataFrame:
     the box; outliers lie strictly outside the fences.
     """
     box = box_numbers(df, col, whisker)
-    x = F.col(col).cast("double")
-    lf, uf = box["lower_fence"], box["upper_fence"]
-    agg = df.agg(
-        F.count(x).alias("n"),
+    values = attach(weighted_values(df, col), box)
+    x, lf, uf = F.col("x"), F.col("lower_fence"), F.col("upper_fence")
+    extremes = values.agg(
         F.min(F.when(x >= lf, x)).alias("__low"),
         F.max(F.when(x <= uf, x)).alias("__high"),
-        F.count_if((x < lf) | (x > uf)).alias("outlier_count"),
+        F.sum(F.when((x < lf) | (x > uf), F.col("w")).otherwise(0)).alias("__out"),
+        F.sum("w").alias("__n"),
     )
-    return agg.select(
-        "n",
-        box["q1"].alias("q1"),
-        box["median"].alias("median"),
-        box["q3"].alias("q3"),
-        box["iqr"].alias("iqr"),
-        lf.alias("lower_fence"),
-        uf.alias("upper_fence"),
-        F.when(F.col("__low") > box["q1"], box["q1"]).otherwise(F.col("__low")).alias("lower_whisker"),
-        F.when(F.col("__high") < box["q3"], box["q3"]).otherwise(F.col("__high")).alias("upper_whisker"),
-        F.col("outlier_count").cast("bigint").alias("outlier_count"),
+    q1, q3 = F.col("q1"), F.col("q3")
+    return attach(box, extremes).select(
+        F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("n"),
+        "q1",
+        "median",
+        "q3",
+        "iqr",
+        "lower_fence",
+        "upper_fence",
+        F.when(F.col("__low") > q1, q1).otherwise(F.col("__low")).alias("lower_whisker"),
+        F.when(F.col("__high") < q3, q3).otherwise(F.col("__high")).alias("upper_whisker"),
+        F.coalesce(F.col("__out"), F.lit(0)).cast("bigint").alias("outlier_count"),
     )
 
 
 def box_outliers(df: DataFrame, col: str, whisker: float = 1.5) -> DataFrame:
     """The rows whose value lies strictly outside the box-plot fences."""
-    box = box_numbers(df, col, whisker)
+    fences = box_numbers(df, col, whisker).select("lower_fence", "upper_fence")
     x = F.col(col)
-    return df.where(x.isNotNull() & ((x < box["lower_fence"]) | (x > box["upper_fence"])))
+    flagged = attach(df.where(x.isNotNull()), fences)
+    outside = (x < F.col("lower_fence")) | (x > F.col("upper_fence"))
+    return flagged.where(outside).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, bins: int) -> DataFrame:
     """Counts of (x, y) pairs per cell of a ``bins`` x ``bins`` grid, non-empty cells only.
 
     Each axis runs from its minimum to maximum over the rows where both are
-    non-NULL, cut by the histogram rule.
+    non-NULL, cut by the histogram rule. Pairs are counted per distinct pair first.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")
-    )
-    bx, by = _bounds(pairs, "__x"), _bounds(pairs, "__y")
-    cells = pairs.select(
-        bin_index(F.col("__x"), bx["lo"], bx["hi"], bins).alias("x_bin"),
-        bin_index(F.col("__y"), by["lo"], by["hi"], bins).alias("y_bin"),
+    pairs = (
+        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+        .groupBy(F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y"))
+        .agg(F.count(F.lit(1)).alias("w"))
     )
-    return cells.groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count"))
+    bx = _widened_bounds(pairs, "__x", "x_")
+    by = _widened_bounds(pairs, "__y", "y_").drop("y_n")
+    cells = with_bin(attach(pairs, attach(bx, by)), "__x", "x_lo", "x_hi", bins, "x_bin")
+    cells = with_bin(cells, "__y", "y_lo", "y_hi", bins, "y_bin")
+    return cells.groupBy("x_bin", "y_bin").agg(F.sum("w").cast("bigint").alias("count"))
 
 
 def share_in_range(col: Column, low: float | None, high: float | None, high_closed: bool = True) -> Column:

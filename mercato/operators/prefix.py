@@ -28,9 +28,13 @@ def sums_before(
     ``keys`` with a smaller ``seq`` (0 when there are none). ``seq`` must be a whole
     number, unique within each key."""
     keys = list(keys)
-    span = df.agg(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi")).alias("s")).scalar()
-    width = F.greatest(F.ceil((span["hi"] - span["lo"] + 1) / F.lit(chunks)), F.lit(1))
-    chunked = df.withColumn("__chunk", F.floor((F.col(seq) - span["lo"]) / width))
+    # One row: the sequence range, cut into ``chunks`` equal widths.
+    span = df.agg(F.min(seq).alias("__lo"), F.max(seq).alias("__hi")).select(
+        "__lo", F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(chunks)), F.lit(1)).alias("__width")
+    )
+    chunked = df.join(F.broadcast(span)).withColumn(
+        "__chunk", F.floor((F.col(seq) - F.col("__lo")) / F.col("__width"))
+    ).drop("__lo", "__width")
     for name, value in values.items():
         chunked = chunked.withColumn(f"__v_{name}", value)
 

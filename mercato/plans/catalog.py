@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.text import MISSING_TOKENS, extract_star_count, is_missing_token, null_if_missing, parse_price
 from mercato.operators import distribution, frequency, profile
+from mercato.operators.distribution import attach
 from mercato.operators.ordering import top_k
 from mercato.operators.quantiles import quantile_columns
 from mercato.session import shared_path
@@ -63,8 +64,12 @@ def nullify_missing_tokens(df: DataFrame) -> DataFrame:
 def parse_and_fill(raw: DataFrame) -> DataFrame:
     """Steps before de-duplication: tokens to NULL, price parsed, six columns filled."""
     parsed = nullify_missing_tokens(raw).withColumn("final_price", parse_price(F.col("final_price")))
-    present = {c: v for c, v in FILL_VALUES.items() if c in parsed.columns}
-    return parsed.fillna(present)
+    return parsed.select(
+        *[
+            F.coalesce(F.col(f"`{c}`"), F.lit(FILL_VALUES[c])).alias(c) if c in FILL_VALUES else F.col(f"`{c}`")
+            for c in parsed.columns
+        ]
+    )
 
 
 def add_derived(df: DataFrame) -> DataFrame:
@@ -404,9 +409,11 @@ def category_opportunities(
 ) -> DataFrame:
     """Highly rated categories with fewer listings than the median category."""
     summary = summarise_categories(cleaned_catalog(spark, base_dir))
-    median = quantile_columns(summary, [], "product_count", [0.5], ["m"]).select("m").scalar()
-    return summary.where((F.col("avg_rating") >= min_rating) & (F.col("product_count") < median)).select(
-        "category", "avg_rating", "product_count", "avg_price"
+    median = quantile_columns(summary, [], "product_count", [0.5], ["__median"])
+    return (
+        attach(summary, median)
+        .where((F.col("avg_rating") >= min_rating) & (F.col("product_count") < F.col("__median")))
+        .select("category", "avg_rating", "product_count", "avg_price")
     )
 
 
