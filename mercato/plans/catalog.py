@@ -21,7 +21,7 @@ from mercato.operators import distribution, frequency, profile
 from mercato.operators.distribution import attach
 from mercato.operators.ordering import top_k
 from mercato.operators.quantiles import quantile_columns
-from mercato.session import shared_path
+from mercato.session import materialize, shared_path
 from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA, read_table
 
 # Values that fill missing cells of the cleaned catalog, by column.
@@ -95,6 +95,11 @@ def cleaned_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_catalog(raw_catalog(spark, base_dir))
 
 
+def cleaned_columns(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
+    """Only ``cols`` of the cleaned catalog, computed once for reports that read them several times."""
+    return materialize(cleaned_catalog(spark, base_dir).select(*[F.col(f"`{c}`") for c in cols]))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as Parquet at ``path``, replacing what was there, and reads it back."""
     df.write.mode("overwrite").parquet(path)
@@ -220,12 +225,12 @@ SELECT (SELECT count(*) FROM f)::BIGINT AS rows_before,
 
 def price_histogram(spark: SparkSession, base_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the cleaned final price."""
-    return distribution.histogram(spark, cleaned_catalog(spark, base_dir), "final_price", bins)
+    return distribution.histogram(spark, cleaned_columns(spark, base_dir, "final_price"), "final_price", bins)
 
 
 def rating_histogram(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of the rating."""
-    return distribution.histogram(spark, cleaned_catalog(spark, base_dir), "rating", bins)
+    return distribution.histogram(spark, cleaned_columns(spark, base_dir, "rating"), "rating", bins)
 
 
 def _histogram_sql(col: str, bins: int) -> str:
@@ -248,12 +253,12 @@ RATING_HISTOGRAM_SQL = _histogram_sql("rating", 20)
 
 def price_density_curve(spark: SparkSession, base_dir: str, points: int = 200) -> DataFrame:
     """Kernel density curve of the cleaned final price."""
-    return distribution.density_curve(spark, cleaned_catalog(spark, base_dir), "final_price", points)
+    return distribution.density_curve(spark, cleaned_columns(spark, base_dir, "final_price"), "final_price", points)
 
 
 def rating_density_curve(spark: SparkSession, base_dir: str, points: int = 200) -> DataFrame:
     """Kernel density curve of the rating."""
-    return distribution.density_curve(spark, cleaned_catalog(spark, base_dir), "rating", points)
+    return distribution.density_curve(spark, cleaned_columns(spark, base_dir, "rating"), "rating", points)
 
 
 def _density_sql(col: str, points: int) -> str:
@@ -275,7 +280,7 @@ RATING_DENSITY_CURVE_SQL = _density_sql("rating", 200)
 
 def box_summary(spark: SparkSession, base_dir: str, whisker: float = 1.5) -> DataFrame:
     """Box-plot numbers of the cleaned final price."""
-    return distribution.box_summary(cleaned_catalog(spark, base_dir), "final_price", whisker)
+    return distribution.box_summary(cleaned_columns(spark, base_dir, "final_price"), "final_price", whisker)
 
 
 _BOX_SQL = f"""
@@ -298,7 +303,9 @@ FROM f
 
 def box_outliers(spark: SparkSession, base_dir: str, whisker: float = 1.5) -> DataFrame:
     """Cleaned listings whose final price lies outside the box-plot fences."""
-    rows = distribution.box_outliers(cleaned_catalog(spark, base_dir), "final_price", whisker)
+    rows = distribution.box_outliers(
+        cleaned_columns(spark, base_dir, "product_id", "title", "category", "final_price"), "final_price", whisker
+    )
     return rows.select("product_id", "title", "category", "final_price")
 
 
@@ -313,7 +320,7 @@ WHERE final_price IS NOT NULL AND (final_price < lf OR final_price > uf)
 
 def scatter_grid(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
     """Rating against final price and against popularity, as counts per grid cell."""
-    clean = cleaned_catalog(spark, base_dir)
+    clean = cleaned_columns(spark, base_dir, "rating", "final_price", "popularity")
     grids = [
         distribution.scatter_grid(clean, "rating", y, bins).select(F.lit(y).alias("y_measure"), "x_bin", "y_bin", "count")
         for y in ("final_price", "popularity")
@@ -379,7 +386,7 @@ CATEGORY_SUMMARY_SQL = _CATEGORY_SUMMARY_SQL_BODY
 
 def catalog_category_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` categories highest by average price and by average rating."""
-    summary = summarise_categories(cleaned_catalog(spark, base_dir))
+    summary = materialize(summarise_categories(cleaned_catalog(spark, base_dir)))
     parts = []
     for metric in ("avg_price", "avg_rating"):
         best = top_k(summary, [F.col(metric).desc_nulls_last(), F.col("category").asc()], k, "rank")
@@ -408,7 +415,7 @@ def category_opportunities(
     spark: SparkSession, base_dir: str, min_rating: float = 4.3
 ) -> DataFrame:
     """Highly rated categories with fewer listings than the median category."""
-    summary = summarise_categories(cleaned_catalog(spark, base_dir))
+    summary = materialize(summarise_categories(cleaned_catalog(spark, base_dir)))
     median = quantile_columns(summary, [], "product_count", [0.5], ["__median"])
     return (
         attach(summary, median)
@@ -495,7 +502,7 @@ ORDER BY position LIMIT 5
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of each numeric cleaned column."""
-    return profile.describe_numeric(spark, cleaned_catalog(spark, base_dir), NUMERIC_COLUMNS, exact=True)
+    return profile.describe_numeric(spark, cleaned_columns(spark, base_dir, *NUMERIC_COLUMNS), NUMERIC_COLUMNS, exact=True)
 
 
 DESCRIBE_NUMERIC_SQL = f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(
@@ -510,7 +517,8 @@ DESCRIBE_NUMERIC_SQL = f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(
 
 def describe_numeric_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of final price and rating with sketch-based quartiles, for very large inputs."""
-    return profile.describe_numeric(spark, cleaned_catalog(spark, base_dir), ["final_price", "rating"], exact=False)
+    cols = ["final_price", "rating"]
+    return profile.describe_numeric(spark, cleaned_columns(spark, base_dir, *cols), cols, exact=False)
 
 
 def catalog_insight_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -556,7 +564,9 @@ def price_strategy_by_category(spark: SparkSession, base_dir: str, k: int = 10)
     categories with few discounts are told to add discount items, those with a
     thin middle band to add mid-tier items, and both when both hold.
     """
-    clean = cleaned_catalog(spark, base_dir).where(F.col("category").isNotNull())
+    clean = cleaned_columns(spark, base_dir, "category", "final_price", "discount", "rating").where(
+        F.col("category").isNotNull()
+    )
     biggest = frequency.top_k_frequent(clean, "category", k).select("category", F.col("rank").cast("int").alias("rank"))
     focus = clean.join(F.broadcast(biggest), "category")
     discounted = F.col("discount") > 0

@@ -93,3 +93,13 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, never-used path under the shared folder, for one run's output."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Computes ``df`` once into the shared folder and returns a DataFrame over the result.
+
+    For inputs that a job reads several times (statistics, then binning), so the
+    upstream shuffles run once; the written copy also survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
