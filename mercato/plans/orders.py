@@ -76,12 +76,19 @@ def _flags_array(flags: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(flags[r], F.lit(r)) for r in sorted(flags)]))
 
 
-def validate_requests(state: ShopState, requests: DataFrame, request_items: DataFrame):
+def validate_requests(
+    state: ShopState, requests: DataFrame, request_items: DataFrame, item_scope: DataFrame | None = None
+):
     """(orders, lines) of the distinct requests with their refusal reasons.
 
     ``orders``: one row per distinct requested order id, with the request's
     columns (from one of its rows), ``n_rows`` and ``reasons`` (sorted, without
     stock). ``lines``: the distinct lines of requested orders.
+
+    A line id is a duplicate if it is an existing line's or is carried by two
+    different lines of ``item_scope`` -- by default the lines of the requests
+    given. A stream that places requests window by window passes all request
+    lines, so that a reuse with a line of a later window is seen too.
     """
     req = unique_rows(requests)
     lines = unique_rows(request_items)
@@ -115,7 +122,8 @@ def validate_requests(state: ShopState, requests: DataFrame, request_items: Data
 
     requested = orders.select(F.col("order_id").alias("__rid"))
     own_lines = lines.join(requested, F.col("order_id") == F.col("__rid"), "left_semi")
-    item_uses = own_lines.groupBy(F.col("item_id").alias("__iid")).agg(F.count(F.lit(1)).alias("__uses"))
+    scope = own_lines if item_scope is None else unique_rows(item_scope)
+    item_uses = scope.groupBy(F.col("item_id").alias("__iid")).agg(F.count(F.lit(1)).alias("__uses"))
     existing_items = _ids(state.items, "item_id", "__xid")
     known_products = _ids(state.products, "product_id", "__pid")
     line_flags = (
@@ -171,13 +179,17 @@ def product_stock(products: DataFrame) -> DataFrame:
 
 
 def decide_orders(
-    state: ShopState, requests: DataFrame, request_items: DataFrame, order_by: tuple[str, ...] = ("order_id",)
+    state: ShopState,
+    requests: DataFrame,
+    request_items: DataFrame,
+    order_by: tuple[str, ...] = ("order_id",),
+    item_scope: DataFrame | None = None,
 ):
     """(outcomes, lines): per requested order ``accepted`` and full ``reasons``; the request lines.
 
     Valid orders are placed one at a time in the order of the ``order_by`` columns.
     """
-    orders, lines = validate_requests(state, requests, request_items)
+    orders, lines = validate_requests(state, requests, request_items, item_scope)
     ensure_checkpoint_dir(orders.sparkSession)
     orders = orders.checkpoint()
     valid = orders.where(F.size("reasons") == 0)

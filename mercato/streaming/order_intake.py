@@ -14,7 +14,8 @@ Placement results are written per window, overwriting that window's partition,
 so placing a window again after a crash gives the same tables; the outcomes
 partition is written last and marks the window as placed. The shop state for
 the next windows is the source tables plus every placed window's accepted
-orders, lines and stock taken.
+orders, lines and stock taken. Request lines are a table known in full, so a
+line id reused by a request of a later window is caught in the earlier one too.
 """
 
 from __future__ import annotations
@@ -114,9 +115,8 @@ class OrderIntake:
         if pending.limit(1).count() == 0:
             return
         state = self.state()
-        outcomes, lines = decide_orders(
-            state, pending, read_table(spark, self.base_dir, ORDER_REQUEST_ITEMS), PLACEMENT_ORDER
-        )
+        request_lines = read_table(spark, self.base_dir, ORDER_REQUEST_ITEMS)
+        outcomes, lines = decide_orders(state, pending, request_lines, PLACEMENT_ORDER, item_scope=request_lines)
         outcomes = outcomes.select("order_id", "customer_id", "total_amount", "accepted", "reasons", "batch_id")
         scratch = self.path(f"placing/{os.urandom(8).hex()}")
         outcomes.write.parquet(scratch)
