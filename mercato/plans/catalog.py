@@ -554,6 +554,44 @@ FROM ({CATALOG_CLEAN_SQL})
 """
 
 
+CORRELATION_COLUMNS = ("final_price", "rating", "popularity", "ratings_count")
+
+
+def correlation_matrix(spark: SparkSession, base_dir: str, cols: tuple[str, ...] = CORRELATION_COLUMNS) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols`` over the cleaned catalog.
+
+    Each pair uses the rows where both are non-NULL; a constant side gives
+    NULL. All pairs come from one aggregate pass.
+    """
+    clean = cleaned_catalog(spark, base_dir)
+    pairs = [(a, b) for a in cols for b in cols]
+    one_pass = clean.agg(
+        *[
+            distribution.correlation(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}|{b}")
+            for a, b in pairs
+        ]
+    )
+    cells = F.array(
+        *[
+            F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"`{a}|{b}`").alias("correlation"))
+            for a, b in pairs
+        ]
+    )
+    return one_pass.select(F.inline(cells))
+
+
+def _corr_matrix_sql() -> str:
+    parts = [
+        f"SELECT '{a}' AS x, '{b}' AS y, {_corr_sql(f'{a}::DOUBLE', f'{b}::DOUBLE')} AS correlation FROM c"
+        for a in CORRELATION_COLUMNS
+        for b in CORRELATION_COLUMNS
+    ]
+    return f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _corr_matrix_sql()
+
+
 def price_strategy_by_category(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Pricing advice for the ``k`` most populated categories.
 

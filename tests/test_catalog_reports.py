@@ -28,6 +28,7 @@ REPORTS = [
     ("preview", catalog.preview, catalog.PREVIEW_SQL),
     ("describe_numeric", catalog.describe_numeric, catalog.DESCRIBE_NUMERIC_SQL),
     ("catalog_insight_metrics", catalog.catalog_insight_metrics, catalog.CATALOG_INSIGHT_METRICS_SQL),
+    ("correlation_matrix", catalog.correlation_matrix, catalog.CORRELATION_MATRIX_SQL),
 ]
 
 
