@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.sources.tables import TableSpec
 
@@ -87,6 +88,39 @@ def check_has_children(parent: DataFrame, key: str, child: DataFrame, child_col:
     return _violations(lonely, key, f"has_items:{key}")
 
 
+def check_type_fit(df: DataFrame, key: str, schema: T.StructType) -> DataFrame:
+    """One violation per row and column whose non-NULL value does not fit the declared type.
+
+    A value fits if it survives a cast to the declared type (numbers within
+    range and precision, text that reads as a number or date); text lengths are
+    ``check_length``'s concern.
+    """
+    present = set(df.columns)
+    parts = [
+        _violations(
+            df.where(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()), key, f"type:{f.name}"
+        )
+        for f in schema.fields
+        if f.name in present
+    ]
+    return _union(parts)
+
+
+def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Adds each column of ``spec`` that ``rows`` omits, set to its default (or NULL).
+
+    As on a database insert, a default fills an omitted column only; a NULL
+    given explicitly stays NULL. Columns come out in the table's order and types.
+    """
+    present = set(rows.columns)
+    return rows.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(spec.defaults.get(f.name))).cast(f.dataType).alias(f.name)
+            for f in spec.schema.fields
+        ]
+    )
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

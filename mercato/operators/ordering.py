@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import materialize
+
 _PART = "__range_part"
 _LOCAL = "__local_pos"
 _OFFSET = "__offset"
@@ -25,8 +27,9 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "po
     distinct but arbitrary numbers.
     """
     ranged = df.repartitionByRange(*order_by).withColumn(_PART, F.spark_partition_id())
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order_by))
+    # Read twice below (sizes, then numbers): computed once into the shared folder.
+    local = materialize(
+        ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order_by)))
     )
     # One row per range partition: bounded by the partition count, not the data.
     sizes = local.groupBy(_PART).agg(F.max(_LOCAL).alias("__n"))

@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.allocation import allocate
+from mercato.operators.integrity import apply_defaults
 from mercato.operators.ordering import global_row_number
 from mercato.session import ensure_checkpoint_dir, fresh_path
 from mercato.sources.tables import (
-    COPY_KEYS,
     ORDER_ITEMS_SCHEMA,
     ORDER_REQUEST_ITEMS,
     ORDER_REQUESTS,
@@ -41,6 +41,7 @@ from mercato.sources.tables import (
     SHOP_ORDERS,
     SHOP_PRODUCTS,
     read_table,
+    shop_specs,
     unique_rows,
 )
 
@@ -175,7 +176,7 @@ def order_demand(valid_orders: DataFrame, lines: DataFrame, order_by: tuple[str,
 
 
 def product_stock(products: DataFrame) -> DataFrame:
-    return unique_rows(products, COPY_KEYS[SHOP_PRODUCTS]).select("product_id", "stock_qty")
+    return unique_rows(products).select("product_id", "stock_qty")
 
 
 def decide_orders(
@@ -213,16 +214,14 @@ def applied_tables(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new orders, new lines, products with lowered stock) for the accepted orders."""
     accepted = outcomes.where("accepted")
-    new_orders = accepted.select(
-        "order_id",
-        "customer_id",
-        order_date.cast("date").alias("order_date"),
-        F.lit("Pending").alias("status"),
-        F.col("total_amount").cast(ORDERS_SCHEMA["total_amount"].dataType),
+    # The status is omitted, so the table's default (Pending) applies.
+    new_orders = apply_defaults(
+        accepted.select("order_id", "customer_id", order_date.cast("date").alias("order_date"), "total_amount"),
+        shop_specs()[SHOP_ORDERS],
     )
     new_lines = lines.join(accepted.select("order_id"), "order_id", "left_semi").select(*ORDER_ITEMS_SCHEMA.fieldNames())
     taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("__taken"))
-    products = unique_rows(state.products, COPY_KEYS[SHOP_PRODUCTS])
+    products = unique_rows(state.products)
     lowered = products.join(taken, "product_id", "left").select(
         *[
             (F.col("stock_qty") - F.coalesce(F.col("__taken"), F.lit(0))).cast("int").alias("stock_qty")

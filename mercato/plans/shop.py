@@ -23,14 +23,12 @@ from mercato.functions.money import hundredths_to_money, line_net_hundredths, pr
 from mercato.operators.joins import outer_join
 from mercato.operators.ordering import global_row_number, top_k
 from mercato.sources.tables import (
-    COPY_KEYS,
     ORDER_REQUEST_ITEMS,
     SHOP_CUSTOMERS,
     SHOP_ORDER_ITEMS,
     SHOP_ORDERS,
     SHOP_PRODUCTS,
     read_table,
-    shop_table,
     unique_rows,
 )
 
@@ -42,14 +40,6 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SHOP_ORDERS)
 
 
-def _dedup_orders(df: DataFrame) -> DataFrame:
-    return unique_rows(df, COPY_KEYS[SHOP_ORDERS])
-
-
-def _dedup_products(df: DataFrame) -> DataFrame:
-    return unique_rows(df, COPY_KEYS[SHOP_PRODUCTS])
-
-
 # --------------------------------------------------------------------------
 # Scans and projections
 
@@ -84,7 +74,7 @@ DISTINCT_VALUES_SQL = "SELECT DISTINCT category FROM shop_products"
 
 
 def orders_with_status(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
-    return _dedup_orders(orders.where(F.col("status") == status))
+    return unique_rows(orders.where(F.col("status") == status))
 
 
 def filter_equals(spark: SparkSession, base_dir: str, status: str = DELIVERED) -> DataFrame:
@@ -96,7 +86,7 @@ FILTER_EQUALS_SQL = "SELECT DISTINCT * FROM shop_orders WHERE status = 'Delivere
 
 
 def products_in_category_above(products: DataFrame, category: str, above: Decimal) -> DataFrame:
-    return _dedup_products(products.where((F.col("category") == category) & (F.col("unit_price") > F.lit(above))))
+    return unique_rows(products.where((F.col("category") == category) & (F.col("unit_price") > F.lit(above))))
 
 
 def filter_category_price(
@@ -135,7 +125,7 @@ WHERE state = 'Eldoria' AND join_date BETWEEN DATE '2024-01-01' AND DATE '2024-1
 
 
 def orders_between_excluding(orders: DataFrame, start: dt.date, end: dt.date, exclude: str) -> DataFrame:
-    return _dedup_orders(
+    return unique_rows(
         orders.where(F.col("order_date").between(F.lit(start), F.lit(end)) & (F.col("status") != exclude))
     )
 
@@ -159,7 +149,7 @@ WHERE order_date BETWEEN DATE '2024-08-10' AND DATE '2024-08-25' AND status <> '
 
 def filter_on_date(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2024, 8, 15)) -> DataFrame:
     """Distinct orders placed on one day."""
-    return _dedup_orders(_orders(spark, base_dir).where(F.col("order_date") == F.lit(day)))
+    return unique_rows(_orders(spark, base_dir).where(F.col("order_date") == F.lit(day)))
 
 
 FILTER_ON_DATE_SQL = "SELECT DISTINCT * FROM shop_orders WHERE order_date = DATE '2024-08-15'"
@@ -190,7 +180,7 @@ WHERE join_date >= DATE '2024-01-01' AND join_date <= DATE '2024-12-31'
 
 def count_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of distinct orders with an id."""
-    orders = _dedup_orders(_orders(spark, base_dir).where(F.col("order_id").isNotNull()))
+    orders = unique_rows(_orders(spark, base_dir).where(F.col("order_id").isNotNull()))
     return orders.agg(F.count("order_id").alias("total_orders"))
 
 
@@ -213,7 +203,7 @@ FROM (SELECT DISTINCT * FROM shop_orders) WHERE status = 'Delivered'
 
 def category_average_price(products: DataFrame) -> DataFrame:
     """Exact mean price per category (decimal), over distinct products."""
-    return _dedup_products(products).groupBy("category").agg(F.avg("unit_price").alias("__mean"))
+    return unique_rows(products).groupBy("category").agg(F.avg("unit_price").alias("__mean"))
 
 
 def group_average(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,7 +220,7 @@ FROM (SELECT DISTINCT * FROM shop_products) GROUP BY category
 
 def revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and revenue per exact status, ranked by revenue."""
-    orders = _dedup_orders(_orders(spark, base_dir))
+    orders = unique_rows(_orders(spark, base_dir))
     per_status = orders.groupBy("status").agg(
         F.count("order_id").alias("order_count"),
         F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue"),
@@ -290,7 +280,7 @@ def conditional_counts(spark: SparkSession, base_dir: str, status: str = DELIVER
     Written as sums of CASE so that an empty table gives NULL, as in SQL; a
     NULL status is in neither count.
     """
-    orders = _dedup_orders(_orders(spark, base_dir).select("order_id", "status"))
+    orders = unique_rows(_orders(spark, base_dir).select("order_id", "status"))
     s = F.col("status")
     return orders.agg(
         F.sum(F.when(s == status, 1).otherwise(0)).cast("bigint").alias("delivered_count"),
@@ -309,7 +299,7 @@ def price_tiers(
     spark: SparkSession, base_dir: str, low: Decimal = Decimal("1000.00"), high: Decimal = Decimal("3000.00")
 ) -> DataFrame:
     """Every distinct product with its price tier, numbered cheapest first."""
-    products = _dedup_products(read_table(spark, base_dir, SHOP_PRODUCTS))
+    products = unique_rows(read_table(spark, base_dir, SHOP_PRODUCTS))
     tiered = products.select(
         "product_id", "product_name", "unit_price", price_tier(F.col("unit_price"), low, high).alias("price_tier")
     )
@@ -342,7 +332,7 @@ def customers_with_orders(customers: DataFrame, orders: DataFrame, how: str) ->
     both ('full') or neither ('inner').
     """
     c = unique_rows(customers).select(*_CUSTOMER_SIDE)
-    o = _dedup_orders(orders).select("customer_id", *_ORDER_SIDE)
+    o = unique_rows(orders).select("customer_id", *_ORDER_SIDE)
     return outer_join(c, o, "customer_id", _CUSTOMER_SIDE, _ORDER_SIDE, how)
 
 
@@ -409,9 +399,9 @@ UNION_DISTINCT_SQL = LEFT_JOIN_SQL + " UNION " + RIGHT_JOIN_SQL
 
 def order_lines_with_products(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines that have both their order and their product."""
-    o = _dedup_orders(orders).select("order_id")
-    i = unique_rows(items, COPY_KEYS[SHOP_ORDER_ITEMS])
-    p = _dedup_products(products).select("product_id", "product_name")
+    o = unique_rows(orders).select("order_id")
+    i = unique_rows(items)
+    p = unique_rows(products).select("product_id", "product_name")
     return i.join(o, "order_id").join(p, "product_id")
 
 
@@ -447,7 +437,7 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     customers = read_table(spark, base_dir, SHOP_CUSTOMERS).select("customer_id").where(
         F.col("customer_id").isNotNull()
     ).distinct()
-    orders = _dedup_orders(_orders(spark, base_dir))
+    orders = unique_rows(_orders(spark, base_dir))
     per_customer = orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("total_amount").cast("decimal(22,2)").alias("total_spent"),
@@ -478,7 +468,7 @@ LEFT JOIN (
 
 def monthly_revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and revenue per calendar month and exact status."""
-    orders = _dedup_orders(_orders(spark, base_dir))
+    orders = unique_rows(_orders(spark, base_dir))
     return orders.groupBy(F.trunc("order_date", "month").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue"),
@@ -499,8 +489,8 @@ def delivered_product_sales(orders: DataFrame, items: DataFrame, products: DataF
     table, so a product named by a large share of all lines costs one row in
     that join.
     """
-    delivered = _dedup_orders(orders.where(F.col("status") == DELIVERED)).select("order_id")
-    lines = unique_rows(items, COPY_KEYS[SHOP_ORDER_ITEMS]).join(delivered, "order_id", "left_semi")
+    delivered = unique_rows(orders.where(F.col("status") == DELIVERED)).select("order_id")
+    lines = unique_rows(items).join(delivered, "order_id", "left_semi")
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),
@@ -508,7 +498,7 @@ def delivered_product_sales(orders: DataFrame, items: DataFrame, products: DataF
             "net_hundredths"
         ),
     )
-    return per_product.join(_dedup_products(products), "product_id")
+    return per_product.join(unique_rows(products), "product_id")
 
 
 def _delivered_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -571,7 +561,7 @@ def tier_revenue(
     spark: SparkSession, base_dir: str, low: Decimal = Decimal("1000.00"), high: Decimal = Decimal("3000.00")
 ) -> DataFrame:
     """Products, delivered units and discounted revenue per price tier."""
-    products = _dedup_products(read_table(spark, base_dir, SHOP_PRODUCTS)).withColumn(
+    products = unique_rows(read_table(spark, base_dir, SHOP_PRODUCTS)).withColumn(
         "price_tier", price_tier(F.col("unit_price"), low, high)
     )
     tier_products = products.groupBy("price_tier").agg(F.count_distinct("product_id").alias("product_count"))
@@ -645,7 +635,7 @@ def requested_demand_vs_stock(spark: SparkSession, base_dir: str) -> DataFrame:
         .cast("bigint")
         .alias("requested_units")
     )
-    stock = _dedup_products(read_table(spark, base_dir, SHOP_PRODUCTS)).select("product_id", "stock_qty")
+    stock = unique_rows(read_table(spark, base_dir, SHOP_PRODUCTS)).select("product_id", "stock_qty")
     joined = demand.join(stock, "product_id", "left")
     gap = F.col("requested_units") - F.col("stock_qty")
     return joined.select(
@@ -671,8 +661,8 @@ FROM d LEFT JOIN s ON d.product_id = s.product_id
 
 def reconcile_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each distinct order's stored total against the discounted sum of its lines."""
-    o = _dedup_orders(orders).select("order_id", "total_amount")
-    lines = unique_rows(items, COPY_KEYS[SHOP_ORDER_ITEMS])
+    o = unique_rows(orders).select("order_id", "total_amount")
+    lines = unique_rows(items)
     nets = lines.groupBy("order_id").agg(
         F.sum(line_net_hundredths(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))).alias("__h")
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SHOP_CUSTOMERS = "shop_customers"
@@ -23,15 +22,6 @@ ORDER_REQUEST_ITEMS = "order_request_items"
 CUSTOMER_SIGNUPS = "customer_signups"
 CATALOG_LISTINGS = "catalog_listings"
 
-# The shop feeds resend a key only as an exact copy of its row, so one row per
-# key is the same as one row per distinct row for these tables.
-COPY_KEYS = {
-    SHOP_PRODUCTS: "product_id",
-    SHOP_ORDERS: "order_id",
-    SHOP_ORDER_ITEMS: "item_id",
-    ORDER_REQUESTS: "order_id",
-}
-
 ORDER_STATUSES = ("Pending", "Shipped", "Delivered", "Cancelled")
 
 MONEY = T.DecimalType(10, 2)
@@ -202,16 +192,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def unique_rows(df: DataFrame, key: str | None = None) -> DataFrame:
+def unique_rows(df: DataFrame) -> DataFrame:
     """One row of each group of identical rows (NULL equals NULL).
 
-    With ``key`` the caller states that rows equal in that key are copies; the
-    de-duplication then shuffles on the key alone, which also leaves the result
-    hash-partitioned for later joins on it.
+    Grouping on every column keeps the aggregation hash-based with a map-side
+    combine even when rows hold text, and a key repeated by a large share of
+    rows collapses on each task before the shuffle.
     """
-    return df.dropDuplicates([key]) if key else df.dropDuplicates()
+    return df.dropDuplicates()
 
 
 def shop_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A shop table with repeated rows removed."""
-    return unique_rows(read_table(spark, base_dir, name), COPY_KEYS.get(name))
+    return unique_rows(read_table(spark, base_dir, name))

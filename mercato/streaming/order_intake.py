@@ -31,13 +31,11 @@ from pyspark.sql.streaming import StreamingQuery
 from mercato.plans.orders import ShopState, applied_tables, decide_orders
 from mercato.session import shared_path
 from mercato.sources.tables import (
-    COPY_KEYS,
     ORDER_ITEMS_SCHEMA,
     ORDER_REQUEST_ITEMS,
     ORDER_REQUESTS,
     ORDER_REQUESTS_SCHEMA,
     ORDERS_SCHEMA,
-    SHOP_PRODUCTS,
     read_table,
     unique_rows,
 )
@@ -91,7 +89,7 @@ class OrderIntake:
         new_orders = _read_or_empty(spark, self.path("orders"), orders_schema).join(placed, "batch_id", "left_semi")
         new_lines = _read_or_empty(spark, self.path("lines"), lines_schema).join(placed, "batch_id", "left_semi")
         taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("__taken"))
-        products = unique_rows(base.products, COPY_KEYS[SHOP_PRODUCTS]).join(taken, "product_id", "left")
+        products = unique_rows(base.products).join(taken, "product_id", "left")
         products = products.withColumn(
             "stock_qty", (F.col("stock_qty") - F.coalesce("__taken", F.lit(0))).cast("int")
         ).drop("__taken")

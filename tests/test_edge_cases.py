@@ -206,3 +206,26 @@ def test_in_year_range_is_pushed_to_parquet(spark, small_dir):
 
     plan = filter_year(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(join_date), GreaterThanOrEqual(join_date,2024-01-01)" in plan
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    from mercato.operators.integrity import apply_defaults
+    from mercato.sources.tables import SHOP_ORDER_ITEMS, shop_specs
+
+    spec = shop_specs()[SHOP_ORDER_ITEMS]
+    omitted = spark.createDataFrame([(1, 10, 5, 2, Decimal("3.00"))], "item_id long, order_id long, product_id long, quantity int, unit_price decimal(10,2)")
+    assert apply_defaults(omitted, spec).first().discount_pct == Decimal("0")
+    given_null = omitted.withColumn("discount_pct", F.lit(None).cast("decimal(5,2)"))
+    assert apply_defaults(given_null, spec).first().discount_pct is None
+    too_high = omitted.withColumn("discount_pct", F.lit(Decimal("100.01")))
+    bad = integrity.check_predicates(apply_defaults(too_high, spec), "item_id", spec.checks).collect()
+    assert [r.rule for r in bad] == ["check:discount_pct"]
+
+
+def test_type_fit_flags_values_that_do_not_cast(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(1, "12.5", "2024-01-02"), (2, "abc", "not a date"), (3, "123456789012.00", None)], "id long, price string, day string")
+    schema = T.StructType([T.StructField("price", T.DecimalType(10, 2)), T.StructField("day", T.DateType())])
+    got = sorted((r.row_id, r.rule) for r in integrity.check_type_fit(df, "id", schema).collect())
+    assert got == [(2, "type:day"), (2, "type:price"), (3, "type:price")]

@@ -26,7 +26,10 @@ def split_table(src: str, dest: str, parts: int, sort_by: str | None = None) ->
     os.makedirs(dest, exist_ok=True)
     size = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * size, size), os.path.join(dest, f"part-{i:03d}.parquet"))
+        path = os.path.join(dest, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), path)
+        # Files arrive in order: a stream source takes them by modification time.
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
 
 
 def test_csv_round_trip_keeps_text_and_reads_tokens_as_null(spark, odd_dir, tmp_path):
