@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.operators.prefix import sums_before
+from mercato.operators.prefix import sums_before, with_chunks
 from mercato.session import ensure_checkpoint_dir
 
 UNKNOWN, ACCEPTED, REFUSED = 0, 1, 2
@@ -64,7 +64,7 @@ def allocate(
     demand = demand.select(order_key, seq, "product_id", "qty")
     contended = contended_products(demand, stock)
     lines = demand.join(contended, "product_id").withColumn("__status", F.lit(UNKNOWN))
-    state = lines.checkpoint()
+    state = with_chunks(lines, seq).checkpoint()
     rounds = 0
     while state.where(F.col("__status") == UNKNOWN).limit(1).count() > 0:
         rounds += 1

@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNKS = 256
 
 
+def with_chunks(df: DataFrame, seq: str, chunks: int = DEFAULT_CHUNKS, name: str = "__chunk") -> DataFrame:
+    """Adds ``name``: which of ``chunks`` equal ranges of ``seq`` each row falls in."""
+    # One row: the sequence range and the width of a chunk.
+    span = df.agg(F.min(seq).alias("__lo"), F.max(seq).alias("__hi")).select(
+        "__lo", F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(chunks)), F.lit(1)).alias("__width")
+    )
+    return (
+        df.join(F.broadcast(span))
+        .withColumn(name, F.floor((F.col(seq) - F.col("__lo")) / F.col("__width")))
+        .drop("__lo", "__width")
+    )
+
+
 def sums_before(
     df: DataFrame,
     keys: Sequence[str],
@@ -26,15 +39,12 @@ def sums_before(
 ) -> DataFrame:
     """Adds, for each name in ``values``, the sum of that value over rows of the same
     ``keys`` with a smaller ``seq`` (0 when there are none). ``seq`` must be a whole
-    number, unique within each key."""
+    number, unique within each key.
+
+    A ``__chunk`` column already present (from ``with_chunks``) is used as is,
+    so repeated calls over the same rows skip that step."""
     keys = list(keys)
-    # One row: the sequence range, cut into ``chunks`` equal widths.
-    span = df.agg(F.min(seq).alias("__lo"), F.max(seq).alias("__hi")).select(
-        "__lo", F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(chunks)), F.lit(1)).alias("__width")
-    )
-    chunked = df.join(F.broadcast(span)).withColumn(
-        "__chunk", F.floor((F.col(seq) - F.col("__lo")) / F.col("__width"))
-    ).drop("__lo", "__width")
+    chunked = df if "__chunk" in df.columns else with_chunks(df, seq, chunks)
     for name, value in values.items():
         chunked = chunked.withColumn(f"__v_{name}", value)
 
