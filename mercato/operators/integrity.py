@@ -128,15 +128,26 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_rule_violations(df: DataFrame, key: str, rules: dict[str, Column]) -> DataFrame:
+    """(row_id, rule) for every row and rule whose ``broken`` test is true, in one pass.
+
+    ``rules`` maps a rule name to a Column that is true where the row breaks it;
+    each row yields the array of names it breaks, exploded into rows.
+    """
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name)) for name, test in rules.items()]))
+    return df.select(F.col(key).alias("row_id"), F.explode(broken).alias("rule"))
+
+
+def row_rules(spec: TableSpec) -> dict[str, Column]:
+    """The rules of ``spec`` that one row decides alone: required values, lengths, value checks."""
+    rules: dict[str, Column] = {f"not_null:{c}": F.col(c).isNull() for c in spec.required}
+    rules.update({f"length:{c}": F.length(c) > n for c, n in spec.max_length.items()})
+    rules.update({f"check:{c}": ~F.expr(p) for c, p in spec.checks.items()})
+    return rules
+
+
 def check_table(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """All single-table rules of ``spec``: key, uniqueness, required values, lengths, checks."""
-    parts = [
-        check_primary_key(df, spec.key),
-        check_not_null(df, spec.key, spec.required),
-    ]
+    """All single-table rules of ``spec``: key, uniqueness, and the row rules in one pass."""
+    parts = [check_primary_key(df, spec.key), row_rule_violations(df, spec.key, row_rules(spec))]
     parts += [check_unique(df, spec.key, c) for c in spec.unique_ci]
-    if spec.max_length:
-        parts.append(check_length(df, spec.key, spec.max_length))
-    if spec.checks:
-        parts.append(check_predicates(df, spec.key, spec.checks))
     return _union(parts)
