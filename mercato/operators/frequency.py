@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.ordering import global_row_number, top_k
+from mercato.operators.prefix import sums_before
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -32,16 +33,19 @@ def top_k_frequent(df: DataFrame, col: str, k: int = 10) -> DataFrame:
 def concentration(df: DataFrame, col: str) -> DataFrame:
     """Each value's share of the non-NULL rows, and the running share from the largest down.
 
-    The window runs over the per-value counts, one row per distinct value.
+    Values are numbered by count descending (ties by value) with the
+    distributed ``global_row_number``; the running count comes from the
+    chunked ``sums_before``, and the total is a one-row aggregate broadcast to
+    every value -- no step holds all values in one task.
     """
     counts = value_counts(df, col).withColumnRenamed("count", "listing_count")
-    total = F.sum("listing_count").over(Window.partitionBy())
-    running = F.sum("listing_count").over(
-        Window.orderBy(F.col("listing_count").desc(), F.col(col).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return counts.select(
+    ranked = global_row_number(counts, [F.col("listing_count").desc(), F.col(col).asc()], "__pos")
+    ranked = ranked.withColumn("__all", F.lit(0))
+    running = sums_before(ranked, ["__all"], "__pos", {"__before": F.col("listing_count")})
+    total = ranked.agg(F.sum("listing_count").alias("__total"))
+    return running.join(F.broadcast(total)).select(
         col,
         "listing_count",
-        (F.col("listing_count") / total).alias("share"),
-        (running / total).alias("cumulative_share"),
+        (F.col("listing_count") / F.col("__total")).alias("share"),
+        ((F.col("__before") + F.col("listing_count")) / F.col("__total")).alias("cumulative_share"),
     )
