@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.session import shared_path
+from mercato.session import fresh_path
 from mercato.sources.tables import (
     CUSTOMERS_SCHEMA,
     ORDER_ITEMS_SCHEMA,
@@ -71,7 +71,8 @@ def shop_schema_setup(
     spark: SparkSession, base_dir: str, database: str = "shop", location: str | None = None
 ) -> DataFrame:
     """Creates and loads the shop database from the source tables; reports row counts."""
-    create_tables(spark, database, location or shared_path(spark, "warehouse", f"{database}.db"))
+    # A database created now gets a folder of its own; an existing one keeps its location.
+    create_tables(spark, database, location or fresh_path(spark, "warehouse", f"{database}.db"))
     for name, source, schema in SHOP_TABLES:
         load_table(read_table(spark, base_dir, source), database, name, schema)
     return row_counts(spark, database)

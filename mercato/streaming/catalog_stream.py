@@ -13,14 +13,12 @@ loses nor repeats a row.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.plans.catalog import RAW_COLUMNS, add_derived, parse_and_fill
-from mercato.session import shared_path
+from mercato.session import fresh_path
 from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA
 
 
@@ -62,17 +60,13 @@ def start_catalog_clean_stream(
     return writer.start(out_dir)
 
 
-def _source_key(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:16]
-
-
 def catalog_clean_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the cleaning stream over the listings table until caught up; returns the output table.
 
-    Without ``out_dir`` the output and progress folders are fixed per source
-    folder under the shared folder, so a rerun resumes rather than starts over.
+    Output and progress live under ``out_dir``; calling again with the same
+    folder resumes where the stream stopped. Without it a new folder is used.
     """
-    root = out_dir or shared_path(spark, "streams", "catalog_clean", _source_key(base_dir))
+    root = out_dir or fresh_path(spark, "streams", "catalog_clean")
     query = start_catalog_clean_stream(
         spark, base_dir, f"{root}/table", f"{root}/progress", file_filter=f"{CATALOG_LISTINGS}.parquet"
     )

@@ -20,7 +20,6 @@ line id reused by a request of a later window is caught in the earlier one too.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.plans.orders import ShopState, applied_tables, decide_orders
-from mercato.session import shared_path
+from mercato.session import fresh_path
 from mercato.sources.tables import (
     ORDER_ITEMS_SCHEMA,
     ORDER_REQUEST_ITEMS,
@@ -175,10 +174,10 @@ def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     """Streams the order requests in, places them window by window, and returns the outcomes.
 
     After the stream has caught up, the last windows are flushed and the
-    products table with lowered stock is written.
+    products table with lowered stock is written. Calling again with the same
+    ``out_dir`` resumes the stream; without it a new folder is used.
     """
-    key = hashlib.sha1(base_dir.encode()).hexdigest()[:16]
-    intake = OrderIntake(spark, base_dir, out_dir or shared_path(spark, "streams", "order_intake", key))
+    intake = OrderIntake(spark, base_dir, out_dir or fresh_path(spark, "streams", "order_intake"))
     query = start_order_intake(intake, base_dir, file_filter=f"{ORDER_REQUESTS}.parquet")
     query.awaitTermination()
     intake.place_ready(final=True)

@@ -22,12 +22,10 @@ The result joins the latest on-time counts with the late rows counted per hour
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.session import shared_path
+from mercato.session import fresh_path
 from mercato.streaming.catalog_stream import row_digest
 from mercato.sources.tables import ORDER_REQUESTS, ORDER_REQUESTS_SCHEMA
 
@@ -112,9 +110,12 @@ def hourly_counts_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_request_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Runs both queries over the request table until caught up; returns the hourly counts."""
-    key = hashlib.sha1(base_dir.encode()).hexdigest()[:16]
-    root = out_dir or shared_path(spark, "streams", "hourly_requests", key)
+    """Runs both queries over the request table until caught up; returns the hourly counts.
+
+    Calling again with the same ``out_dir`` resumes both queries; without it a
+    new folder is used.
+    """
+    root = out_dir or fresh_path(spark, "streams", "hourly_requests")
     for query in start_hourly_counts(spark, base_dir, root, file_filter=f"{ORDER_REQUESTS}.parquet"):
         query.awaitTermination()
     return hourly_counts_result(spark, root)
