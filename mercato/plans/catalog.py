@@ -554,6 +554,45 @@ FROM ({CATALOG_CLEAN_SQL})
 """
 
 
+def cleaned_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL cells left in each column of the cleaned catalog, with position and type."""
+    return profile.column_profile(cleaned_catalog(spark, base_dir))
+
+
+def _cleaned_null_counts_sql() -> str:
+    cols = [*RAW_COLUMNS, *DERIVED_COLUMNS]
+    types = {f.name: f.dataType.simpleString() for f in CATALOG_SCHEMA.fields}
+    types.update({"final_price": "double", **{c: "double" for c in DERIVED_COLUMNS}})
+    parts = [
+        f"""SELECT '{c}' AS column_name, {i + 1}::INT AS position, '{types[c]}' AS data_type,
+       count("{c}")::BIGINT AS non_missing_count, (count(*) - count("{c}"))::BIGINT AS missing_count FROM c"""
+        for i, c in enumerate(cols)
+    ]
+    return f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(parts)
+
+
+CLEANED_NULL_COUNTS_SQL = _cleaned_null_counts_sql()
+
+
+def category_price_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles of final price per category of the cleaned catalog: the per-category box plots.
+
+    Categories are very uneven in size; the quantile operator ranks each one's
+    distinct prices in parallel, so the largest category does not end up in one task.
+    """
+    prices = cleaned_columns(spark, base_dir, "category", "final_price").where(F.col("category").isNotNull())
+    quartiles = quantile_columns(prices, ["category"], "final_price", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    counts = prices.groupBy("category").agg(F.count("final_price").alias("n"))
+    return counts.join(quartiles, "category", "left").select("category", "n", "q1", "median", "q3")
+
+
+CATEGORY_PRICE_QUARTILES_SQL = f"""
+SELECT category, count(final_price)::BIGINT AS n, quantile_cont(final_price, 0.25) AS q1,
+       quantile_cont(final_price, 0.5) AS median, quantile_cont(final_price, 0.75) AS q3
+FROM ({CATALOG_CLEAN_SQL}) WHERE category IS NOT NULL GROUP BY category
+"""
+
+
 CORRELATION_COLUMNS = ("final_price", "rating", "popularity", "ratings_count")
 
 

@@ -245,6 +245,43 @@ FROM (
 """
 
 
+def normalised_status(col: str = "status"):
+    """Status text with surrounding spaces removed and case folded: 'Delivered ' -> 'delivered'."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def order_status_normalised_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per status once spelling variants are merged.
+
+    One row per normalised status (NULL its own group): how many raw spellings
+    it covers, its distinct orders and their exact revenue, and how many of
+    those orders carry a spelling other than the canonical capitalised one --
+    the revenue an exact-text report splits off.
+    """
+    orders = unique_rows(_orders(spark, base_dir)).withColumn("status_key", normalised_status())
+    canonical = F.initcap(F.col("status_key"))
+    return orders.groupBy("status_key").agg(
+        F.count_distinct("status").alias("spellings"),
+        F.count("order_id").alias("order_count"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue"),
+        F.count_if(F.col("status") != canonical).alias("variant_order_count"),
+        F.sum(F.when(F.col("status") != canonical, F.col("total_amount"))).cast("decimal(22,2)").alias(
+            "variant_revenue"
+        ),
+    )
+
+
+ORDER_STATUS_NORMALISED_REVENUE_SQL = """
+SELECT lower(trim(status)) AS status_key, count(DISTINCT status)::BIGINT AS spellings,
+       count(order_id)::BIGINT AS order_count, sum(total_amount)::DECIMAL(22,2) AS total_revenue,
+       count(*) FILTER (WHERE status <> upper(left(lower(trim(status)), 1)) || substr(lower(trim(status)), 2))::BIGINT
+         AS variant_order_count,
+       sum(CASE WHEN status <> upper(left(lower(trim(status)), 1)) || substr(lower(trim(status)), 2)
+                THEN total_amount END)::DECIMAL(22,2) AS variant_revenue
+FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY 1
+"""
+
+
 def group_min_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest and lowest unit price per category; repeats cannot change these."""
     return (

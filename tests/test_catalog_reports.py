@@ -29,6 +29,8 @@ REPORTS = [
     ("describe_numeric", catalog.describe_numeric, catalog.DESCRIBE_NUMERIC_SQL),
     ("catalog_insight_metrics", catalog.catalog_insight_metrics, catalog.CATALOG_INSIGHT_METRICS_SQL),
     ("correlation_matrix", catalog.correlation_matrix, catalog.CORRELATION_MATRIX_SQL),
+    ("cleaned_null_counts", catalog.cleaned_null_counts, catalog.CLEANED_NULL_COUNTS_SQL),
+    ("category_price_quartiles", catalog.category_price_quartiles, catalog.CATEGORY_PRICE_QUARTILES_SQL),
 ]
 
 
