@@ -62,27 +62,24 @@ def flag_signups(customers: DataFrame, signups: DataFrame) -> DataFrame:
 
 
 def customer_signup_append(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, customers_table: str | None = None
 ) -> DataFrame:
     """Appends the signups that break no rule to the customers table.
 
-    Writes the new customers table (existing rows plus accepted signups) and a
-    quarantine table of refused rows with their reasons under ``out_dir``;
-    returns one row per distinct signup row: customer_id, email, accepted.
+    Only the accepted rows are written, appended to the Parquet table at
+    ``customers_table`` (default ``out_dir``/customers); refused rows go to a
+    quarantine table with their reasons. Returns one row per distinct signup
+    row: customer_id, email, accepted.
     """
     out = out_dir or fresh_path(spark, "customer_signup_append")
     customers = read_table(spark, base_dir, SHOP_CUSTOMERS)
-    flagged = flag_signups(customers, read_table(spark, base_dir, CUSTOMER_SIGNUPS)).persist()
-    try:
-        accepted = flagged.where(F.size("reasons") == 0).select(*CUSTOMERS_SCHEMA.fieldNames())
-        customers.select(*CUSTOMERS_SCHEMA.fieldNames()).unionByName(accepted).write.parquet(f"{out}/customers")
-        flagged.where(F.size("reasons") > 0).write.parquet(f"{out}/quarantine")
-        flagged.select("customer_id", "email", (F.size("reasons") == 0).alias("accepted")).write.parquet(
-            f"{out}/outcomes"
-        )
-    finally:
-        flagged.unpersist()
-    return spark.read.parquet(f"{out}/outcomes")
+    flagged_path = f"{out}/checked"
+    flag_signups(customers, read_table(spark, base_dir, CUSTOMER_SIGNUPS)).write.parquet(flagged_path)
+    flagged = spark.read.parquet(flagged_path)
+    accepted = flagged.where(F.size("reasons") == 0).select(*CUSTOMERS_SCHEMA.fieldNames())
+    accepted.write.mode("append").parquet(customers_table or f"{out}/customers")
+    flagged.where(F.size("reasons") > 0).write.parquet(f"{out}/quarantine")
+    return flagged.select("customer_id", "email", (F.size("reasons") == 0).alias("accepted"))
 
 
 def signup_violations(customers: DataFrame, signups: DataFrame) -> DataFrame:
@@ -90,22 +87,23 @@ def signup_violations(customers: DataFrame, signups: DataFrame) -> DataFrame:
     return flag_signups(customers, signups).select("customer_id", F.explode("reasons").alias("rule")).distinct()
 
 
-def signup_batch_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def signup_batch_validation(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, customers_table: str | None = None
+) -> DataFrame:
     """Validates the whole signup batch; appends it only if no row breaks a rule.
 
-    The customers table written under ``out_dir`` is the existing one plus the
-    whole batch when there is no violation, and the existing one unchanged
-    otherwise. Returns the violations.
+    The batch's rows are appended to the Parquet table at ``customers_table``
+    (default ``out_dir``/customers) when there is no violation; otherwise
+    nothing is written to it. Returns the violations.
     """
     out = out_dir or fresh_path(spark, "signup_batch_validation")
     customers = read_table(spark, base_dir, SHOP_CUSTOMERS).select(*CUSTOMERS_SCHEMA.fieldNames())
     signups = unique_rows(read_table(spark, base_dir, CUSTOMER_SIGNUPS)).select(*CUSTOMERS_SCHEMA.fieldNames())
-    violations = signup_violations(customers, signups)
-    violations.write.parquet(f"{out}/violations")
+    signup_violations(customers, signups).write.parquet(f"{out}/violations")
     found = spark.read.parquet(f"{out}/violations")
     # The gate is a scalar subquery: the batch's rows pass only if no violation exists.
     no_violation = found.select(F.count(F.lit(1)) == 0).scalar()
-    customers.unionByName(signups.where(no_violation)).write.parquet(f"{out}/customers")
+    signups.where(no_violation).write.mode("append").parquet(customers_table or f"{out}/customers")
     return found
 
 

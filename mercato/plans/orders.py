@@ -34,7 +34,6 @@ from mercato.sources.tables import (
     ORDER_ITEMS_SCHEMA,
     ORDER_REQUEST_ITEMS,
     ORDER_REQUESTS,
-    ORDERS_SCHEMA,
     PRODUCTS_SCHEMA,
     SHOP_CUSTOMERS,
     SHOP_ORDER_ITEMS,
@@ -234,12 +233,22 @@ def applied_tables(
 
 
 def place_order_batch(
-    spark: SparkSession, base_dir: str, as_of: dt.date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    as_of: dt.date | None = None,
+    out_dir: str | None = None,
+    orders_table: str | None = None,
+    items_table: str | None = None,
+    products_table: str | None = None,
 ) -> DataFrame:
-    """Places the requested orders; writes the updated shop tables; returns (order_id, accepted).
-
-    Under ``out_dir``: ``orders`` and ``order_items`` (existing rows plus the
-    accepted ones) and ``products`` (stock lowered). Refused orders leave no row.
+    """Places the requested orders and returns (order_id, accepted) for each.
+
+    Accepted orders (status Pending, dated ``as_of`` or today) and their lines
+    are *appended* to the Parquet tables at ``orders_table`` and
+    ``items_table`` -- only the new rows are written, never a copy of the
+    existing table -- and the products table with lowered stock is written to
+    ``products_table``. Without paths, the tables go under ``out_dir``. Refused
+    orders leave no row anywhere.
     """
     out = out_dir or fresh_path(spark, "place_order_batch")
     state = ShopState.read(spark, base_dir)
@@ -250,10 +259,10 @@ def place_order_batch(
     decided = spark.read.parquet(f"{out}/outcomes")
     day = F.lit(as_of) if as_of is not None else F.current_date()
     new_orders, new_lines, lowered = applied_tables(state, decided, lines, day)
-    state.orders.select(*ORDERS_SCHEMA.fieldNames()).unionByName(new_orders).write.parquet(f"{out}/orders")
-    state.items.select(*ORDER_ITEMS_SCHEMA.fieldNames()).unionByName(new_lines).write.parquet(f"{out}/order_items")
-    lowered.write.parquet(f"{out}/products")
-    return spark.read.parquet(f"{out}/outcomes").select("order_id", "accepted")
+    new_orders.write.mode("append").parquet(orders_table or f"{out}/orders")
+    new_lines.write.mode("append").parquet(items_table or f"{out}/order_items")
+    lowered.write.mode("overwrite").parquet(products_table or f"{out}/products")
+    return decided.select("order_id", "accepted")
 
 
 def order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ def test_signup_append_matches_sql(spark, odd_dir, tmp_path):
     result = customers.customer_signup_append(spark, odd_dir, out_dir=out)
     assert_same_rows(result, customers.CUSTOMER_SIGNUP_APPEND_SQL, odd_dir)
     accepted = result.where("accepted").count()
-    added = spark.read.parquet(f"{out}/customers").count() - spark.read.parquet(f"{odd_dir}/shop_customers.parquet").count()
-    assert added == accepted
+    assert spark.read.parquet(f"{out}/customers").count() == accepted
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() == result.where("NOT accepted").count()
     assert quarantined.where("size(reasons) = 0").count() == 0
@@ -33,8 +32,7 @@ def test_signup_batch_validation_matches_sql_and_refuses_whole_batch(spark, odd_
     violations = customers.signup_batch_validation(spark, odd_dir, out_dir=out)
     assert_same_rows(violations, customers.SIGNUP_BATCH_VALIDATION_SQL, odd_dir)
     assert violations.count() > 0
-    before = spark.read.parquet(f"{odd_dir}/shop_customers.parquet").count()
-    assert spark.read.parquet(f"{out}/customers").count() == before
+    assert spark.read.parquet(f"{out}/customers").count() == 0
 
 
 def test_schema_setup_is_safe_to_rerun(spark, odd_dir, tmp_path):

@@ -25,9 +25,19 @@ def test_place_order_batch_writes_consistent_tables(spark, odd_dir, tmp_path):
     accepted = {r.order_id for r in placed.where("accepted").collect()}
     want = {o for o, (ok, _) in serial_outcomes(odd_dir).items() if ok}
     assert accepted == want
-    new_orders = spark.read.parquet(f"{out}/orders").where("order_date = DATE'2026-01-15'")
+    new_orders = spark.read.parquet(f"{out}/orders")
     assert {r.order_id for r in new_orders.collect()} == accepted
-    assert new_orders.where("status <> 'Pending'").count() == 0
+    assert new_orders.where("status <> 'Pending' OR order_date <> DATE'2026-01-15'").count() == 0
+    new_lines = spark.read.parquet(f"{out}/order_items")
+    assert {r.order_id for r in new_lines.select("order_id").distinct().collect()} == accepted
+    before = spark.read.parquet(f"{odd_dir}/shop_products.parquet").dropDuplicates()
+    after = spark.read.parquet(f"{out}/products")
+    taken = new_lines.groupBy("product_id").sum("quantity").collect()
+    drops = {r.product_id: r[1] for r in taken}
+    stock_before = {r.product_id: r.stock_qty for r in before.collect()}
+    for r in after.collect():
+        if stock_before[r.product_id] is not None:
+            assert stock_before[r.product_id] - r.stock_qty == drops.get(r.product_id, 0)
     products = spark.read.parquet(f"{out}/products")
     assert products.where("stock_qty < 0").count() <= spark.read.parquet(f"{odd_dir}/shop_products.parquet").where(
         "stock_qty < 0"
