@@ -593,6 +593,28 @@ FROM ({CATALOG_CLEAN_SQL}) WHERE category IS NOT NULL GROUP BY category
 """
 
 
+def seller_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller of the cleaned catalog: listings, rated listings, average rating, reviews, average price.
+
+    A missing seller name is already 'Unknown'; names compare exactly.
+    """
+    clean = cleaned_catalog(spark, base_dir)
+    return clean.groupBy("seller_name").agg(
+        F.count(F.lit(1)).alias("listing_count"),
+        F.count("rating").alias("rated_listings"),
+        F.avg("rating").alias("avg_rating"),
+        F.sum("ratings_count").alias("total_ratings"),
+        F.avg("final_price").alias("avg_price"),
+    )
+
+
+SELLER_RATING_SUMMARY_SQL = f"""
+SELECT seller_name, count(*)::BIGINT AS listing_count, count(rating)::BIGINT AS rated_listings,
+       avg(rating) AS avg_rating, sum(ratings_count)::BIGINT AS total_ratings, avg(final_price) AS avg_price
+FROM ({CATALOG_CLEAN_SQL}) GROUP BY seller_name
+"""
+
+
 CORRELATION_COLUMNS = ("final_price", "rating", "popularity", "ratings_count")
 
 

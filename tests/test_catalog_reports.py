@@ -31,6 +31,7 @@ REPORTS = [
     ("correlation_matrix", catalog.correlation_matrix, catalog.CORRELATION_MATRIX_SQL),
     ("cleaned_null_counts", catalog.cleaned_null_counts, catalog.CLEANED_NULL_COUNTS_SQL),
     ("category_price_quartiles", catalog.category_price_quartiles, catalog.CATEGORY_PRICE_QUARTILES_SQL),
+    ("seller_rating_summary", catalog.seller_rating_summary, catalog.SELLER_RATING_SUMMARY_SQL),
 ]
 
 
