@@ -25,7 +25,7 @@ many tasks, and each round's state is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.prefix import sums_before, with_chunks
@@ -90,25 +90,15 @@ def _settle_round(state: DataFrame, order_key: str, seq: str) -> DataFrame:
             "__taken_high": F.when(status == REFUSED, 0).otherwise(F.col("qty")),
         },
     )
-    fits_surely = F.col("__taken_high") + F.col("qty") <= F.col("stock_qty")
-    fails_surely = F.col("__taken_low") + F.col("qty") > F.col("stock_qty")
-    verdicts = (
-        bounds.where(status == UNKNOWN)
-        .groupBy(order_key)
-        .agg(
-            F.max(fails_surely.cast("int")).alias("__any_fail"),
-            F.min(fits_surely.cast("int")).alias("__all_fit"),
-        )
-        .select(
-            order_key,
-            F.when(F.col("__any_fail") == 1, F.lit(REFUSED))
-            .when(F.col("__all_fit") == 1, F.lit(ACCEPTED))
-            .otherwise(F.lit(UNKNOWN))
-            .alias("__new"),
-        )
+    fits_surely = (F.col("__taken_high") + F.col("qty") <= F.col("stock_qty")).cast("int")
+    fails_surely = (F.col("__taken_low") + F.col("qty") > F.col("stock_qty")).cast("int")
+    # All lines of an order share its verdict: one window over the order's lines.
+    per_order = Window.partitionBy(order_key)
+    verdict = (
+        F.when(F.max(fails_surely).over(per_order) == 1, F.lit(REFUSED))
+        .when(F.min(fits_surely).over(per_order) == 1, F.lit(ACCEPTED))
+        .otherwise(F.lit(UNKNOWN))
     )
-    return (
-        state.join(verdicts, order_key, "left")
-        .withColumn("__status", F.when(status == UNKNOWN, F.coalesce("__new", status)).otherwise(status))
-        .drop("__new")
+    return bounds.withColumn("__status", F.when(status == UNKNOWN, verdict).otherwise(status)).drop(
+        "__taken_low", "__taken_high"
     )

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,16 +43,20 @@ from mercato.sources.tables import (
 PLACEMENT_ORDER = ("batch_id", "order_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return None
+        raise
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    found = _read_or_none(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 class OrderIntake:
@@ -102,9 +107,10 @@ class OrderIntake:
     def place_ready(self, final: bool = False) -> None:
         """Places every complete window not yet placed (all staged windows when ``final``)."""
         spark = self.spark
-        if not _exists(spark, self.path("staged")):
+        staged = _read_or_none(spark, self.path("staged"), ORDER_REQUESTS_SCHEMA)
+        if staged is None:
             return
-        staged = unique_rows(spark.read.parquet(self.path("staged")))
+        staged = unique_rows(staged)
         pending = staged.join(self._placed_windows(), "batch_id", "left_anti")
         if not final:
             latest = staged.agg(F.max("batch_id")).scalar()
