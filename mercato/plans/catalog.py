@@ -21,7 +21,7 @@ from mercato.operators import distribution, frequency, profile
 from mercato.operators.distribution import attach
 from mercato.operators.ordering import top_k
 from mercato.operators.quantiles import quantile_columns
-from mercato.session import materialize, shared_path
+from mercato.session import fresh_path, materialize
 from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA, read_table
 
 # Values that fill missing cells of the cleaned catalog, by column.
@@ -101,15 +101,34 @@ def cleaned_columns(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path``, replacing what was there, and reads it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Writes ``df`` as Parquet at a new ``path`` (an existing one is an error) and reads it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def catalog_clean(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Cleans the raw catalog and writes it as a table; reruns overwrite it."""
-    path = out_path or shared_path(spark, "catalog_clean")
-    return write_table(cleaned_catalog(spark, base_dir), path)
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Points the catalog table ``name`` at the Parquet folder ``path``.
+
+    The table is external: re-pointing it replaces what readers of ``name``
+    see without deleting the files of the earlier version.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+
+
+def catalog_clean(
+    spark: SparkSession, base_dir: str, out_path: str | None = None, table_name: str = "catalog_clean"
+) -> DataFrame:
+    """Cleans the raw catalog, writes it and publishes it as table ``table_name``.
+
+    Each run writes a new folder (``out_path`` or a fresh one under the shared
+    folder) and re-points the table at it, so a rerun replaces the table's
+    rows -- it never appends to them.
+    """
+    path = out_path or fresh_path(spark, "catalog_clean")
+    cleaned = write_table(cleaned_catalog(spark, base_dir), path)
+    publish_table(spark, table_name, path)
+    return cleaned
 
 
 def _sql_list(values) -> str:

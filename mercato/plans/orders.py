@@ -246,9 +246,9 @@ def place_order_batch(
     Accepted orders (status Pending, dated ``as_of`` or today) and their lines
     are *appended* to the Parquet tables at ``orders_table`` and
     ``items_table`` -- only the new rows are written, never a copy of the
-    existing table -- and the products table with lowered stock is written to
-    ``products_table``. Without paths, the tables go under ``out_dir``. Refused
-    orders leave no row anywhere.
+    existing table -- and the products table with lowered stock is written as
+    a new table at ``products_table``. Without paths, the tables go under
+    ``out_dir``. Refused orders leave no row anywhere.
     """
     out = out_dir or fresh_path(spark, "place_order_batch")
     state = ShopState.read(spark, base_dir)
@@ -261,7 +261,7 @@ def place_order_batch(
     new_orders, new_lines, lowered = applied_tables(state, decided, lines, day)
     new_orders.write.mode("append").parquet(orders_table or f"{out}/orders")
     new_lines.write.mode("append").parquet(items_table or f"{out}/order_items")
-    lowered.write.mode("overwrite").parquet(products_table or f"{out}/products")
+    lowered.write.parquet(products_table or f"{out}/products")
     return decided.select("order_id", "accepted")
 
 

@@ -92,7 +92,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path under the shared folder, e.g. for a table that reruns overwrite."""
+    """A path under the shared folder; jobs name a new one per run with ``fresh_path``."""
     return "/".join([shared_root(spark), "mercato", *parts])
 
 

@@ -40,8 +40,7 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = CATA
 def write_catalog_csv(df: DataFrame, path: str) -> None:
     """Writes listings as headed CSV in the layout ``read_catalog_csv`` reads."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", True)

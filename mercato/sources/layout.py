@@ -30,14 +30,13 @@ def clustered_write(
     partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> None:
-    """Writes ``df`` under ``path`` in year/month/status folders, date-sorted in each file."""
+    """Writes ``df`` under a new ``path`` in year/month/status folders, date-sorted in each file."""
     keyed = df.withColumn("order_year", F.year(date_col)).withColumn("order_month", F.month(date_col))
     range_keys = [*PARTITION_COLUMNS, date_col]
     spread = keyed.repartitionByRange(partitions, *range_keys) if partitions else keyed.repartitionByRange(*range_keys)
     (
         spread.sortWithinPartitions(*range_keys)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
+        .write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )

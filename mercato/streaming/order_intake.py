@@ -10,9 +10,10 @@ Each micro-batch appends the new request rows to a staging table (a replayed
 micro-batch only adds exact copies, which placement ignores) and then places
 every *complete* window not placed yet: a window is complete once a request of
 a later window has arrived, or when the stream is finished with ``flush``.
-Placement results are written per window, overwriting that window's partition,
-so placing a window again after a crash gives the same tables; the outcomes
-partition is written last and marks the window as placed. The shop state for
+Each placement is an attempt whose orders, lines and outcomes are appended
+under its own id, outcomes last: a window is placed once its outcomes are
+written, and rows of an attempt that died earlier are ignored, so placing a
+window again after a crash gives the same tables and nothing is overwritten. The shop state for
 the next windows is the source tables plus every placed window's accepted
 orders, lines and stock taken. Request lines are a table known in full, so a
 line id reused by a request of a later window is caught in the earlier one too.
@@ -20,7 +21,7 @@ line id reused by a request of a later window is caught in the earlier one too.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 class OrderIntake:
     """The folders of one intake stream and the placement of its windows."""
 
-    OUTCOME_SCHEMA = "order_id bigint, customer_id bigint, total_amount decimal(12,2), accepted boolean, " \
-        "reasons array<string>, batch_id int"
+    OUTCOME_SCHEMA = T.StructType(
+        [
+            T.StructField("order_id", T.LongType()),
+            T.StructField("customer_id", T.LongType()),
+            T.StructField("total_amount", T.DecimalType(12, 2)),
+            T.StructField("accepted", T.BooleanType()),
+            T.StructField("reasons", T.ArrayType(T.StringType())),
+            T.StructField("batch_id", T.IntegerType()),
+            T.StructField("attempt", T.StringType()),
+        ]
+    )
 
     def __init__(self, spark: SparkSession, base_dir: str, root: str):
         self.spark = spark
@@ -77,21 +87,23 @@ class OrderIntake:
         rows.select(*ORDER_REQUESTS_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("staged"))
 
     def outcomes(self) -> DataFrame:
+        """Outcomes of every committed placement attempt."""
         return _read_or_empty(self.spark, self.path("outcomes"), self.OUTCOME_SCHEMA)
 
     def _placed_windows(self) -> DataFrame:
         return self.outcomes().select("batch_id").distinct()
 
+    def _committed(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of ``name`` written by attempts whose outcomes were committed."""
+        tagged = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+        attempts = self.outcomes().select("attempt").distinct()
+        return _read_or_empty(self.spark, self.path(name), tagged).join(attempts, "attempt", "left_semi").drop("attempt")
+
     def state(self) -> ShopState:
         """The shop tables after every placed window."""
-        spark = self.spark
-        base = ShopState.read(spark, self.base_dir)
-        placed = self._placed_windows()
-        window = T.StructField("batch_id", T.IntegerType())
-        orders_schema = T.StructType([*ORDERS_SCHEMA.fields, window])
-        lines_schema = T.StructType([*ORDER_ITEMS_SCHEMA.fields, window])
-        new_orders = _read_or_empty(spark, self.path("orders"), orders_schema).join(placed, "batch_id", "left_semi")
-        new_lines = _read_or_empty(spark, self.path("lines"), lines_schema).join(placed, "batch_id", "left_semi")
+        base = ShopState.read(self.spark, self.base_dir)
+        new_orders = self._committed("orders", ORDERS_SCHEMA)
+        new_lines = self._committed("lines", ORDER_ITEMS_SCHEMA)
         taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("__taken"))
         products = unique_rows(base.products).join(taken, "product_id", "left")
         products = products.withColumn(
@@ -100,12 +112,18 @@ class OrderIntake:
         return ShopState(
             customers=base.customers,
             products=products,
-            orders=base.orders.select(*ORDERS_SCHEMA.fieldNames()).unionByName(new_orders.drop("batch_id")),
-            items=base.items.select(*ORDER_ITEMS_SCHEMA.fieldNames()).unionByName(new_lines.drop("batch_id")),
+            orders=base.orders.select(*ORDERS_SCHEMA.fieldNames()).unionByName(new_orders),
+            items=base.items.select(*ORDER_ITEMS_SCHEMA.fieldNames()).unionByName(new_lines),
         )
 
     def place_ready(self, final: bool = False) -> None:
-        """Places every complete window not yet placed (all staged windows when ``final``)."""
+        """Places every complete window not yet placed (all staged windows when ``final``).
+
+        One placement is one attempt: its orders, lines and outcomes are
+        appended under its own attempt id, outcomes last. An attempt that died
+        before its outcomes were written is ignored, and its windows are placed
+        again by the next attempt.
+        """
         spark = self.spark
         staged = _read_or_none(spark, self.path("staged"), ORDER_REQUESTS_SCHEMA)
         if staged is None:
@@ -117,11 +135,12 @@ class OrderIntake:
             pending = pending.where(F.col("batch_id") < latest)
         if pending.limit(1).count() == 0:
             return
+        attempt = uuid.uuid4().hex
         state = self.state()
         request_lines = read_table(spark, self.base_dir, ORDER_REQUEST_ITEMS)
         outcomes, lines = decide_orders(state, pending, request_lines, PLACEMENT_ORDER, item_scope=request_lines)
         outcomes = outcomes.select("order_id", "customer_id", "total_amount", "accepted", "reasons", "batch_id")
-        scratch = self.path(f"placing/{os.urandom(8).hex()}")
+        scratch = self.path(f"placing/{attempt}")
         outcomes.write.parquet(scratch)
         decided = spark.read.parquet(scratch)
         utc_day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
@@ -130,19 +149,16 @@ class OrderIntake:
         )
         dated = decided.join(received, "order_id", "left")
         new_orders, new_lines, _ = applied_tables(state, dated, lines, F.col("__day"))
-        windows = decided.select("order_id", "batch_id")
-        writer = {"partitionOverwriteMode": "dynamic"}
-        new_orders.join(windows, "order_id").write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(
-            self.path("orders")
-        )
-        new_lines.join(windows, "order_id").write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(
-            self.path("lines")
-        )
-        decided.write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(self.path("outcomes"))
-
-    def write_products(self) -> None:
-        """Writes the products table with stock lowered by every placed window."""
-        self.state().products.write.mode("overwrite").parquet(self.path("products"))
+        tag = F.lit(attempt).alias("attempt")
+        new_orders.select("*", tag).write.mode("append").partitionBy("attempt").parquet(self.path("orders"))
+        new_lines.select("*", tag).write.mode("append").partitionBy("attempt").parquet(self.path("lines"))
+        decided.select("*", tag).write.mode("append").partitionBy("attempt").parquet(self.path("outcomes"))
+
+    def write_products(self) -> str:
+        """Writes the products table with stock lowered by every placed window; returns its folder."""
+        path = self.path(f"products/{uuid.uuid4().hex}")
+        self.state().products.write.parquet(path)
+        return path
 
     def result(self) -> DataFrame:
         """One row per requested order id: its (smallest) window and whether it was accepted."""

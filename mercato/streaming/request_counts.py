@@ -12,8 +12,8 @@ Two streaming queries share the source:
   hour's state is dropped two hours after the hour ends. Requests arrive in receipt order and
   are received after they are made, so once an hour is closed every request
   still to come for it is late by the rule above -- the on-time path never
-  loses a row. Updated counts are written per micro-batch, each batch
-  overwriting its own partition, and the latest count per hour wins;
+  loses a row. Updated counts are appended per micro-batch, tagged with the
+  batch number, and the latest count per hour wins;
 * late requests bypass state entirely and are appended to a table of their own.
 
 The result joins the latest on-time counts with the late rows counted per hour
@@ -72,9 +72,8 @@ def start_hourly_counts(
     )
 
     def write_counts(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("epoch").parquet(f"{root}/on_time")
+        # A replayed epoch appends the same counts again; readers take one value per epoch.
+        batch.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(f"{root}/on_time")
 
     on_time_query = trigger(
         on_time.writeStream.outputMode("update")
