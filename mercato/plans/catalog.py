@@ -112,7 +112,10 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
     The table is external: re-pointing it replaces what readers of ``name``
     see without deleting the files of the earlier version.
     """
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} owns its data; refusing to replace it")
+        spark.sql(f"DROP TABLE `{name}`")
     spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
 
 

@@ -93,3 +93,12 @@ def test_hourly_counts_do_not_depend_on_batching(spark, odd_dir, tmp_path):
     for query in start_hourly_counts(spark, source, root, max_files_per_trigger=1):
         query.awaitTermination()
     assert_same_rows(hourly_counts_result(spark, root), HOURLY_REQUEST_COUNTS_SQL, odd_dir)
+
+
+def test_catalog_clean_rerun_replaces_the_published_table(spark, odd_dir, tmp_path):
+    from mercato.plans.catalog import catalog_clean
+
+    first = catalog_clean(spark, odd_dir, str(tmp_path / "v1"), table_name="catalog_clean_check")
+    catalog_clean(spark, odd_dir, str(tmp_path / "v2"), table_name="catalog_clean_check")
+    assert spark.table("catalog_clean_check").count() == first.count()
+    assert os.path.isdir(tmp_path / "v1")
