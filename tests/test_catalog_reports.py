@@ -43,3 +43,43 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", REPORTS, ids=[r[0] for r in REPORTS])
 def test_report_matches_sql(spark, mid_dir, name, job, sql):
     assert_same_rows(job(spark, mid_dir), sql, mid_dir, digits=8)
+
+
+def test_approximate_quartiles_are_values_of_the_column_within_rank_tolerance(spark, odd_dir):
+    from tests.compare import duck_rows
+
+    rows = {r.column_name: r for r in catalog.describe_numeric_approx(spark, odd_dir).collect()}
+    for col in ("final_price", "rating"):
+        _, vals = duck_rows(f"SELECT {col} FROM ({catalog.CATALOG_CLEAN_SQL}) WHERE {col} IS NOT NULL", odd_dir)
+        values = sorted(v[0] for v in vals)
+        n = len(values)
+        row = rows[col]
+        assert row["count"] == n and row["min"] == values[0] and row["max"] == values[-1]
+        assert row["min"] <= row.p25 <= row.p50 <= row.p75 <= row["max"]
+        for q, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks, f"{got} is not a value of {col}"
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_price_strategy_covers_the_most_populated_categories(spark, odd_dir):
+    from tests.compare import duck_rows
+
+    rows = catalog.price_strategy_by_category(spark, odd_dir).collect()
+    _, top = duck_rows(
+        f"SELECT category, count(*) FROM ({catalog.CATALOG_CLEAN_SQL}) WHERE category IS NOT NULL "
+        "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10",
+        odd_dir,
+    )
+    assert {r.category: r.listing_count for r in rows} == dict(top)
+    assert sorted(r["rank"] for r in rows) == list(range(1, len(top) + 1))
+    advice = {
+        "add discounted and mid-tier items",
+        "add discounted items",
+        "add mid-tier items",
+        "keep the current mix of discount and mid-tier items",
+    }
+    for r in rows:
+        assert 0.0 <= r.discounted_share <= 1.0 and 0.0 <= r.mid_tier_share <= 1.0
+        assert r.mid_tier_low <= r.median_price <= r.mid_tier_high
+        assert r.advice in advice
