@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.money import hundredths_to_money, line_net_hundredths, price_tier
@@ -225,14 +225,9 @@ def revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("order_id").alias("order_count"),
         F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue"),
     )
-    # One row per status: the window runs over a handful of rows.
     order = [F.col("total_revenue").desc_nulls_last(), F.col("status").asc_nulls_last()]
-    return per_status.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "status",
-        "order_count",
-        "total_revenue",
-    )
+    ranked = global_row_number(per_status, order, "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "status", "order_count", "total_revenue")
 
 
 REVENUE_BY_STATUS_SQL = """
