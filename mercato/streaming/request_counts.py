@@ -8,7 +8,7 @@ Two streaming queries share the source:
 
 * on-time requests go through a watermarked hourly count. Exact replays are
   counted once by keeping, per open hour, the set of SHA-256 digests of its
-  rows. The watermark trails the latest request time by two hours, so an
+  rows, split into ``STATE_SALTS`` keys by digest hash. The watermark trails the latest request time by two hours, so an
   hour's state is dropped two hours after the hour ends. Requests arrive in receipt order and
   are received after they are made, so once an hour is closed every request
   still to come for it is late by the rule above -- the on-time path never
@@ -31,6 +31,11 @@ from mercato.sources.tables import ORDER_REQUESTS, ORDER_REQUESTS_SCHEMA
 
 LATE_AFTER_HOURS = 3
 
+# An hour's on-time state is split by a hash of the row digest into this many
+# keys, so one busy hour spreads over that many tasks; a digest always lands in
+# the same key, so distinct counts per key add up exactly.
+STATE_SALTS = 64
+
 
 def hour_start(col: str) -> F.Column:
     return F.window(col, "1 hour").start
@@ -62,13 +67,15 @@ def start_hourly_counts(
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
     requests = source()
+    digest = row_digest(requests, ORDER_REQUESTS_SCHEMA.fieldNames())
     on_time = (
         requests.where(~_is_late())
-        .withColumn("__digest", row_digest(requests, ORDER_REQUESTS_SCHEMA.fieldNames()))
+        .withColumn("__digest", digest)
+        .withColumn("salt", F.pmod(F.xxhash64("__digest"), F.lit(STATE_SALTS)).cast("int"))
         .withWatermark("requested_at", "2 hours")
-        .groupBy(F.window("requested_at", "1 hour").alias("w"))
+        .groupBy(F.window("requested_at", "1 hour").alias("w"), "salt")
         .agg(F.size(F.collect_set("__digest")).cast("bigint").alias("on_time_count"))
-        .select(F.col("w.start").alias("window_start"), "on_time_count")
+        .select(F.col("w.start").alias("window_start"), "salt", "on_time_count")
     )
 
     def write_counts(batch: DataFrame, epoch: int) -> None:
@@ -93,8 +100,15 @@ def start_hourly_counts(
 
 def hourly_counts_result(spark: SparkSession, root: str) -> DataFrame:
     """(window_start, on_time_count, late_count) from the two output tables."""
-    on_time = spark.read.schema("window_start timestamp, on_time_count bigint, epoch bigint").parquet(f"{root}/on_time")
-    latest = on_time.groupBy("window_start").agg(F.max_by("on_time_count", "epoch").alias("on_time_count"))
+    on_time = spark.read.schema("window_start timestamp, salt int, on_time_count bigint, epoch bigint").parquet(
+        f"{root}/on_time"
+    )
+    latest = (
+        on_time.groupBy("window_start", "salt")
+        .agg(F.max_by("on_time_count", "epoch").alias("on_time_count"))
+        .groupBy("window_start")
+        .agg(F.sum("on_time_count").alias("on_time_count"))
+    )
     late = (
         spark.read.schema(ORDER_REQUESTS_SCHEMA).parquet(f"{root}/late")
         .dropDuplicates()
