@@ -29,11 +29,14 @@ def clustered_write(
     date_col: str = "order_date",
     partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
+    tie_breaker: str = "order_id",
 ) -> None:
     """Writes ``df`` under a new ``path`` in year/month/status folders, date-sorted in each file."""
     keyed = df.withColumn("order_year", F.year(date_col)).withColumn("order_month", F.month(date_col))
     range_keys = [*PARTITION_COLUMNS, date_col]
-    spread = keyed.repartitionByRange(partitions, *range_keys) if partitions else keyed.repartitionByRange(*range_keys)
+    # A trailing id splits one very busy day between tasks instead of one task.
+    split_keys = [*range_keys, tie_breaker] if tie_breaker in df.columns else range_keys
+    spread = keyed.repartitionByRange(partitions, *split_keys) if partitions else keyed.repartitionByRange(*split_keys)
     (
         spread.sortWithinPartitions(*range_keys)
         .write.option("maxRecordsPerFile", max_records_per_file)
