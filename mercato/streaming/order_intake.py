@@ -84,7 +84,10 @@ class OrderIntake:
         return f"{self.root}/{name}"
 
     def stage(self, rows: DataFrame) -> None:
-        rows.select(*ORDER_REQUESTS_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("staged"))
+        """Appends request rows to the staging table, one folder per receipt window."""
+        rows.select(*ORDER_REQUESTS_SCHEMA.fieldNames()).write.mode("append").partitionBy("batch_id").parquet(
+            self.path("staged")
+        )
 
     def outcomes(self) -> DataFrame:
         """Outcomes of every committed placement attempt."""
@@ -128,6 +131,11 @@ class OrderIntake:
         staged = _read_or_none(spark, self.path("staged"), ORDER_REQUESTS_SCHEMA)
         if staged is None:
             return
+        # Windows are placed in order, so only those after the last placed one
+        # can be pending; the literal bound prunes the staging folders read.
+        last_placed = self.outcomes().agg(F.max("batch_id")).first()[0]
+        if last_placed is not None:
+            staged = staged.where(F.col("batch_id") > F.lit(last_placed))
         staged = unique_rows(staged)
         pending = staged.join(self._placed_windows(), "batch_id", "left_anti")
         if not final:
