@@ -46,3 +46,28 @@ def test_place_order_batch_writes_consistent_tables(spark, odd_dir, tmp_path):
 
 def test_delete_orders_matches_sql(spark, odd_dir, tmp_path):
     assert_same_rows(orders.delete_orders(spark, odd_dir, out_dir=str(tmp_path / "d")), orders.DELETE_ORDERS_SQL, odd_dir)
+
+
+def test_placing_the_same_requests_again_accepts_none(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "first")
+    orders.place_order_batch(spark, odd_dir, as_of=dt.date(2026, 1, 15), out_dir=out)
+    base = orders.ShopState.read(spark, odd_dir)
+    after = orders.ShopState(
+        customers=base.customers,
+        products=spark.read.parquet(f"{out}/products"),
+        orders=base.orders.unionByName(spark.read.parquet(f"{out}/orders")),
+        items=base.items.unionByName(spark.read.parquet(f"{out}/order_items")),
+    )
+    requests = spark.read.parquet(f"{odd_dir}/order_requests.parquet")
+    lines = spark.read.parquet(f"{odd_dir}/order_request_items.parquet")
+    again, _ = orders.decide_orders(after, requests, lines)
+    assert again.where("accepted").count() == 0
+
+
+def test_accepted_orders_never_drive_stock_below_zero(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "placed")
+    orders.place_order_batch(spark, odd_dir, as_of=dt.date(2026, 1, 15), out_dir=out)
+    before = {r.product_id: r.stock_qty for r in spark.read.parquet(f"{odd_dir}/shop_products.parquet").collect()}
+    for r in spark.read.parquet(f"{out}/products").collect():
+        if r.stock_qty is not None and r.stock_qty < 0:
+            assert before[r.product_id] == r.stock_qty  # only stock that was already negative
