@@ -22,6 +22,7 @@ ORDER_REQUEST_ITEMS = "order_request_items"
 CUSTOMER_SIGNUPS = "customer_signups"
 CATALOG_LISTINGS = "catalog_listings"
 
+# The four statuses the orders table allows; a new order starts as Pending.
 ORDER_STATUSES = ("Pending", "Shipped", "Delivered", "Cancelled")
 
 MONEY = T.DecimalType(10, 2)
