@@ -9,14 +9,17 @@ received them, so nothing is dropped.
 Each micro-batch appends the new request rows to a staging table (a replayed
 micro-batch only adds exact copies, which placement ignores) and then places
 every *complete* window not placed yet: a window is complete once a request of
-a later window has arrived, or when the stream is finished with ``flush``.
+a later window has arrived, or when the stream has finished and
+``place_ready(final=True)`` places the rest.
+
 Each placement is an attempt whose orders, lines and outcomes are appended
 under its own id, outcomes last: a window is placed once its outcomes are
 written, and rows of an attempt that died earlier are ignored, so placing a
-window again after a crash gives the same tables and nothing is overwritten. The shop state for
-the next windows is the source tables plus every placed window's accepted
-orders, lines and stock taken. Request lines are a table known in full, so a
-line id reused by a request of a later window is caught in the earlier one too.
+window again after a crash gives the same tables and nothing is overwritten.
+The shop state for the next windows is the source tables plus every placed
+window's accepted orders, lines and stock taken. Request lines are a table
+known in full, so a line id reused by a request of a later window is caught in
+the earlier one too.
 """
 
 from __future__ import annotations
