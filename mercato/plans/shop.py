@@ -277,6 +277,39 @@ FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY 1
 """
 
 
+def customer_state_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, orders and revenue per customer state.
+
+    States compare exactly; ``state_key`` is the trimmed, case-folded form so
+    variants can be rolled up. As in the order/customer join, an order counts
+    once for each distinct customer row with its customer id. Orders are
+    aggregated per customer id before meeting the customers, so a customer
+    with a large share of all orders is one row in that join.
+    """
+    customers = unique_rows(read_table(spark, base_dir, SHOP_CUSTOMERS)).select("customer_id", "state")
+    per_customer = unique_rows(_orders(spark, base_dir)).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("__orders"), F.sum("total_amount").alias("__revenue")
+    )
+    joined = customers.join(per_customer, "customer_id", "left")
+    return joined.groupBy("state").agg(
+        F.lower(F.trim(F.first("state"))).alias("state_key"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("__orders"), F.lit(0)).cast("bigint").alias("order_count"),
+        F.sum("__revenue").cast("decimal(22,2)").alias("total_revenue"),
+    )
+
+
+CUSTOMER_STATE_REVENUE_SQL = """
+WITH cr AS (SELECT customer_id, state FROM (SELECT DISTINCT * FROM shop_customers)),
+o AS (SELECT customer_id, count(*) AS n, sum(total_amount) AS r FROM (SELECT DISTINCT * FROM shop_orders)
+      GROUP BY customer_id)
+SELECT cr.state, lower(trim(cr.state)) AS state_key, count(DISTINCT cr.customer_id)::BIGINT AS customers,
+       coalesce(sum(o.n), 0)::BIGINT AS order_count, sum(o.r)::DECIMAL(22,2) AS total_revenue
+FROM cr LEFT JOIN o ON cr.customer_id = o.customer_id
+GROUP BY cr.state
+"""
+
+
 def group_min_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest and lowest unit price per category; repeats cannot change these."""
     return (

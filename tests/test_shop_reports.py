@@ -39,6 +39,7 @@ REPORTS = [
     ("repeat_customer_share", shop.repeat_customer_share, shop.REPEAT_CUSTOMER_SHARE_SQL),
     ("requested_demand_vs_stock", shop.requested_demand_vs_stock, shop.REQUESTED_DEMAND_VS_STOCK_SQL),
     ("reconcile_order_totals", shop.reconcile_order_totals, shop.RECONCILE_ORDER_TOTALS_SQL),
+    ("customer_state_revenue", shop.customer_state_revenue, shop.CUSTOMER_STATE_REVENUE_SQL),
     (
         "order_status_normalised_revenue",
         shop.order_status_normalised_revenue,
