@@ -25,6 +25,8 @@ many tasks, and each round's state is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,6 @@ def allocate(
     stock: DataFrame,
     order_key: str = "order_id",
     seq: str = "seq",
-    max_rounds: int | None = None,
 ) -> DataFrame:
     """(order_key, accepted) for every order in ``demand``, by serial placement in ``seq`` order.
 
@@ -65,14 +66,16 @@ def allocate(
     contended = contended_products(demand, stock)
     lines = demand.join(contended, "product_id").withColumn("__status", F.lit(UNKNOWN))
     state = with_chunks(lines, seq).checkpoint()
-    rounds = 0
+    verdicts = []
     while state.where(F.col("__status") == UNKNOWN).limit(1).count() > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"allocation did not settle in {max_rounds} rounds")
         state = _settle_round(state, order_key, seq).checkpoint()
+        settled = state.where(F.col("__status") != UNKNOWN)
+        verdicts.append(settled.select(order_key, "__status"))
+        # Refused orders take nothing, so later rounds need not carry them.
+        state = state.where(F.col("__status") != REFUSED)
 
-    decided = state.groupBy(order_key).agg(F.max("__status").alias("__status"))
+    decided = reduce(DataFrame.union, verdicts, state.select(order_key, "__status").limit(0))
+    decided = decided.groupBy(order_key).agg(F.max("__status").alias("__status"))
     orders = demand.select(order_key).distinct()
     return orders.join(decided, order_key, "left").select(
         order_key, F.coalesce(F.col("__status") == ACCEPTED, F.lit(True)).alias("accepted")

@@ -50,8 +50,12 @@ def _widened_bounds(values: DataFrame, x: str, prefix: str = "") -> DataFrame:
 
 
 def bin_edge(i: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Edge i of ``bins`` equal-width bins from lo to hi; the last edge is hi itself."""
-    return F.when(i >= bins, hi).otherwise(i.cast("double") * ((hi - lo) / F.lit(float(bins))) + lo)
+    """Edge i of ``bins`` equal-width bins from lo to hi; the last edge is hi itself.
+
+    Multiplying before dividing keeps edges that are round numbers exact, so that
+    values in tenths fall into the bin that they open.
+    """
+    return F.when(i >= bins, hi).otherwise(lo + i.cast("double") * (hi - lo) / F.lit(float(bins)))
 
 
 def with_bin(df: DataFrame, x: str, lo: str, hi: str, bins: int, out: str) -> DataFrame:

@@ -26,10 +26,11 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "po
     Ties must be broken by the caller's keys; rows that tie on every key get
     distinct but arbitrary numbers.
     """
-    ranged = df.repartitionByRange(*order_by).withColumn(_PART, F.spark_partition_id())
-    # Read twice below (sizes, then numbers): computed once into the shared folder.
-    local = materialize(
-        ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order_by)))
+    # Rows sorted within range partitions; an id tells the partition and the place in it. Read twice
+    # below (sizes, then numbers), so computed once into the shared folder.
+    placed = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn(_LOCAL, F.monotonically_increasing_id())
+    local = materialize(placed).select(
+        *df.columns, F.shiftright(_LOCAL, 33).alias(_PART), (F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(_LOCAL)
     )
     # One row per range partition: bounded by the partition count, not the data.
     sizes = local.groupBy(_PART).agg(F.max(_LOCAL).alias("__n"))

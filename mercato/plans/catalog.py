@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.functions.digest import row_digest
 from mercato.functions.text import MISSING_TOKENS, extract_star_count, is_missing_token, null_if_missing, parse_price
 from mercato.operators import distribution, frequency, profile
 from mercato.operators.distribution import attach
 from mercato.operators.ordering import top_k
 from mercato.operators.quantiles import quantile_columns
 from mercato.session import fresh_path, materialize
-from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA, read_table
+from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA, PRODUCTS_SCHEMA, read_table
 
 # Values that fill missing cells of the cleaned catalog, by column.
 FILL_VALUES = {
@@ -83,8 +84,13 @@ def add_derived(df: DataFrame) -> DataFrame:
 
 
 def clean_catalog(raw: DataFrame) -> DataFrame:
-    """The cleaned catalog: parsed, filled, one copy of identical rows, enriched."""
-    return add_derived(parse_and_fill(raw).dropDuplicates())
+    """The cleaned catalog: parsed, filled, one copy of identical rows, enriched.
+
+    Identical rows are found by their digest, so a report shuffles the digest and
+    the columns that it reads, and not the long texts.
+    """
+    filled = parse_and_fill(raw)
+    return add_derived(filled.withColumn("__digest", row_digest(filled, filled.columns)).dropDuplicates(["__digest"]).drop("__digest"))
 
 
 def raw_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,8 +121,10 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"table {name} owns its data; refusing to replace it")
-        spark.sql(f"DROP TABLE `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
 
 
 def catalog_clean(
@@ -260,8 +268,8 @@ def _histogram_sql(col: str, bins: int) -> str:
 WITH v AS (SELECT {col} AS x FROM ({CATALOG_CLEAN_SQL}) WHERE {col} IS NOT NULL),
 b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END::DOUBLE AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END::DOUBLE AS hi, count(*) AS n FROM v),
-e AS (SELECT i::INT AS bin, i * ((hi - lo) / {bins}.0) + lo AS lower,
-             CASE WHEN i + 1 = {bins} THEN hi ELSE (i + 1) * ((hi - lo) / {bins}.0) + lo END AS upper
+e AS (SELECT i::INT AS bin, lo + i * (hi - lo) / {bins}.0 AS lower,
+             CASE WHEN i + 1 = {bins} THEN hi ELSE lo + (i + 1) * (hi - lo) / {bins}.0 END AS upper
       FROM b, range({bins}) t(i) WHERE n > 0)
 SELECT bin, lower, upper,
        (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = {bins - 1} AND x <= upper)))::BIGINT AS count
@@ -742,3 +750,20 @@ def price_strategy_by_category(spark: SparkSession, base_dir: str, k: int = 10)
         "avg_rating_full_price",
         "advice",
     )
+
+
+def catalog_price_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings whose cleaned final price does not fit the type of a shop price.
+
+    Loading such a listing into the products table would fail or lose the price,
+    so they are listed first.
+    """
+    clean = cleaned_catalog(spark, base_dir).select("product_id", "title", "category", "final_price")
+    fits = F.col("final_price").try_cast(PRODUCTS_SCHEMA["unit_price"].dataType).isNotNull()
+    return clean.where(F.col("final_price").isNotNull() & ~fits)
+
+
+CATALOG_PRICE_FIT_SQL = f"""
+SELECT product_id, title, category, final_price FROM ({CATALOG_CLEAN_SQL})
+WHERE final_price IS NOT NULL AND TRY_CAST(final_price AS DECIMAL(10,2)) IS NULL
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators.integrity import folded
 from mercato.session import fresh_path
-from mercato.sources.tables import CUSTOMER_SIGNUPS, CUSTOMERS_SCHEMA, SHOP_CUSTOMERS, read_table, unique_rows
+from mercato.sources.tables import CUSTOMER_SIGNUPS, CUSTOMERS_SCHEMA, SHOP_CUSTOMERS, read_if_written, read_table, unique_rows
 
 REQUIRED = ("email", "first_name", "last_name", "city", "state", "join_date")
 MAX_LENGTH = {"first_name": 50, "last_name": 50, "city": 50, "state": 50, "email": 100}
@@ -61,18 +61,25 @@ def flag_signups(customers: DataFrame, signups: DataFrame) -> DataFrame:
     return flagged.select(*rows.columns, reasons.alias("reasons"))
 
 
+def _known_customers(spark: SparkSession, base_dir: str, added: str | None) -> DataFrame:
+    """The shop's customers and those that earlier signups have added to the table at ``added``."""
+    existing = read_table(spark, base_dir, SHOP_CUSTOMERS).select(*CUSTOMERS_SCHEMA.fieldNames())
+    return existing.unionByName(read_if_written(spark, added, CUSTOMERS_SCHEMA)) if added else existing
+
+
 def customer_signup_append(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, customers_table: str | None = None
 ) -> DataFrame:
     """Appends the signups that break no rule to the customers table.
 
     Only the accepted rows are written, appended to the Parquet table at
-    ``customers_table`` (default ``out_dir``/customers); refused rows go to a
+    ``customers_table`` (default ``out_dir``/customers). Customers already in that
+    table count as existing, so appending the same signups again adds none. Refused rows go to a
     quarantine table with their reasons. Returns one row per distinct signup
     row: customer_id, email, accepted.
     """
     out = out_dir or fresh_path(spark, "customer_signup_append")
-    customers = read_table(spark, base_dir, SHOP_CUSTOMERS)
+    customers = _known_customers(spark, base_dir, customers_table)
     flagged_path = f"{out}/checked"
     flag_signups(customers, read_table(spark, base_dir, CUSTOMER_SIGNUPS)).write.parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
@@ -93,11 +100,11 @@ def signup_batch_validation(
     """Validates the whole signup batch; appends it only if no row breaks a rule.
 
     The batch's rows are appended to the Parquet table at ``customers_table``
-    (default ``out_dir``/customers) when there is no violation; otherwise
+    (default ``out_dir``/customers), whose rows count as existing customers, when there is no violation; otherwise
     nothing is written to it. Returns the violations.
     """
     out = out_dir or fresh_path(spark, "signup_batch_validation")
-    customers = read_table(spark, base_dir, SHOP_CUSTOMERS).select(*CUSTOMERS_SCHEMA.fieldNames())
+    customers = _known_customers(spark, base_dir, customers_table)
     signups = unique_rows(read_table(spark, base_dir, CUSTOMER_SIGNUPS)).select(*CUSTOMERS_SCHEMA.fieldNames())
     signup_violations(customers, signups).write.parquet(f"{out}/violations")
     found = spark.read.parquet(f"{out}/violations")

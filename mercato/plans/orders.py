@@ -34,11 +34,13 @@ from mercato.sources.tables import (
     ORDER_ITEMS_SCHEMA,
     ORDER_REQUEST_ITEMS,
     ORDER_REQUESTS,
+    ORDERS_SCHEMA,
     PRODUCTS_SCHEMA,
     SHOP_CUSTOMERS,
     SHOP_ORDER_ITEMS,
     SHOP_ORDERS,
     SHOP_PRODUCTS,
+    read_if_written,
     read_table,
     shop_specs,
     unique_rows,
@@ -68,8 +70,23 @@ class ShopState:
         )
 
 
-def _ids(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+    def after(self, placed_orders: DataFrame, placed_lines: DataFrame) -> "ShopState":
+        """The shop once orders placed earlier are part of it: their rows added, their quantities off the stock."""
+        taken = placed_lines.groupBy("product_id").agg(F.sum("quantity").alias("__taken"))
+        products = unique_rows(self.products).join(taken, "product_id", "left")
+        left = (F.col("stock_qty") - F.coalesce("__taken", F.lit(0))).cast("int")
+        return ShopState(
+            customers=self.customers,
+            products=products.withColumn("stock_qty", left).drop("__taken"),
+            orders=self.orders.select(*ORDERS_SCHEMA.fieldNames()).unionByName(placed_orders),
+            items=self.items.select(*ORDER_ITEMS_SCHEMA.fieldNames()).unionByName(placed_lines),
+        )
+
+
+def _ids(df: DataFrame, col: str, alias: str, asked: DataFrame) -> DataFrame:
+    """The distinct ids of a shop table that the batch asks about, so that only those are shuffled to be compared."""
+    wanted = asked.select(F.col(col).alias("__wanted")).distinct()
+    return df.select(F.col(col).alias(alias)).join(wanted, F.col(alias) == F.col("__wanted"), "left_semi").distinct()
 
 
 def _flags_array(flags: dict[str, Column]) -> Column:
@@ -98,7 +115,7 @@ def validate_requests(
         F.max(F.col("total_amount") < 0).alias("negative_total"),
         F.min_by(F.struct(*[c for c in req.columns if c != "order_id"]), F.col("customer_id")).alias("__req"),
     )
-    known_customers = _ids(state.customers, "customer_id", "__cid")
+    known_customers = _ids(state.customers, "customer_id", "__cid", req)
     missing_customer = (
         req.select("order_id", "customer_id")
         .join(known_customers, F.col("customer_id") == F.col("__cid"), "left_anti")
@@ -106,7 +123,7 @@ def validate_requests(
         .distinct()
         .withColumn("unknown_customer", F.lit(True))
     )
-    existing_orders = _ids(state.orders, "order_id", "__oid")
+    existing_orders = _ids(state.orders, "order_id", "__oid", req)
     orders = (
         per_id.join(existing_orders, F.col("order_id") == F.col("__oid"), "left")
         .join(missing_customer, "order_id", "left")
@@ -124,8 +141,8 @@ def validate_requests(
     own_lines = lines.join(requested, F.col("order_id") == F.col("__rid"), "left_semi")
     scope = own_lines if item_scope is None else unique_rows(item_scope)
     item_uses = scope.groupBy(F.col("item_id").alias("__iid")).agg(F.count(F.lit(1)).alias("__uses"))
-    existing_items = _ids(state.items, "item_id", "__xid")
-    known_products = _ids(state.products, "product_id", "__pid")
+    existing_items = _ids(state.items, "item_id", "__xid", own_lines)
+    known_products = _ids(state.products, "product_id", "__pid", own_lines)
     line_flags = (
         own_lines.join(item_uses, F.col("item_id").eqNullSafe(F.col("__iid")), "left")
         .join(existing_items, F.col("item_id") == F.col("__xid"), "left")
@@ -153,11 +170,9 @@ def validate_requests(
 def placement_sequence(valid_orders: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
     """(order_id, seq): the whole-number position of each order in the placement order.
 
-    Ordering by the order id alone uses the id itself; any other ordering is
-    numbered with the distributed ``global_row_number``.
+    Positions have no gaps, however far apart the ids lie, so ranges of them hold
+    equally many orders.
     """
-    if tuple(order_by) == ("order_id",):
-        return valid_orders.select("order_id", F.col("order_id").alias("seq"))
     keys = [F.col(c).asc_nulls_last() for c in order_by]
     return global_row_number(valid_orders.select("order_id", *[c for c in order_by if c != "order_id"]), keys, "seq").select(
         "order_id", "seq"
@@ -239,29 +254,39 @@ def place_order_batch(
     out_dir: str | None = None,
     orders_table: str | None = None,
     items_table: str | None = None,
-    products_table: str | None = None,
+    requests: DataFrame | None = None,
+    request_items: DataFrame | None = None,
 ) -> DataFrame:
     """Places the requested orders and returns (order_id, accepted) for each.
 
     Accepted orders (status Pending, dated ``as_of`` or today) and their lines
     are *appended* to the Parquet tables at ``orders_table`` and
     ``items_table`` -- only the new rows are written, never a copy of the
-    existing table -- and the products table with lowered stock is written as
-    a new table at ``products_table``. Without paths, the tables go under
-    ``out_dir``. Refused orders leave no row anywhere.
+    existing table. What these tables already hold counts as placed: its ids are
+    taken and its quantities are off the stock, so a batch can follow another and
+    placing the same requests again accepts none. The products with lowered stock
+    are written as a new table under ``out_dir``, as are the others without paths.
+    Refused orders leave no row anywhere. ``requests`` and ``request_items``
+    default to the tables of ``base_dir``.
     """
     out = out_dir or fresh_path(spark, "place_order_batch")
     state = ShopState.read(spark, base_dir)
+    if orders_table or items_table:
+        state = state.after(
+            read_if_written(spark, orders_table, ORDERS_SCHEMA), read_if_written(spark, items_table, ORDER_ITEMS_SCHEMA)
+        )
     outcomes, lines = decide_orders(
-        state, read_table(spark, base_dir, ORDER_REQUESTS), read_table(spark, base_dir, ORDER_REQUEST_ITEMS)
+        state,
+        requests if requests is not None else read_table(spark, base_dir, ORDER_REQUESTS),
+        request_items if request_items is not None else read_table(spark, base_dir, ORDER_REQUEST_ITEMS),
     )
     outcomes.select("order_id", "customer_id", "total_amount", "accepted", "reasons").write.parquet(f"{out}/outcomes")
     decided = spark.read.parquet(f"{out}/outcomes")
     day = F.lit(as_of) if as_of is not None else F.current_date()
     new_orders, new_lines, lowered = applied_tables(state, decided, lines, day)
+    lowered.write.parquet(f"{out}/products")
     new_orders.write.mode("append").parquet(orders_table or f"{out}/orders")
     new_lines.write.mode("append").parquet(items_table or f"{out}/order_items")
-    lowered.write.parquet(products_table or f"{out}/products")
     return decided.select("order_id", "accepted")
 
 

@@ -201,15 +201,20 @@ FROM (SELECT DISTINCT * FROM shop_orders) WHERE status = 'Delivered'
 """
 
 
-def category_average_price(products: DataFrame) -> DataFrame:
-    """Exact mean price per category (decimal), over distinct products."""
-    return unique_rows(products).groupBy("category").agg(F.avg("unit_price").alias("__mean"))
+def category_prices(products: DataFrame) -> DataFrame:
+    """Sum and number of prices per category, over distinct products; a decimal ``avg`` would round the mean."""
+    return unique_rows(products).groupBy("category").agg(
+        F.sum("unit_price").alias("__sum"), F.count("unit_price").cast("decimal(18,0)").alias("__n")
+    )
+
+
+def rounded_mean() -> F.Column:
+    return F.round(F.try_divide("__sum", "__n"), 2).cast("decimal(14,2)").alias("average_unit_price")
 
 
 def group_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean unit price per category, rounded half up to cents."""
-    means = category_average_price(read_table(spark, base_dir, SHOP_PRODUCTS))
-    return means.select("category", F.round("__mean", 2).cast("decimal(14,2)").alias("average_unit_price"))
+    return category_prices(read_table(spark, base_dir, SHOP_PRODUCTS)).select("category", rounded_mean())
 
 
 GROUP_AVERAGE_SQL = """
@@ -281,12 +286,12 @@ def customer_state_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers, orders and revenue per customer state.
 
     States compare exactly; ``state_key`` is the trimmed, case-folded form so
-    variants can be rolled up. As in the order/customer join, an order counts
-    once for each distinct customer row with its customer id. Orders are
+    variants can be rolled up. An order counts once under each state that its
+    customer id was sent with, however often the customer was resent. Orders are
     aggregated per customer id before meeting the customers, so a customer
     with a large share of all orders is one row in that join.
     """
-    customers = unique_rows(read_table(spark, base_dir, SHOP_CUSTOMERS)).select("customer_id", "state")
+    customers = read_table(spark, base_dir, SHOP_CUSTOMERS).select("customer_id", "state").distinct()
     per_customer = unique_rows(_orders(spark, base_dir)).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("__orders"), F.sum("total_amount").alias("__revenue")
     )
@@ -300,7 +305,7 @@ def customer_state_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CUSTOMER_STATE_REVENUE_SQL = """
-WITH cr AS (SELECT customer_id, state FROM (SELECT DISTINCT * FROM shop_customers)),
+WITH cr AS (SELECT DISTINCT customer_id, state FROM shop_customers),
 o AS (SELECT customer_id, count(*) AS n, sum(total_amount) AS r FROM (SELECT DISTINCT * FROM shop_orders)
       GROUP BY customer_id)
 SELECT cr.state, lower(trim(cr.state)) AS state_key, count(DISTINCT cr.customer_id)::BIGINT AS customers,
@@ -327,10 +332,8 @@ FROM shop_products GROUP BY category
 
 def group_having(spark: SparkSession, base_dir: str, above: Decimal = Decimal("2000.00")) -> DataFrame:
     """Categories whose unrounded mean price exceeds ``above``, shown rounded."""
-    means = category_average_price(read_table(spark, base_dir, SHOP_PRODUCTS))
-    return means.where(F.col("__mean") > F.lit(above)).select(
-        "category", F.round("__mean", 2).cast("decimal(14,2)").alias("average_unit_price")
-    )
+    prices = category_prices(read_table(spark, base_dir, SHOP_PRODUCTS))
+    return prices.where(F.col("__sum") > F.lit(above) * F.col("__n")).select("category", rounded_mean())
 
 
 GROUP_HAVING_SQL = """

@@ -2,7 +2,8 @@
 
 Rows are written in folders by order year, month and status, and sorted by
 order date inside each file, which gives every file narrow order-date
-statistics. A range partitioning on (year, month, status, order_date) decides
+statistics. The status also stays in the files, where an empty one and a missing one
+differ. A range partitioning on (year, month, status, order_date) decides
 which task writes which rows: a large (month, status) group is spread over
 several tasks and files instead of landing in one task, and each task writes
 to only a few folders.
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from mercato.session import fresh_path
 from mercato.sources.tables import ORDERS_SCHEMA, SHOP_ORDERS, read_table
 
-PARTITION_COLUMNS = ("order_year", "order_month", "status")
+PARTITION_COLUMNS = ("order_year", "order_month", "status_folder")
 
 
 def clustered_write(
@@ -32,7 +33,7 @@ def clustered_write(
     tie_breaker: str = "order_id",
 ) -> None:
     """Writes ``df`` under a new ``path`` in year/month/status folders, date-sorted in each file."""
-    keyed = df.withColumn("order_year", F.year(date_col)).withColumn("order_month", F.month(date_col))
+    keyed = df.withColumns({"order_year": F.year(date_col), "order_month": F.month(date_col), "status_folder": F.col("status")})
     range_keys = [*PARTITION_COLUMNS, date_col]
     # A trailing id splits one very busy day between tasks instead of one task.
     split_keys = [*range_keys, tie_breaker] if tie_breaker in df.columns else range_keys
@@ -59,7 +60,12 @@ def read_clustered(
     outside the range are skipped inside the remaining files.
     """
     schema = T.StructType(
-        [*ORDERS_SCHEMA.fields, T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType())]
+        [
+            *ORDERS_SCHEMA.fields,
+            T.StructField("order_year", T.IntegerType()),
+            T.StructField("order_month", T.IntegerType()),
+            T.StructField("status_folder", T.StringType()),
+        ]
     )
     df = spark.read.schema(schema).parquet(path)
     month_no = F.col("order_year") * 12 + F.col("order_month")
@@ -68,6 +74,9 @@ def read_clustered(
     if end is not None:
         df = df.where((month_no <= end.year * 12 + end.month) & (F.col("order_date") <= F.lit(end)))
     if statuses is not None:
+        folder = F.col("status_folder").isin(*statuses)
+        # A folder name cannot tell an empty status from a missing one.
+        df = df.where((folder | F.col("status_folder").isNull()) if "" in statuses else folder)
         df = df.where(F.col("status").isin(*statuses))
     return df.select(*ORDERS_SCHEMA.fieldNames())
 

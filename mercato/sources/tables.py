@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -206,3 +207,14 @@ def unique_rows(df: DataFrame) -> DataFrame:
 def shop_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A shop table with repeated rows removed."""
     return unique_rows(read_table(spark, base_dir, name))
+
+
+def read_if_written(spark: SparkSession, path: str | None, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``; empty if there is no path or nothing has been written there yet."""
+    if path:
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+    return spark.createDataFrame([], schema)

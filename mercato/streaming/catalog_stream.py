@@ -17,23 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mercato.functions.digest import row_digest
 from mercato.plans.catalog import RAW_COLUMNS, add_derived, parse_and_fill
 from mercato.session import fresh_path
 from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA
 
 
-def row_digest(df: DataFrame, cols: list[str]) -> F.Column:
-    """SHA-256 of the values of ``cols``; equal rows (NULL equal to NULL) share it."""
-    types = dict(df.dtypes)
-    fields = []
-    for c in cols:
-        col = F.col(f"`{c}`")
-        if types[c] in ("double", "float"):
-            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        fields.append(col.alias(c))
-    return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
-
-
 def cleaned_listing_stream(stream: DataFrame) -> DataFrame:
     """The cleaned, cross-batch de-duplicated, enriched form of a listing stream."""
     filled = parse_and_fill(stream)

@@ -8,14 +8,16 @@ received them, so nothing is dropped.
 
 Each micro-batch appends the new request rows to a staging table (a replayed
 micro-batch only adds exact copies, which placement ignores) and then places
-every *complete* window not placed yet: a window is complete once a request of
-a later window has arrived, or when the stream has finished and
-``place_ready(final=True)`` places the rest.
+every request of a *complete* window that has no outcome yet: a window is
+complete once a request of a later window has arrived, or when the stream has
+finished and ``place_ready(final=True)`` places the rest. What is pending is told by
+order id, so a request that comes after the rest of its window was placed is
+still placed, after the orders that were placed before it.
 
 Each placement is an attempt whose orders, lines and outcomes are appended
-under its own id, outcomes last: a window is placed once its outcomes are
-written, and rows of an attempt that died earlier are ignored, so placing a
-window again after a crash gives the same tables and nothing is overwritten.
+under its own id, outcomes last: an order is placed once its outcome is
+written, and rows of an attempt that died earlier are ignored, so placing it
+again after a crash gives the same tables and nothing is overwritten.
 The shop state for the next windows is the source tables plus every placed
 window's accepted orders, lines and stock taken. Request lines are a table
 known in full, so a line id reused by a request of a later window is caught in
@@ -26,7 +28,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,7 @@ from mercato.sources.tables import (
     ORDER_REQUESTS,
     ORDER_REQUESTS_SCHEMA,
     ORDERS_SCHEMA,
+    read_if_written,
     read_table,
     unique_rows,
 )
@@ -47,22 +49,6 @@ from mercato.sources.tables import (
 PLACEMENT_ORDER = ("batch_id", "order_id")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing has been written there yet."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        raise
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    found = _read_or_none(spark, path, schema)
-    return found if found is not None else spark.createDataFrame([], schema)
-
-
 class OrderIntake:
     """The folders of one intake stream and the placement of its windows."""
 
@@ -94,53 +80,31 @@ class OrderIntake:
 
     def outcomes(self) -> DataFrame:
         """Outcomes of every committed placement attempt."""
-        return _read_or_empty(self.spark, self.path("outcomes"), self.OUTCOME_SCHEMA)
-
-    def _placed_windows(self) -> DataFrame:
-        return self.outcomes().select("batch_id").distinct()
+        return read_if_written(self.spark, self.path("outcomes"), self.OUTCOME_SCHEMA)
 
     def _committed(self, name: str, schema: T.StructType) -> DataFrame:
         """Rows of ``name`` written by attempts whose outcomes were committed."""
         tagged = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
         attempts = self.outcomes().select("attempt").distinct()
-        return _read_or_empty(self.spark, self.path(name), tagged).join(attempts, "attempt", "left_semi").drop("attempt")
+        return read_if_written(self.spark, self.path(name), tagged).join(attempts, "attempt", "left_semi").drop("attempt")
 
     def state(self) -> ShopState:
         """The shop tables after every placed window."""
-        base = ShopState.read(self.spark, self.base_dir)
-        new_orders = self._committed("orders", ORDERS_SCHEMA)
-        new_lines = self._committed("lines", ORDER_ITEMS_SCHEMA)
-        taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("__taken"))
-        products = unique_rows(base.products).join(taken, "product_id", "left")
-        products = products.withColumn(
-            "stock_qty", (F.col("stock_qty") - F.coalesce("__taken", F.lit(0))).cast("int")
-        ).drop("__taken")
-        return ShopState(
-            customers=base.customers,
-            products=products,
-            orders=base.orders.select(*ORDERS_SCHEMA.fieldNames()).unionByName(new_orders),
-            items=base.items.select(*ORDER_ITEMS_SCHEMA.fieldNames()).unionByName(new_lines),
+        return ShopState.read(self.spark, self.base_dir).after(
+            self._committed("orders", ORDERS_SCHEMA), self._committed("lines", ORDER_ITEMS_SCHEMA)
         )
 
     def place_ready(self, final: bool = False) -> None:
-        """Places every complete window not yet placed (all staged windows when ``final``).
+        """Places every request of a complete window that has no outcome yet (of all windows when ``final``).
 
         One placement is one attempt: its orders, lines and outcomes are
         appended under its own attempt id, outcomes last. An attempt that died
-        before its outcomes were written is ignored, and its windows are placed
+        before its outcomes were written is ignored, and its requests are placed
         again by the next attempt.
         """
         spark = self.spark
-        staged = _read_or_none(spark, self.path("staged"), ORDER_REQUESTS_SCHEMA)
-        if staged is None:
-            return
-        # Windows are placed in order, so only those after the last placed one
-        # can be pending; the literal bound prunes the staging folders read.
-        last_placed = self.outcomes().agg(F.max("batch_id")).first()[0]
-        if last_placed is not None:
-            staged = staged.where(F.col("batch_id") > F.lit(last_placed))
-        staged = unique_rows(staged)
-        pending = staged.join(self._placed_windows(), "batch_id", "left_anti")
+        staged = unique_rows(read_if_written(spark, self.path("staged"), ORDER_REQUESTS_SCHEMA))
+        pending = staged.join(self.outcomes().select("order_id").distinct(), "order_id", "left_anti")
         if not final:
             latest = staged.agg(F.max("batch_id")).scalar()
             pending = pending.where(F.col("batch_id") < latest)

@@ -4,48 +4,25 @@ A request belongs to the UTC hour [h, h+1) of its ``requested_at``; it is *late*
 if it was received more than two hours after that hour ended
 (``received_at > h + 3h``).
 
-Two streaming queries share the source:
-
-* on-time requests go through a watermarked hourly count. Exact replays are
-  counted once by keeping, per open hour, the set of SHA-256 digests of its
-  rows, split into ``STATE_SALTS`` keys by digest hash. The watermark trails the latest request time by two hours, so an
-  hour's state is dropped two hours after the hour ends. Requests arrive in receipt order and
-  are received after they are made, so once an hour is closed every request
-  still to come for it is late by the rule above -- the on-time path never
-  loses a row. Updated counts are appended per micro-batch, tagged with the
-  batch number, and the latest count per hour wins;
-* late requests bypass state entirely and are appended to a table of their own.
-
-The result joins the latest on-time counts with the late rows counted per hour
-(exact replays counted once). Neither path keeps state beyond a closed hour.
+The stream turns each request into its hour, whether it was late, and a digest of
+its row, and appends them to a table with a folder per hour. Reading counts
+distinct digests, so exact replays, restarts and the split into batches change
+nothing, and a request that arrives in any order finds its hour. The stream itself
+keeps no state, however long it runs, and a straggler touches its own hour only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from mercato.functions.digest import row_digest
 from mercato.session import fresh_path
-from mercato.streaming.catalog_stream import row_digest
 from mercato.sources.tables import ORDER_REQUESTS, ORDER_REQUESTS_SCHEMA
 
 LATE_AFTER_HOURS = 3
 
-# An hour's on-time state is split by a hash of the row digest into this many
-# keys, so one busy hour spreads over that many tasks; a digest always lands in
-# the same key, so distinct counts per key add up exactly.
-STATE_SALTS = 64
-
-
-def hour_start(col: str) -> F.Column:
-    return F.window(col, "1 hour").start
-
-
-def _is_late() -> F.Column:
-    return F.col("received_at") > F.window("requested_at", "1 hour").end + F.expr(
-        f"INTERVAL {LATE_AFTER_HOURS - 1} HOURS"
-    )
-
 
 def start_hourly_counts(
     spark: SparkSession,
@@ -54,83 +31,39 @@ def start_hourly_counts(
     file_filter: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-):
-    """Starts the on-time and the late query; returns both."""
-
-    def source() -> DataFrame:
-        reader = spark.readStream.schema(ORDER_REQUESTS_SCHEMA).option("pathGlobFilter", file_filter)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source_dir)
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-    requests = source()
-    digest = row_digest(requests, ORDER_REQUESTS_SCHEMA.fieldNames())
-    on_time = (
-        requests.where(~_is_late())
-        .withColumn("__digest", digest)
-        .withColumn("salt", F.pmod(F.xxhash64("__digest"), F.lit(STATE_SALTS)).cast("int"))
-        .withWatermark("requested_at", "2 hours")
-        .groupBy(F.window("requested_at", "1 hour").alias("w"), "salt")
-        .agg(F.size(F.collect_set("__digest")).cast("bigint").alias("on_time_count"))
-        .select(F.col("w.start").alias("window_start"), "salt", "on_time_count")
+) -> StreamingQuery:
+    """Starts the stream of request files under ``source_dir``; its table and progress go under ``root``."""
+    reader = spark.readStream.schema(ORDER_REQUESTS_SCHEMA).option("pathGlobFilter", file_filter)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    requests = reader.parquet(source_dir)
+    hour = F.floor(F.unix_timestamp("requested_at") / 3600)
+    late = F.col("received_at") > F.timestamp_seconds((hour + LATE_AFTER_HOURS) * 3600)
+    seen = requests.select(
+        hour.alias("hour"), late.alias("late"), row_digest(requests, ORDER_REQUESTS_SCHEMA.fieldNames()).alias("digest")
     )
-
-    def write_counts(batch: DataFrame, epoch: int) -> None:
-        # A replayed epoch appends the same counts again; readers take one value per epoch.
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(f"{root}/on_time")
-
-    on_time_query = trigger(
-        on_time.writeStream.outputMode("update")
-        .foreachBatch(write_counts)
-        .option("checkpointLocation", f"{root}/on_time_progress")
-    ).start()
-
-    late_rows = source()
-    late_query = trigger(
-        late_rows.where(_is_late())
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/late_progress")
-        .outputMode("append")
-    ).start(f"{root}/late")
-    return on_time_query, late_query
+    writer = seen.writeStream.format("parquet").partitionBy("hour")
+    writer = writer.option("checkpointLocation", f"{root}/progress").outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(f"{root}/seen")
 
 
 def hourly_counts_result(spark: SparkSession, root: str) -> DataFrame:
-    """(window_start, on_time_count, late_count) from the two output tables."""
-    on_time = spark.read.schema("window_start timestamp, salt int, on_time_count bigint, epoch bigint").parquet(
-        f"{root}/on_time"
-    )
-    latest = (
-        on_time.groupBy("window_start", "salt")
-        .agg(F.max_by("on_time_count", "epoch").alias("on_time_count"))
-        .groupBy("window_start")
-        .agg(F.sum("on_time_count").alias("on_time_count"))
-    )
-    late = (
-        spark.read.schema(ORDER_REQUESTS_SCHEMA).parquet(f"{root}/late")
-        .dropDuplicates()
-        .groupBy(hour_start("requested_at").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("late_count"))
-    )
-    return latest.join(late, "window_start", "full").select(
-        "window_start",
-        F.coalesce("on_time_count", F.lit(0)).cast("bigint").alias("on_time_count"),
-        F.coalesce("late_count", F.lit(0)).cast("bigint").alias("late_count"),
+    """(window_start, on_time_count, late_count) of every hour that holds a request."""
+    seen = spark.read.schema("late boolean, digest binary, hour bigint").parquet(f"{root}/seen").distinct()
+    return seen.groupBy(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start")).agg(
+        F.count_if(~F.col("late")).alias("on_time_count"), F.count_if("late").alias("late_count")
     )
 
 
 def hourly_request_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Runs both queries over the request table until caught up; returns the hourly counts.
+    """Streams the request table until caught up and returns the hourly counts.
 
-    Calling again with the same ``out_dir`` resumes both queries; without it a
-    new folder is used.
+    Calling again with the same ``out_dir`` resumes the stream; without it a new
+    folder is used.
     """
     root = out_dir or fresh_path(spark, "streams", "hourly_requests")
-    for query in start_hourly_counts(spark, base_dir, root, file_filter=f"{ORDER_REQUESTS}.parquet"):
-        query.awaitTermination()
+    start_hourly_counts(spark, base_dir, root, file_filter=f"{ORDER_REQUESTS}.parquet").awaitTermination()
     return hourly_counts_result(spark, root)
 
 

@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 REPORTS = [
     ("table_shape", catalog.table_shape, catalog.TABLE_SHAPE_SQL),
+    ("catalog_price_fit", catalog.catalog_price_fit, catalog.CATALOG_PRICE_FIT_SQL),
     ("catalog_profile", catalog.catalog_profile, catalog.CATALOG_PROFILE_SQL),
     ("catalog_cleaning_audit", catalog.catalog_cleaning_audit, catalog.CATALOG_CLEANING_AUDIT_SQL),
     ("catalog_clean", catalog.cleaned_catalog, catalog.CATALOG_CLEAN_SQL),

@@ -66,19 +66,17 @@ def test_cleaning_merges_rows_made_equal_by_filling(spark):
     assert row.price_difference == 10.0 and row.popularity == 40.0 and row["5_star_count"] == 0.0
 
 
-@pytest.mark.parametrize("small_group", [0, 1_000_000])
-def test_quartiles_interpolate_linearly(spark, small_group):
+def test_quartiles_interpolate_linearly(spark):
     df = one_col(spark, [1.0, 2.0, 3.0, 10.0, None])
-    q = quantile_columns(df, [], "x", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], small_group=small_group).first()
+    q = quantile_columns(df, [], "x", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).first()
     assert (q.q1, q.q2, q.q3) == (1.75, 2.5, 4.75)
 
 
-@pytest.mark.parametrize("small_group", [0, 1_000_000])
-def test_quartiles_match_numpy_on_many_groups(spark, small_group):
+def test_quartiles_match_numpy_on_many_groups(spark):
     rng = np.random.default_rng(7)
     rows = [(int(g), float(v)) for g in range(5) for v in rng.integers(0, 50, size=200 + 37 * g)]
     df = spark.createDataFrame(rows, "g int, x double")
-    picked = quantile_columns(df, ["g"], "x", [0.1, 0.5, 0.9], ["a", "b", "c"], buckets=4, small_group=small_group)
+    picked = quantile_columns(df, ["g"], "x", [0.1, 0.5, 0.9], ["a", "b", "c"], buckets=4)
     got = {r.g: (r.a, r.b, r.c) for r in picked.collect()}
     for g in range(5):
         vals = [v for gg, v in rows if gg == g]

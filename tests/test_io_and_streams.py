@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -86,12 +88,33 @@ def test_order_intake_matches_serial_placement_after_restart(spark, odd_dir, tmp
     assert got == {o: ok for o, (ok, _) in want.items()}
 
 
-def test_hourly_counts_do_not_depend_on_batching(spark, odd_dir, tmp_path):
+def test_order_intake_places_requests_of_windows_already_placed(spark, odd_dir, tmp_path):
+    """Files come in the order of customer ids, and all windows are flushed before the last files arrive."""
+    split_table(os.path.join(odd_dir, "order_requests.parquet"), str(tmp_path / "all"), 4, sort_by="customer_id")
     source = str(tmp_path / "requests")
-    split_table(os.path.join(odd_dir, "order_requests.parquet"), source, 5, sort_by="received_at")
-    root = str(tmp_path / "hourly")
-    for query in start_hourly_counts(spark, source, root, max_files_per_trigger=1):
-        query.awaitTermination()
+    os.makedirs(source)
+    files = sorted(os.listdir(tmp_path / "all"))
+    intake = OrderIntake(spark, odd_dir, str(tmp_path / "intake"))
+    for batch in (files[2:], files[:2]):
+        for f in batch:
+            os.rename(tmp_path / "all" / f, os.path.join(source, f))
+        start_order_intake(intake, source).awaitTermination()
+        intake.place_ready(final=True)
+    requested = spark.read.parquet(os.path.join(odd_dir, "order_requests.parquet")).select("order_id").distinct()
+    reported = intake.outcomes().select("order_id")
+    assert sorted(r[0] for r in reported.collect()) == sorted(r[0] for r in requested.collect())
+
+
+@pytest.mark.parametrize("sort_by", ["received_at", "customer_id"])
+def test_hourly_counts_do_not_depend_on_batching(spark, odd_dir, tmp_path, sort_by):
+    split_table(os.path.join(odd_dir, "order_requests.parquet"), str(tmp_path / "all"), 5, sort_by=sort_by)
+    source, root = str(tmp_path / "requests"), str(tmp_path / "hourly")
+    os.makedirs(source)
+    files = sorted(os.listdir(tmp_path / "all"))
+    for batch in (files[3:], files[:3]):
+        for f in batch:
+            os.rename(tmp_path / "all" / f, os.path.join(source, f))
+        start_hourly_counts(spark, source, root, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(hourly_counts_result(spark, root), HOURLY_REQUEST_COUNTS_SQL, odd_dir)
 
 
