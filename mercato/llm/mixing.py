@@ -19,7 +19,7 @@ from mercato.session import materialize
 
 LEVELS = ("domain", "lang", "source")
 # The shuffled order of a leaf is cut into so many ranges, so that no leaf has to be summed up in one task.
-RANGE_BITS = 16
+RANGE_BITS = 10
 # A table of leaf quotas with more rows than this is joined by a shuffle instead of a broadcast.
 BROADCAST_LEAVES = 100_000
 

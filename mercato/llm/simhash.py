@@ -159,18 +159,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
     ``max_bits`` bits. Texts that are NULL, empty or without words have the
     fingerprint 0 and are linked like any other; a text of fewer words than a
-    shingle is one shingle. A repeated ``doc_id`` keeps its rows; a NULL one is
-    never a component's name unless all its members lack an id. An empty table
+    shingle is one shingle. A repeated ``doc_id`` keeps its rows. Rows without an id
+    never name a component; a fingerprint that only such rows have is linked with nothing. An empty table
     gives an empty result. Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    found = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = grouped.join(least, "component").select("fingerprint", "component_id")
+    links = near_links(distinct.select("fingerprint"), max_bits)
+    for end in ("a", "b"):  # from here on a fingerprint goes by the smallest id of its documents
+        names = distinct.select(F.col("fingerprint").alias(end), F.col("least").alias("name"))
+        links = links.join(names, end).drop(end).withColumnRenamed("name", end)
+    found = connected_components(links).withColumnRenamed("node", "least")
+    named = distinct.join(found, "least", "left").select("fingerprint", F.coalesce("component", "least").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
