@@ -93,8 +93,14 @@ def train_languages(docs: DataFrame) -> LanguageModel:
     Of each language at most ``SAMPLE_PER_LANGUAGE`` documents are used, chosen by a hash of the id.
     """
     named = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.select("doc_id", "lang").withColumn("place", F.row_number().over(first))
+    # A language's rows are thinned out by hash to about twice the sample before they meet in one task.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    sizes = named.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("rows"))  # one row per language
+    near = F.col("lang") == F.col("of")
+    thin = named.select("doc_id", "lang", place.alias("hash")).join(F.broadcast(sizes), near)
+    thin = thin.where(F.col("hash") * (F.col("rows") / F.lit(2.0 * SAMPLE_PER_LANGUAGE)) < F.lit(1 << 40))
+    first = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = thin.select("doc_id", "lang", "hash").withColumn("place", F.row_number().over(first))
     chosen = chosen.where(F.col("place") <= SAMPLE_PER_LANGUAGE).select(F.col("doc_id").alias("id"), F.col("lang").alias("of"))
     # SAMPLE_PER_LANGUAGE rows per language at most.
     sample = named.join(F.broadcast(chosen), (F.col("doc_id") == F.col("id")) & (F.col("lang") == F.col("of")))
