@@ -87,7 +87,7 @@ def mix_sources(
 
     NULL is a value like others in a level. Documents without words cost nothing and
     stay with their neighbours in the order. Rows equal in leaf and ``doc_id`` are taken or
-    left together. A column named ``epoch`` is replaced. An empty table gives no rows.
+    left together. A leaf without any words gives none. A column named ``epoch`` is replaced. An empty table gives no rows.
     """
     weights = weights or {}
     levels = list(levels)
