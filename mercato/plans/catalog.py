@@ -366,11 +366,11 @@ b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xlo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS xhi,
              CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS ylo,
              CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS yhi FROM p),
-xe AS (SELECT i::INT AS x_bin, i * ((xhi - xlo) / {bins}.0) + xlo AS lower,
-              CASE WHEN i + 1 = {bins} THEN xhi ELSE (i + 1) * ((xhi - xlo) / {bins}.0) + xlo END AS upper
+xe AS (SELECT i::INT AS x_bin, xlo + i * (xhi - xlo) / {bins}.0 AS lower,
+              CASE WHEN i + 1 = {bins} THEN xhi ELSE xlo + (i + 1) * (xhi - xlo) / {bins}.0 END AS upper
        FROM b, range({bins}) t(i)),
-ye AS (SELECT i::INT AS y_bin, i * ((yhi - ylo) / {bins}.0) + ylo AS lower,
-              CASE WHEN i + 1 = {bins} THEN yhi ELSE (i + 1) * ((yhi - ylo) / {bins}.0) + ylo END AS upper
+ye AS (SELECT i::INT AS y_bin, ylo + i * (yhi - ylo) / {bins}.0 AS lower,
+              CASE WHEN i + 1 = {bins} THEN yhi ELSE ylo + (i + 1) * (yhi - ylo) / {bins}.0 END AS upper
        FROM b, range({bins}) t(i))
 SELECT '{y}' AS y_measure, xe.x_bin, ye.y_bin, count(*)::BIGINT AS count
 FROM p
