@@ -1,6 +1,6 @@
-"""Adding new customers from the signup feed, row by row or all or nothing.
+"""Adding new customers from the signup feed: row by row, all or nothing, or day by day.
 
-Both jobs share one rule check over the distinct signup rows, against the
+The jobs share one rule check over the distinct signup rows, against the
 existing customers and against the rest of the batch:
 
 * ``primary_key``: the id is taken by an existing customer or by another,
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.integrity import folded
-from mercato.session import fresh_path
+from mercato.session import fresh_path, materialize
 from mercato.sources.tables import CUSTOMER_SIGNUPS, CUSTOMERS_SCHEMA, SHOP_CUSTOMERS, read_if_written, read_table, unique_rows
 
 REQUIRED = ("email", "first_name", "last_name", "city", "state", "join_date")
@@ -114,6 +114,39 @@ def signup_batch_validation(
     return found
 
 
+def signup_daily_load(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, customers_table: str | None = None
+) -> DataFrame:
+    """Loads the signups day by day, each day checked against the customers that earlier days have added.
+
+    A day's signups are those with its ``join_date``. Accepted ones are appended to the
+    Parquet table at ``customers_table`` (default ``out_dir``/customers), which the
+    next day reads, so loading the same signups again adds none. Refused ones
+    go to a quarantine table and bar nobody later. Returns one row per distinct signup row.
+    """
+    out = out_dir or fresh_path(spark, "signup_daily_load")
+    table = customers_table or f"{out}/customers"
+    signups = materialize(unique_rows(read_table(spark, base_dir, CUSTOMER_SIGNUPS)))
+    # Only customers that share an id or an email with a signup matter; they are looked up once for all days.
+    keys = read_table(spark, base_dir, SHOP_CUSTOMERS).select("customer_id", "email")
+    mails = signups.where("email IS NOT NULL").select(folded(F.col("email")).alias("__mail")).distinct()
+    same_id = keys.join(signups.select("customer_id").distinct(), "customer_id", "left_semi")
+    existing = materialize(same_id.union(keys.join(mails, folded(F.col("email")) == F.col("__mail"), "left_semi")))
+    # One number per day.
+    days = [row["join_date"] for row in signups.select("join_date").distinct().orderBy("join_date").collect()]
+    for number, day in enumerate(days):
+        added = read_if_written(spark, table, CUSTOMERS_SCHEMA).select("customer_id", "email")
+        checked = f"{out}/checked/load={number}"
+        flag_signups(existing.union(added), signups.where(F.col("join_date").eqNullSafe(F.lit(day)))).write.parquet(checked)
+        accepted = spark.read.parquet(checked).where(F.size("reasons") == 0)
+        accepted.select(*CUSTOMERS_SCHEMA.fieldNames()).write.mode("append").parquet(table)
+    if not days:
+        return signups.select("join_date", "customer_id", "email", F.lit(False).alias("accepted"))
+    flagged = spark.read.parquet(f"{out}/checked").drop("load")
+    flagged.where(F.size("reasons") > 0).write.parquet(f"{out}/quarantine")
+    return flagged.select("join_date", "customer_id", "email", (F.size("reasons") == 0).alias("accepted"))
+
+
 _FLAGS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM customer_signups),
 f AS (

@@ -6,12 +6,14 @@ has a SQL statement of its result beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.money import hundredths_to_money, line_net_hundredths
 from mercato.operators.distribution import attach
 from mercato.plans.catalog import CATALOG_CLEAN_SQL, FILL_VALUES, cleaned_catalog
-from mercato.sources.tables import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, read_table, unique_rows
+from mercato.session import fresh_path, materialize
+from mercato.sources.tables import ORDER_ITEMS_SCHEMA, SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, read_table, unique_rows
 
 DELIVERED = "Delivered"
 
@@ -164,3 +166,81 @@ SELECT word, count(*)::BIGINT AS listing_count, sum(rating) / count(*) AS avg_ra
        CASE WHEN any_value(a.n) > count(*) THEN (any_value(a.s) - sum(rating)) / (any_value(a.n) - count(*)) END AS avg_rating_without
 FROM w, a GROUP BY word
 """
+
+
+MART_LEVELS = ("month", "state", "category")
+
+
+def joined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order line with its order's status and month, its product's category and its customer's state.
+
+    ``known`` tells whether the line names an order, a product and a customer that
+    exist. A customer resent with another state counts under the first of them by name.
+    """
+    customers = read_table(spark, base_dir, SHOP_CUSTOMERS).groupBy("customer_id").agg(F.min("state").alias("state"))
+    orders = unique_rows(read_table(spark, base_dir, SHOP_ORDERS)).select(
+        "order_id", "customer_id", "status", F.trunc("order_date", "month").alias("month")
+    )
+    orders = orders.join(customers.withColumn("has_customer", F.lit(True)), "customer_id", "left")
+    products = unique_rows(read_table(spark, base_dir, SHOP_PRODUCTS)).select("product_id", "category", F.lit(True).alias("has_product"))
+    lines = unique_rows(read_table(spark, base_dir, SHOP_ORDER_ITEMS))
+    known = F.coalesce(F.col("has_customer") & F.col("has_product"), F.lit(False))
+    return (
+        lines.join(orders, "order_id", "left")
+        .join(products, "product_id", "left")
+        .select(*lines.columns, "customer_id", "status", *MART_LEVELS, known.alias("known"))
+    )
+
+
+def sales_totals(sales: DataFrame) -> DataFrame:
+    """Orders, units and net revenue of ``sales`` by month, state and category, with all subtotals.
+
+    An order has one month and one state but may have several categories. One of its
+    rows is marked to count it where categories are added up, so all counts are sums
+    and the subtotals come from the few totals of the finest level.
+    """
+    net = line_net_hundredths(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
+    per_order = sales.groupBy("order_id", *MART_LEVELS).agg(F.sum("quantity").alias("units"), F.sum(net).alias("net"))
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
+    finest = per_order.withColumn("first", (place == 1).cast("int")).groupBy(*MART_LEVELS).agg(
+        F.count("*").alias("in_category"), F.sum("first").alias("in_all"), F.sum("units").alias("units"), F.sum("net").alias("net")
+    )
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in MART_LEVELS]
+    totals = finest.cube(*MART_LEVELS).agg(
+        F.concat_ws(",", *names).alias("level"),
+        F.when(F.grouping("category") == 0, F.sum("in_category")).otherwise(F.sum("in_all")).alias("orders"),
+        F.sum("units").alias("units"),
+        hundredths_to_money(F.sum("net")).alias("net_revenue"),
+    )
+    level = F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level")
+    # Without sales there is no total either.
+    return totals.where("orders IS NOT NULL").select(level, *MART_LEVELS, "orders", "units", "net_revenue")
+
+
+def sales_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes delivered sales as a joined table and returns their totals at every level.
+
+    The sales go to ``out_dir``/sales, one row per order line. Lines that name no existing
+    order, product or customer go to ``out_dir``/quarantine.
+    """
+    out = out_dir or fresh_path(spark, "sales_mart")
+    lines = materialize(joined_lines(spark, base_dir))
+    lines.where("NOT known").select(*ORDER_ITEMS_SCHEMA.fieldNames()).write.parquet(f"{out}/quarantine")
+    lines.where(F.col("known") & (F.col("status") == DELIVERED)).drop("known", "status").write.parquet(f"{out}/sales")
+    return sales_totals(spark.read.parquet(f"{out}/sales"))
+
+
+SALES_MART_SQL = """
+WITH s AS (
+  SELECT i.order_id, i.quantity, i.quantity * i.unit_price * (100 - coalesce(i.discount_pct, 0)) AS net,
+         date_trunc('month', o.order_date)::DATE AS month, c.state, p.category
+  FROM (SELECT DISTINCT * FROM shop_order_items) i
+  JOIN (SELECT DISTINCT * FROM shop_orders WHERE status = 'Delivered') o ON o.order_id = i.order_id
+  JOIN (SELECT DISTINCT * FROM shop_products) p ON p.product_id = i.product_id
+  JOIN (SELECT customer_id, min(state) AS state FROM shop_customers GROUP BY 1) c ON c.customer_id = o.customer_id)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(state) = 0 THEN 'state' END,
+                CASE WHEN grouping(category) = 0 THEN 'category' END), ''), 'total') AS level,
+       month, state, category, count(DISTINCT order_id)::BIGINT AS orders, sum(quantity)::BIGINT AS units,
+       round(sum(net) * 0.01, 2)::DECIMAL(22,2) AS net_revenue
+FROM s GROUP BY CUBE (month, state, category) HAVING count(*) > 0
+"""
