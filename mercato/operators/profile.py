@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.operators.distribution import attach
 from mercato.operators.quantiles import quantile_columns
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -69,11 +70,7 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
-def _names_frame(spark: SparkSession, cols: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __order int")
-
-
-def describe_numeric(spark: SparkSession, df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per numeric column.
 
     std is the sample deviation (NULL below two values). Quartiles interpolate
@@ -81,37 +78,30 @@ def describe_numeric(spark: SparkSession, df: DataFrame, cols: Sequence[str] | N
     sketch (``percentile_approx``, rank error about n/10000) instead.
     """
     cols = list(cols) if cols else numeric_columns(df)
-    long = _long_values(df, cols)
+    values = [F.col(f"`{c}`").cast("double") for c in cols]
     # Moments are taken of value - min: large values with a small spread (ids,
     # timestamps) would otherwise lose most digits of the deviation to cancellation.
-    lows = long.groupBy("column_name").agg(F.min("value").alias("__shift"))
-    shifted = long.join(F.broadcast(lows), "column_name").withColumn("__d", F.col("value") - F.col("__shift"))
-    moments = shifted.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        (F.first("__shift") + F.avg("__d")).alias("mean"),
-        F.stddev_samp("__d").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    lows = df.agg(*[F.min(value).alias(f"__low{i}") for i, value in enumerate(values)])
+    probs, names = [0.25, 0.5, 0.75], ["p25", "p50", "p75"]
+
+    def summary(i: int) -> Column:
+        value, low = values[i], F.col(f"__low{i}")
+        fields = {
+            "column_name": F.lit(cols[i]),
+            "count": F.count(value),
+            "mean": F.min(low) + F.avg(value - low),
+            "std": F.stddev_samp(value - low),
+            "min": F.min(value),
+            "max": F.max(value),
+        }
+        if not exact:
+            sketch = F.percentile_approx(value, probs, 10000)
+            fields |= {name: sketch[k] for k, name in enumerate(names)}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+    # All columns are summed up in one pass; only exact quartiles need a row per value.
+    found = attach(df, lows).agg(F.array(*[summary(i) for i in range(len(cols))]).alias("__columns")).select(F.inline("__columns"))
     if exact:
-        quartiles = quantile_columns(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    else:
-        quartiles = long.groupBy("column_name").agg(
-            F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("__q")
-        ).select("column_name", *[F.col("__q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])])
-    return (
-        _names_frame(spark, cols)
-        .join(moments, "column_name", "left")
-        .join(quartiles, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            "mean",
-            "std",
-            "min",
-            "p25",
-            "p50",
-            "p75",
-            "max",
-        )
-    )
+        quartiles = quantile_columns(_long_values(df, cols), ["column_name"], "value", probs, names)
+        found = found.join(quartiles, "column_name", "left")
+    return found.select("column_name", "count", "mean", "std", "min", *names, "max")

@@ -532,7 +532,7 @@ ORDER BY position LIMIT 5
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of each numeric cleaned column."""
-    return profile.describe_numeric(spark, cleaned_columns(spark, base_dir, *NUMERIC_COLUMNS), NUMERIC_COLUMNS, exact=True)
+    return profile.describe_numeric(cleaned_columns(spark, base_dir, *NUMERIC_COLUMNS), NUMERIC_COLUMNS, exact=True)
 
 
 DESCRIBE_NUMERIC_SQL = f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(
@@ -548,7 +548,7 @@ DESCRIBE_NUMERIC_SQL = f"WITH c AS ({CATALOG_CLEAN_SQL}) " + " UNION ALL ".join(
 def describe_numeric_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of final price and rating with sketch-based quartiles, for very large inputs."""
     cols = ["final_price", "rating"]
-    return profile.describe_numeric(spark, cleaned_columns(spark, base_dir, *cols), cols, exact=False)
+    return profile.describe_numeric(cleaned_columns(spark, base_dir, *cols), cols, exact=False)
 
 
 def catalog_insight_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
