@@ -48,10 +48,13 @@ def outer_join(
     then ``right_cols``, taken from their own side, NULL-padded where unmatched.
     Identical output rows stay separate, as in a native join.
     """
+    both = [*[left[c].alias(c) for c in left_cols], *[right[c].alias(c) for c in right_cols]]
+    if how == "right":
+        return left.join(right, left[key] == right[key], "right").select(*both)
     matched, left_only, right_only = join_parts(left, right, key)
-    out = matched.select(*[left[c].alias(c) for c in left_cols], *[right[c].alias(c) for c in right_cols])
+    out = matched.select(*both)
     if how in ("left", "full"):
         out = out.unionByName(left_only.select(*left_cols, *_null_columns(right, right_cols)))
-    if how in ("right", "full"):
+    if how == "full":
         out = out.unionByName(right_only.select(*_null_columns(left, left_cols), *right_cols))
     return out
