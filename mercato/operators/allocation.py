@@ -11,14 +11,16 @@ Two facts make it parallel:
    never refuse anyone. Only the other, *contended* products take part; an
    order naming none of them is accepted at once.
 2. For an undecided order, the demand of earlier accepted orders is a lower
-   bound on what was consumed before it, and the demand of earlier orders not
+   bound on what was taken before it, and the demand of earlier orders not
    yet refused is an upper bound. If the upper bound leaves room on every
    product it names, the order is accepted; if the lower bound leaves no room
    on one of them, it is refused. Otherwise it waits for the next round.
 
 The earliest undecided order always has every earlier order decided, so both
 bounds meet and it is decided: each round makes progress and the fixed point
-is the serial answer. Rounds usually settle thousands of orders at once. The
+is the serial answer. Rounds usually settle thousands of orders at once, and a
+settled order is carried for one more round at most: an accepted one until its
+demand is added to what was taken before the undecided orders after it. The
 running sums per product use ``sums_before``, which spreads a hot product over
 many tasks, and each round's state is checkpointed to cut the lineage.
 """
@@ -59,18 +61,18 @@ def allocate(
 
     ``demand`` has one row per (order, product): ``order_key``, ``seq`` (a whole
     number, unique per order), ``product_id`` and ``qty`` > 0. ``stock`` has one
-    row per product: ``product_id``, ``stock_qty`` (NULL for unlimited).
+    row per product: ``product_id``, ``stock_qty`` (NULL for unlimited). Products
+    may be told apart by a value of any type that can be compared.
     """
     ensure_checkpoint_dir(demand.sparkSession)
     demand = demand.select(order_key, seq, "product_id", "qty")
     contended = contended_products(demand, stock)
-    lines = demand.join(contended, "product_id").withColumn("__status", F.lit(UNKNOWN))
+    lines = demand.join(contended, "product_id").withColumns({"__status": F.lit(UNKNOWN), "__taken": F.lit(0).cast("long")})
     state = with_chunks(lines, seq).checkpoint()
     verdicts = []
     while state.where(F.col("__status") == UNKNOWN).limit(1).count() > 0:
         state = _settle_round(state, order_key, seq).checkpoint()
-        settled = state.where(F.col("__status") != UNKNOWN)
-        verdicts.append(settled.select(order_key, "__status"))
+        verdicts.append(state.where(F.col("__status") != UNKNOWN).select(order_key, "__status"))
         # Refused orders take nothing, so later rounds need not carry them.
         state = state.where(F.col("__status") != REFUSED)
 
@@ -83,18 +85,16 @@ def allocate(
 
 
 def _settle_round(state: DataFrame, order_key: str, seq: str) -> DataFrame:
-    status = F.col("__status")
-    bounds = sums_before(
-        state,
-        ["product_id"],
-        seq,
-        {
-            "__taken_low": F.when(status == ACCEPTED, F.col("qty")).otherwise(0),
-            "__taken_high": F.when(status == REFUSED, 0).otherwise(F.col("qty")),
-        },
-    )
-    fits_surely = (F.col("__taken_high") + F.col("qty") <= F.col("stock_qty")).cast("int")
-    fails_surely = (F.col("__taken_low") + F.col("qty") > F.col("stock_qty")).cast("int")
+    """The undecided lines of ``state`` with what was surely taken before them and, where it is clear, a verdict.
+
+    Accepted lines, which the round before decided, are added to ``__taken`` and left out.
+    """
+    qty, undecided = F.col("qty"), F.col("__status") == UNKNOWN
+    before = {"__accepted": F.when(~undecided, qty).otherwise(0), "__open": F.when(undecided, qty).otherwise(0)}
+    lines = sums_before(state, ["product_id"], seq, before).where(undecided)
+    lines = lines.withColumn("__taken", F.col("__taken") + F.col("__accepted"))
+    fits_surely = (F.col("__taken") + F.col("__open") + qty <= F.col("stock_qty")).cast("int")
+    fails_surely = (F.col("__taken") + qty > F.col("stock_qty")).cast("int")
     # All lines of an order share its verdict: one window over the order's lines.
     per_order = Window.partitionBy(order_key)
     verdict = (
@@ -102,6 +102,4 @@ def _settle_round(state: DataFrame, order_key: str, seq: str) -> DataFrame:
         .when(F.min(fits_surely).over(per_order) == 1, F.lit(ACCEPTED))
         .otherwise(F.lit(UNKNOWN))
     )
-    return bounds.withColumn("__status", F.when(status == UNKNOWN, verdict).otherwise(status)).drop(
-        "__taken_low", "__taken_high"
-    )
+    return lines.withColumn("__status", verdict).drop("__accepted", "__open")

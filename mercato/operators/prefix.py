@@ -4,7 +4,8 @@ A window ``partitionBy(key).orderBy(seq)`` sends all rows of a key to one
 task. Here each key's rows are cut into chunks by ranges of ``seq``: sums run
 inside each (key, chunk) pair, a small table of chunk totals gives every chunk
 the sum of the chunks before it, and one join adds the two. A key holding a
-third of all rows is thus spread over up to ``chunks`` tasks.
+third of all rows is thus spread over up to ``chunks`` tasks, by default four
+times as many as shuffles have partitions.
 """
 
 from __future__ import annotations
@@ -14,11 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNKS = 256
 
-
-def with_chunks(df: DataFrame, seq: str, chunks: int = DEFAULT_CHUNKS, name: str = "__chunk") -> DataFrame:
+def with_chunks(df: DataFrame, seq: str, chunks: int | None = None, name: str = "__chunk") -> DataFrame:
     """Adds ``name``: which of ``chunks`` equal ranges of ``seq`` each row falls in."""
+    chunks = chunks or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One row: the sequence range and the width of a chunk.
     span = df.agg(F.min(seq).alias("__lo"), F.max(seq).alias("__hi")).select(
         "__lo", F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(chunks)), F.lit(1)).alias("__width")
@@ -35,7 +35,7 @@ def sums_before(
     keys: Sequence[str],
     seq: str,
     values: dict[str, Column],
-    chunks: int = DEFAULT_CHUNKS,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Adds, for each name in ``values``, the sum of that value over rows of the same
     ``keys`` with a smaller ``seq`` (0 when there are none). ``seq`` must be a whole

@@ -94,7 +94,11 @@ def _flags_array(flags: dict[str, Column]) -> Column:
 
 
 def validate_requests(
-    state: ShopState, requests: DataFrame, request_items: DataFrame, item_scope: DataFrame | None = None
+    state: ShopState,
+    requests: DataFrame,
+    request_items: DataFrame,
+    item_scope: DataFrame | None = None,
+    within: tuple[str, ...] = (),
 ):
     """(orders, lines) of the distinct requests with their refusal reasons.
 
@@ -106,29 +110,34 @@ def validate_requests(
     different lines of ``item_scope`` -- by default the lines of the requests
     given. A stream that places requests window by window passes all request
     lines, so that a reuse with a line of a later window is seen too.
+
+    ``within`` names request columns, never NULL, that part the requests into
+    batches. Each batch is then checked by itself: an order id has a row, and its
+    lines, in each batch that requests it.
     """
+    key = [*within, "order_id"]
     req = unique_rows(requests)
     lines = unique_rows(request_items)
 
-    per_id = req.groupBy("order_id").agg(
+    per_id = req.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.col("total_amount") < 0).alias("negative_total"),
-        F.min_by(F.struct(*[c for c in req.columns if c != "order_id"]), F.col("customer_id")).alias("__req"),
+        F.min_by(F.struct(*[c for c in req.columns if c not in key]), F.col("customer_id")).alias("__req"),
     )
     known_customers = _ids(state.customers, "customer_id", "__cid", req)
     missing_customer = (
-        req.select("order_id", "customer_id")
+        req.select(*key, "customer_id")
         .join(known_customers, F.col("customer_id") == F.col("__cid"), "left_anti")
-        .select("order_id")
+        .select(*key)
         .distinct()
         .withColumn("unknown_customer", F.lit(True))
     )
     existing_orders = _ids(state.orders, "order_id", "__oid", req)
     orders = (
         per_id.join(existing_orders, F.col("order_id") == F.col("__oid"), "left")
-        .join(missing_customer, "order_id", "left")
+        .join(missing_customer, key, "left")
         .select(
-            "order_id",
+            *key,
             "__req.*",
             "n_rows",
             (F.col("__oid").isNotNull() | (F.col("n_rows") > 1)).alias("duplicate_order_id"),
@@ -137,18 +146,18 @@ def validate_requests(
         )
     )
 
-    requested = orders.select(F.col("order_id").alias("__rid"))
-    own_lines = lines.join(requested, F.col("order_id") == F.col("__rid"), "left_semi")
+    own_lines = lines.join(orders.select(*key), "order_id")
     scope = own_lines if item_scope is None else unique_rows(item_scope)
-    item_uses = scope.groupBy(F.col("item_id").alias("__iid")).agg(F.count(F.lit(1)).alias("__uses"))
+    item_uses = scope.groupBy(*[F.col(c).alias(f"__{c}") for c in (*within, "item_id")]).agg(F.count(F.lit(1)).alias("__uses"))
+    same_item = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in (*within, "item_id")]
     existing_items = _ids(state.items, "item_id", "__xid", own_lines)
     known_products = _ids(state.products, "product_id", "__pid", own_lines)
     line_flags = (
-        own_lines.join(item_uses, F.col("item_id").eqNullSafe(F.col("__iid")), "left")
+        own_lines.join(item_uses, same_item, "left")
         .join(existing_items, F.col("item_id") == F.col("__xid"), "left")
         .join(known_products, F.col("product_id") == F.col("__pid"), "left")
         .select(
-            "order_id",
+            *key,
             (F.col("__xid").isNotNull() | (F.col("__uses") > 1)).alias("duplicate_item_id"),
             F.col("__pid").isNull().alias("unknown_product"),
             F.coalesce(F.col("quantity") <= 0, F.lit(False)).alias("bad_quantity"),
@@ -156,10 +165,10 @@ def validate_requests(
             F.coalesce(~F.col("discount_pct").between(0, 100), F.lit(False)).alias("bad_discount"),
         )
     )
-    per_order_lines = line_flags.groupBy("order_id").agg(
+    per_order_lines = line_flags.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_lines"), *[F.max(r).alias(r) for r in LINE_REASONS]
     )
-    flagged = orders.join(per_order_lines, "order_id", "left")
+    flagged = orders.join(per_order_lines, key, "left")
     flags = {r: F.col(r) for r in ORDER_REASONS}
     flags.update({r: F.coalesce(F.col(r), F.lit(False)) for r in LINE_REASONS})
     flags["no_items"] = F.col("n_lines").isNull()
@@ -247,6 +256,22 @@ def applied_tables(
     return new_orders, new_lines, lowered
 
 
+def write_placement(
+    state: ShopState,
+    outcomes: DataFrame,
+    lines: DataFrame,
+    order_date: Column,
+    out: str,
+    orders_table: str | None,
+    items_table: str | None,
+) -> None:
+    """Writes the lowered products and appends the accepted orders and their lines; tables without a path go to ``out``."""
+    new_orders, new_lines, lowered = applied_tables(state, outcomes, lines, order_date)
+    lowered.write.parquet(f"{out}/products")
+    new_orders.write.mode("append").parquet(orders_table or f"{out}/orders")
+    new_lines.write.mode("append").parquet(items_table or f"{out}/order_items")
+
+
 def place_order_batch(
     spark: SparkSession,
     base_dir: str,
@@ -283,10 +308,7 @@ def place_order_batch(
     outcomes.select("order_id", "customer_id", "total_amount", "accepted", "reasons").write.parquet(f"{out}/outcomes")
     decided = spark.read.parquet(f"{out}/outcomes")
     day = F.lit(as_of) if as_of is not None else F.current_date()
-    new_orders, new_lines, lowered = applied_tables(state, decided, lines, day)
-    lowered.write.parquet(f"{out}/products")
-    new_orders.write.mode("append").parquet(orders_table or f"{out}/orders")
-    new_lines.write.mode("append").parquet(items_table or f"{out}/order_items")
+    write_placement(state, decided, lines, day, out, orders_table, items_table)
     return decided.select("order_id", "accepted")
 
 
