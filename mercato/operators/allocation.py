@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.prefix import sums_before, with_chunks
-from mercato.session import ensure_checkpoint_dir
+from mercato.session import materialize
 
 UNKNOWN, ACCEPTED, REFUSED = 0, 1, 2
 
@@ -64,13 +64,13 @@ def allocate(
     row per product: ``product_id``, ``stock_qty`` (NULL for unlimited). Products
     may be told apart by a value of any type that can be compared.
     """
-    ensure_checkpoint_dir(demand.sparkSession)
-    demand = demand.select(order_key, seq, "product_id", "qty")
+    # Read for the totals, the contended lines and the list of orders; computed once.
+    demand = materialize(demand.select(order_key, seq, "product_id", "qty"))
     contended = contended_products(demand, stock)
     lines = demand.join(contended, "product_id").withColumns({"__status": F.lit(UNKNOWN), "__taken": F.lit(0).cast("long")})
     state = with_chunks(lines, seq).checkpoint()
     verdicts = []
-    while state.where(F.col("__status") == UNKNOWN).limit(1).count() > 0:
+    while not state.where(F.col("__status") == UNKNOWN).isEmpty():
         state = _settle_round(state, order_key, seq).checkpoint()
         verdicts.append(state.where(F.col("__status") != UNKNOWN).select(order_key, "__status"))
         # Refused orders take nothing, so later rounds need not carry them.
