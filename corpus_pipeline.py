@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.llm.bpe import digest, encode_texts, load_automaton
 from mercato.llm.mixing import DOMAIN_WEIGHTS, LANGUAGE_WEIGHTS, mix_sources, with_domain
@@ -37,7 +38,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Chooses documents so that domains, languages and sources meet their weights, each document at most once."""
     weights = {"domain": DOMAIN_WEIGHTS, "lang": LANGUAGE_WEIGHTS}
-    return mix_sources(with_domain(docs), weights=weights, budget_share=0.7, most_epochs=1).select(*docs.columns)
+    # The whole row travels beside the columns that the mix reads, so columns named like those it adds survive.
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct(*docs.columns).alias("document"))
+    return mix_sources(with_domain(rows), weights=weights, budget_share=0.7, most_epochs=1).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
