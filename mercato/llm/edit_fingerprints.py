@@ -1,8 +1,9 @@
 """Order MinHash: document fingerprints that follow edit distance.
 
 A text is seen as its runs of three words. Repeats are numbered, so that two texts
-are alike only if they also repeat alike. For each of several hash orders the smallest
-numbered runs are selected, put back into the order of the text, and hashed together.
+are alike only if they also repeat alike. Each of several groups of hash orders selects
+the smallest numbered run of every order in it. These runs are put back into the order of
+the text and hashed together.
 Two texts agree in that hash if they share the selected runs in the same order, which a
 few local edits seldom disturb and a reordering does.
 """

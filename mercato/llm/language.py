@@ -92,7 +92,7 @@ def train_languages(docs: DataFrame) -> LanguageModel:
 
     Of each language at most ``SAMPLE_PER_LANGUAGE`` documents are used, chosen by a hash of the id.
     """
-    named = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+    named = docs.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
     # A language's rows are thinned out by hash to about twice the sample before they meet in one task.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     sizes = named.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("rows"))  # one row per language

@@ -128,10 +128,13 @@ def mix_sources(
     )
     ends = ends.select(*[F.col(c).alias(f"{c}_") for c in leaf], "end")
     cuts = materialize(
-        quotas.join(ends, [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in leaf], "left").select(*leaf, "passes", "end")
+        quotas.join(ends, [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in leaf], "left").select(
+            *leaf, F.col("passes").alias("__passes"), F.col("end").alias("__end")
+        )
     )
-    in_part = (F.col("end").isNull() | (_order(F.col("passes"), seed) < F.col("end"))) & (F.col("passes") < most_epochs)
-    uses = F.col("passes") + in_part.cast("int")
+    passes, end = F.col("__passes"), F.col("__end")
+    in_part = (end.isNull() | (_order(passes, seed) < end)) & (passes < most_epochs)
+    uses = passes + in_part.cast("int")
     kept = [c for c in docs.columns if c != "epoch"]
     return (
         with_leaf(docs, cuts)

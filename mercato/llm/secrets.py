@@ -134,13 +134,13 @@ def _spans(text: Column, order: int, rule: Rule) -> Column:
     return F.aggregate(lengths, start, step, lambda done: done["spans"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with the column ``secrets``: each text's spans by start, then by the order of the rules.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
+    """``docs`` with the column ``into``: each text's spans by start, then by the order of the rules.
 
     A span has ``start`` and ``end`` (exclusive) in characters and its ``kind``.
     Within a kind spans never overlap; spans of different kinds may. NULL and empty
     texts have none. Rows that repeat a ``doc_id``, or have none, are each searched in
-    full. A column named ``secrets`` is replaced; all others stay as they are.
+    full. A column of that name is replaced; all others stay as they are.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for query in queries.values() for factor in query for held in factor for t in held})
@@ -158,19 +158,20 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         else:
             to_search = F.col("text").rlike(rule.pattern)
         found.append(F.when(to_search, F.coalesce(spans, none)).otherwise(none))
-    kept = [c for c in docs.columns if c != "secrets"]
+    kept = [c for c in docs.columns if c != into]
     return (
         docs.select(*kept)
         .join(candidates, docs["doc_id"] == candidates["__doc"], "left")
-        .select(*kept, F.array_sort(F.concat(*found)).alias("secrets"))
+        .select(*kept, F.array_sort(F.concat(*found)).alias(into))
     )
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a fixed mark; overlapping ones get one mark.
 
-    If there is a column ``n_chars``, it follows the new text. Texts without secrets stay as they are.
+    If there is a column ``n_chars``, it follows the new text. Texts without secrets and all other columns stay as they are.
     """
+    spans = "__secrets"
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
@@ -179,12 +180,12 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text"))
-    redacted = find_secrets(docs, rules).withColumn("text", clean)
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col("text"))
+    redacted = find_secrets(docs, rules, spans).withColumn("text", clean)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        redacted = redacted.withColumn("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("n_chars")))
-    return redacted.select(*docs.columns) if "secrets" not in docs.columns else redacted
+        redacted = redacted.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
+    return redacted.select(*docs.columns)
 
 
 def _listed(spans: Column) -> Column:
