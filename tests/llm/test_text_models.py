@@ -77,6 +77,13 @@ def test_quality_scores_tell_held_out_labels_apart(spark, mid_dir):
     assert (scored.predicted[scored.quality == 1] == 1).mean() > 0.97
 
 
+def test_quality_does_not_depend_on_partitions(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    one, other = (quality.train_quality(docs.repartition(n, F.xxhash64("doc_id")), labels) for n in (1, 7))
+    assert one.threshold == other.threshold and (one.weights == other.weights).all()
+
+
 def test_quality_of_odd_texts_and_without_labels(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.train_quality(odd_docs, none)
