@@ -1,38 +1,104 @@
 """Order MinHash: document fingerprints that follow edit distance.
 
-A text is seen as its runs of three words. Repeats are numbered, so that two texts
-are alike only if they also repeat alike. Each of several groups of hash orders selects
-the smallest numbered run of every order in it. These runs are put back into the order of
-the text and hashed together.
+A text is seen as its runs of eight characters, so texts without white space work like
+others. Repeats are numbered, so that two texts are alike only if they also repeat alike.
+Each of several groups has a hash order of the numbered runs and selects the smallest two.
+These are put back into the order of the text and hashed together.
 Two texts agree in that hash if they share the selected runs in the same order, which a
 few local edits seldom disturb and a reordering does.
+
+The hashes lie on a circle, and the order of a group is the way round it from the
+group's own start. So one sorted list of a text's runs serves all groups, and only
+repeated runs and those next to a start can be selected; the others are left out early.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.ordering import global_row_number
 from mercato.session import materialize
 
-RUN_WORDS = 3
+RUN_CHARS = 8
+# Groups, a power of two. Their starts part the circle evenly.
 HASHES = 16
-# Runs selected and put in order per hash.
-TOGETHER = 2
-# A selected run is one long: its hash in the upper bits, its place in the lower ones. A string
-# has fewer words than 2 to the power of PLACE_BITS.
-PLACE_BITS = 30
+# A run is one long that is not negative: its hash in the upper bits, in the lower ones its place, counted in bytes of UTF-32.
+PLACE_BITS = 31
 _PLACES = (1 << PLACE_BITS) - 1
+_HASH = (1 << 63) - 1 - _PLACES
+_ARC = (1 << 63) // HASHES
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _packed(hashed: Column, place: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(_HASH)).bitwiseOR(place)
+
+
+def _runs(text: Column) -> Column:
+    """The sorted runs of a text; one shorter than a run is a single run."""
+    # Four bytes a character, so that a run is cut out without counting from the start of the text.
+    width = 4 * RUN_CHARS
+    cut = lambda wide: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.octet_length(wide) - width + 1, F.lit(1)), F.lit(4)),
+        lambda at: _packed(F.xxhash64(F.substring(wide, at, F.lit(width))), at.cast("long")),
+    )
+    return F.sort_array(_bind(F.encode(text, "UTF-32"), cut))
+
+
+def _selectable(runs: Column, i: Column) -> Column:
+    """Whether the i-th of the sorted runs is repeated or may be among the first two from a start on."""
+    run = lambda k: F.get(runs, i + k)
+    same = lambda a, b: F.coalesce(run(a).bitwiseXOR(run(b)) <= _PLACES, F.lit(False))
+    # Behind a start come a run, its repeats if any, and the second run.
+    near_start = F.coalesce(run(-2).bitwiseXOR(run(0)) >= _ARC, F.lit(True))
+    return near_start | same(-1, 0) | same(0, 1) | same(-2, -1)
 
 
-def _order_keys() -> list[int]:
-    """One number per selected run; comparing hashes after XOR with it gives an order of its own."""
-    state, keys = 0x9E3779B97F4A7C15, []
-    for _ in range(HASHES * TOGETHER):
-        state = (state * 6364136223846793005 + 1442695040888963407) % (1 << 64)
-        keys.append((state ^ (state >> 29)) % (1 << 63))
-    return keys
+def _count_below(runs: Column, steps: Column, bound: Column) -> Column:
+    """How many of the sorted runs are smaller than ``bound``; ``steps`` are falling powers of two that reach their number."""
+    # get() is NULL behind the end, which is no smaller run.
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(runs, low + step - 1) < bound, low + step).otherwise(low))
+
+
+def _steps(runs: Column) -> Column:
+    top = F.floor(F.log2(F.size(runs))).cast("int")
+    return F.transform(F.sequence(top, F.lit(0), F.lit(-1)), lambda b: F.call_function("shiftleft", F.lit(1), b))
+
+
+def _numbered(runs: Column, steps: Column) -> Column:
+    """The sorted runs, with a new hash for every repeat of a run, made from its number."""
+
+    def number(run: Column, i: Column) -> Column:
+        hashed = run.bitwiseAND(F.lit(_HASH))
+        repeat = i - _count_below(runs, steps, hashed)
+        is_repeat = F.get(runs, i - 1).bitwiseXOR(run) <= _PLACES
+        return F.when(is_repeat, _packed(F.xxhash64(hashed, repeat), run.bitwiseAND(F.lit(_PLACES)))).otherwise(run)
+
+    return F.sort_array(F.transform(runs, number))
+
+
+def _group_hash(runs: Column, steps: Column, start: Column) -> Column:
+    """8 hexadecimal digits for the first two runs from ``start`` on, in the order of the text."""
+    at = _count_below(runs, steps, start)
+    run = lambda k: F.get(runs, (at + k) % F.size(runs))
+    in_order = lambda a, b: F.xxhash64(F.shiftright(a, PLACE_BITS), F.shiftright(b, PLACE_BITS))
+    place = lambda a: a.bitwiseAND(F.lit(_PLACES))
+    both = _bind(run(0), lambda a: _bind(run(1), lambda b: F.when(place(a) <= place(b), in_order(a, b)).otherwise(in_order(b, a))))
+    return F.lower(F.lpad(F.hex(F.shiftrightunsigned(both, 32)), 8, "0"))
+
+
+def _fingerprint(runs: Column) -> Column:
+    """All groups' hashes from the selectable runs, sorted."""
+    starts = F.array(*[F.lit(k * _ARC) for k in range(HASHES)])
+    groups = lambda numbered, steps: F.array_join(F.transform(starts, lambda start: _group_hash(numbered, steps, start)), "")
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: _bind(_numbered(r, steps), lambda numbered: groups(numbered, steps))))
 
 
 def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
@@ -40,32 +106,16 @@ def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
 
     ``key`` names the columns that tell documents apart; rows equal in key and text give
     one row. Equal texts have equal fingerprints. NULL counts as an empty text. A text of
-    fewer than three words is one run; an empty one is a run without words.
+    fewer than eight characters is one run; an empty one is a run without characters.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(*key, F.xxhash64(text).alias("__text"), F.split(F.trim(text), r"\s+").alias("__words"))
-    last = F.greatest(F.size("__words") - RUN_WORDS + 1, F.lit(1))
-    runs = F.transform(
-        F.sequence(F.lit(1), last), lambda i: F.xxhash64(*[F.get("__words", i + (k - 1)) for k in range(RUN_WORDS)])
-    )
-    placed = texts.select(*key, "__text", F.posexplode(runs).alias("__place", "__run"))
-    same = Window.partitionBy(*key, "__text", "__run").orderBy("__place")
-    # dense_rank, so that repeated rows number their runs alike.
-    numbered = placed.withColumn("__hash", F.xxhash64("__run", F.dense_rank().over(same)))
-    chosen = [
-        F.min(F.col("__hash").bitwiseXOR(F.lit(k)).bitwiseAND(F.lit(~_PLACES)).bitwiseOR(F.col("__place"))).alias(f"__{i}")
-        for i, k in enumerate(_order_keys())
-    ]
-    found = numbered.groupBy(*key, "__text").agg(*chosen)
-    return found.select(*key, F.concat(*[_tuple_hash(range(i, i + TOGETHER)) for i in range(0, HASHES * TOGETHER, TOGETHER)]).alias("fingerprint"))
-
-
-def _tuple_hash(columns: range) -> Column:
-    """8 hexadecimal digits for selected runs in the order of the text."""
-    run = lambda i: F.struct(F.col(f"__{i}").bitwiseAND(F.lit(_PLACES)), F.shiftright(f"__{i}", PLACE_BITS))
-    in_order = F.array_sort(F.array(*[run(i) for i in columns]))
-    hashed = F.xxhash64(*[in_order[k]["col2"] for k in range(len(columns))])
-    return F.lower(F.lpad(F.hex(F.shiftrightunsigned(hashed, 32)), 8, "0"))
+    texts = docs.select(*key, F.xxhash64(text).alias("__text"), _runs(text).alias("__runs"))
+    # The outer form, because Spark would filter the input of the inner one by size and compute the runs again for it.
+    placed = texts.select(*key, "__text", "__runs", F.posexplode_outer("__runs").alias("__i", "__run"))
+    kept = placed.where(_selectable(F.col("__runs"), F.col("__i"))).select(*key, "__text", "__run")
+    # A set, so that repeated rows count once.
+    found = kept.groupBy(*key, "__text").agg(F.sort_array(F.collect_set("__run")).alias("__runs"))
+    return found.select(*key, _fingerprint(F.col("__runs")).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
