@@ -5,7 +5,8 @@ each node shares its tokens among its children by weight. A child that has too l
 text gives what it cannot use back to its siblings, and only what all of them cannot
 use goes to the siblings of their parent. A leaf then fills its share from seeded
 epochs: whole passes over its documents, and of the last pass, whose order the seed
-shuffles, the first documents that fit.
+shuffles, the first documents that fit. What leaves cannot fill that way is pooled among
+siblings and lets some of them take one document more.
 """
 
 from __future__ import annotations
@@ -83,7 +84,9 @@ def mix_sources(
     The budget is ``budget_share`` of all tokens. ``levels`` names the columns of the
     source tree from the root down, ``weights`` the weights of their values (1 if not
     given, 0 leaves a node out). No document is used more than ``most_epochs`` times. A
-    leaf never exceeds its quota and falls short by less than its next document.
+    leaf falls short of its quota by less than its next document. It takes that one too if
+    this brings it closer to its quota and its siblings leave enough unused, shortest documents
+    first; so siblings together never exceed their quotas.
 
     NULL is a value like others in a level. Documents without words cost nothing and
     stay with their neighbours in the order. Rows equal in leaf and ``doc_id`` are taken or
@@ -123,17 +126,27 @@ def mix_sources(
     same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in leaf] + [F.col("range") == F.col("last_range")]
     in_last = placed.join(F.broadcast(last) if few else last, same)
     used = F.col("before") + F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("place"))
+    fits = F.col("used") <= F.col("rest")
     ends = in_last.withColumn("used", used).groupBy(*[F.col(c) for c in leaf]).agg(
-        F.min(F.when(F.col("used") > F.col("rest"), F.col("place"))).alias("end")
+        F.min(F.when(~fits, F.struct("place", "used"))).alias("next"),
+        F.coalesce(F.max(F.when(fits, F.col("used"))), F.first("before")).alias("filled"),
     )
-    ends = ends.select(*[F.col(c).alias(f"{c}_") for c in leaf], "end")
-    cuts = materialize(
-        quotas.join(ends, [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in leaf], "left").select(
-            *leaf, F.col("passes").alias("__passes"), F.col("end").alias("__end")
-        )
+    ends = ends.select(*[F.col(c).alias(f"{c}_") for c in leaf], "next", "filled")
+    cuts = quotas.join(ends, [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in leaf], "left").select(
+        *leaf,
+        F.col("passes").alias("__passes"),
+        F.col("next.place").alias("__end"),
+        F.coalesce(F.col("rest") - F.col("filled"), F.lit(0.0)).alias("unused"),
+        (F.col("next.used") - F.col("filled")).alias("size"),
     )
+    siblings = Window.partitionBy(*(leaf[:-1] or [F.lit(0)]))
+    closer = F.coalesce(F.col("size") < 2 * F.col("unused"), F.lit(False))
+    wanted = F.sum(F.when(closer, F.col("size"))).over(siblings.orderBy("size", leaf[-1]).rowsBetween(Window.unboundedPreceding, 0))
+    one_more = closer & (wanted <= F.sum("unused").over(siblings))
+    cuts = materialize(cuts.select(*leaf, "__passes", "__end", one_more.alias("__one_more")))
     passes, end = F.col("__passes"), F.col("__end")
-    in_part = (end.isNull() | (_order(passes, seed) < end)) & (passes < most_epochs)
+    place = _order(passes, seed)
+    in_part = (end.isNull() | (place < end) | (F.col("__one_more") & (place == end))) & (passes < most_epochs)
     uses = passes + in_part.cast("int")
     kept = [c for c in docs.columns if c != "epoch"]
     return (
