@@ -24,6 +24,8 @@ RANGE_BITS = 10
 # A table of leaf quotas with more rows than this is joined by a shuffle instead of a broadcast.
 BROADCAST_LEAVES = 100_000
 
+# A source this many times as large as the others are on average is a bulk source.
+BULK_FACTOR = 4
 DOMAIN_WEIGHTS = {"crawl": 1.0, "curated": 2.0}
 LANGUAGE_WEIGHTS = {"en": 3.0}
 
@@ -157,9 +159,20 @@ def mix_sources(
     )
 
 
-def with_domain(docs: DataFrame, crawl: Sequence[str] = ("src0",)) -> DataFrame:
-    """Adds ``domain``: crawl for the bulk sources named in ``crawl``, curated for all others."""
-    return docs.withColumn("domain", F.when(F.col("source").isin(*crawl), "crawl").otherwise("curated"))
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Adds ``domain``: crawl for bulk sources, curated for all others.
+
+    A source is a bulk source if it has more than BULK_FACTOR times the tokens that the
+    other sources have on average. NULL is a source like others.
+    """
+    sizes = materialize(docs.groupBy("source").agg(F.sum(word_tokens(F.col("text"))).alias("tokens")))
+    total, sources = sizes.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count("*")).first()
+    is_bulk = F.col("tokens") * (sources - 1) > BULK_FACTOR * (F.lit(total) - F.col("tokens"))
+    # A single source has no others to compare with.
+    bulk = sizes.where(is_bulk & F.lit(sources > 1)).select(F.col("source").alias("__source"), F.lit(True).alias("__bulk"))
+    bulk = F.broadcast(bulk) if sources <= BROADCAST_LEAVES else bulk
+    named = docs.join(bulk, F.col("source").eqNullSafe(F.col("__source")), "left")
+    return named.withColumn("domain", F.when(F.col("__bulk"), "crawl").otherwise("curated")).drop("__source", "__bulk")
 
 
 def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
