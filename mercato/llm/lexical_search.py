@@ -29,6 +29,7 @@ BLOCK_ITEMS = 4_096
 BLOCK_TERMS = 1_000_000
 # Cells of the score table and term matches that a task works on at a time.
 CELLS_AT_ONCE = 4_000_000
+CLASS_PARTS = 16
 
 # Letters and digits of ASCII, in lower case, and all bytes of other characters are kept; the rest parts terms.
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -91,8 +92,11 @@ def _classes(bags: DataFrame, documents: int, terms_of_all: int, places: int) ->
     length = F.expr(f"50 + CAST((50 * CAST(n AS DECIMAL(20, 0)) * {documents}L) div {terms_of_all}L AS LONG)")
     held = bags.where((F.size("bag") > 0) & F.col("doc_id").isNotNull()).select("doc_id", length.alias("m"), "bag")
     alike = ["hash", "m", "bag"]  # the hash brings equal bags together, the bags themselves verify it
-    place = F.row_number().over(Window.partitionBy(*alike).orderBy("doc_id"))
-    first = held.withColumn("hash", F.xxhash64("m", "bag")).withColumn("place", place).where(F.col("place") <= places)
+    first = held.withColumn("hash", F.xxhash64("m", "bag"))
+    # A large class is first thinned out in parts, so that no task sees more of it than the parts' first members.
+    for part in (F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_PARTS)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy(*alike, "part").orderBy("doc_id"))
+        first = first.withColumn("part", part).withColumn("place", place).where(F.col("place") <= places)
     return first.groupBy(*alike).agg(F.sort_array(F.collect_list("doc_id")).alias("members")).drop("hash")
 
 

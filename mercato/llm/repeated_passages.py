@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PHRASE_WORDS = 13
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Text whose phrases fall into one range of hashes, on average.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 WORDS_AT_ONCE = 1 << 16
 # A longer passage is given to an automaton in parts, each of which starts at a multiple of so many words.
 PASSAGE_WORDS = 10_000
@@ -112,12 +112,11 @@ class Shard:
 
 def first_documents(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """For each entry the smallest document among the entries of the same key."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    starts = np.concatenate([[0], np.nonzero(ordered[1:] != ordered[:-1])[0] + 1])
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
     least = np.minimum.reduceat(documents[order], starts)
     found = np.empty_like(documents)
-    found[order] = np.repeat(least, np.diff([*starts, len(keys)]))
+    found[order] = np.repeat(least, np.diff(starts, append=len(keys)))
     return found
 
 
