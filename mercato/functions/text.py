@@ -80,3 +80,16 @@ def extract_star_count(col: Column, key: str = "5_stars") -> Column:
     """
     digits = F.regexp_extract(col, '"' + key + '":([0-9]+)', 1)
     return F.coalesce(coerce_numeric(digits), F.lit(0.0))
+
+
+def star_counts(col: Column, stars: int = 5) -> Column:
+    """The counts of a star-histogram JSON object, from one star up, as an array of decimals.
+
+    A missing member counts 0. NULL if the text is no JSON object or if a count is not
+    written in digits only. Other members do not matter.
+    """
+    members = F.when(col.rlike(r"\}\s*$"), F.from_json(col, "map<string,string>"))
+    count = lambda key: F.when(F.map_contains_key(members, key), F.element_at(members, key)).otherwise("0")
+    digits = F.array(*[count(f"{k}_stars") for k in range(1, stars + 1)])
+    sound = members.isNotNull() & F.forall(digits, lambda d: F.coalesce(d.rlike("^[0-9]{1,18}$"), F.lit(False)))
+    return F.when(sound, F.transform(digits, lambda d: d.try_cast("decimal(20,0)")))

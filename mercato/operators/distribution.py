@@ -21,6 +21,8 @@ from mercato.operators.quantiles import quantile_columns
 # exp(-x) is exactly 0.0 in double precision for x above about 745; a kernel
 # term this many bandwidths away from a grid point adds nothing to its sum.
 _KERNEL_REACH = math.sqrt(2 * 800.0)
+# Enough for terms up to (40 bandwidths * 1/16 bandwidth)^k / k!, the largest that occur, to fall below 1e-12.
+_MOMENTS = 22
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -97,37 +99,40 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int) -> DataFr
 def density_curve(spark: SparkSession, df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density at ``points`` evenly spaced points from min to max.
 
-    Bandwidth is Scott's rule, h = s * n^(-1/5) with s the sample deviation.
-    Each distinct value adds its weighted kernel only to the grid points within
-    reach of it (farther terms are exactly zero in double precision), so the
-    work is a bounded number of terms per distinct value. No rows if n < 2 or s = 0.
+    Bandwidth is Scott's rule, h = s * n^(-1/5) with s the sample deviation. The sum of
+    kernels is a fast Gauss transform: values are gathered in intervals an eighth of a bandwidth wide,
+    of which only ``_MOMENTS`` weighted sums are kept. From these the kernels of all its values
+    follow at any point, by the power series of exp. So the work per value is fixed and does not depend
+    on the points. No rows if n < 2 or s = 0.
     """
     c = F.col(col).cast("double")
     stats = (
         df.where(c.isNotNull())
         .agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n"), F.stddev_samp(c).alias("s"))
+        .where((F.col("n") >= 2) & (F.col("s") > 0))
         .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
         .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
     )
     lo, n, h, step = F.col("lo"), F.col("n"), F.col("h"), F.col("step")
-
-    def point(k: Column) -> Column:
-        return lo + k.cast("double") * step
-
+    point = lambda k: lo + k.cast("double") * step
+    width = h / 8
+    centre = lo + (F.col("interval") + 0.5) * width
+
+    values = attach(df.where(c.isNotNull()).select(c.alias("x")), stats).withColumn("interval", F.floor((F.col("x") - lo) / width))
+    placed = values.select("interval", ((F.col("x") - centre) / h).alias("u")).withColumn("kernel", F.exp(-F.col("u") * F.col("u") / 2))
+    moments = [F.sum(F.col("kernel") * F.pow("u", F.lit(k)) / float(math.factorial(k))).alias(f"m{k}") for k in range(_MOMENTS)]
+    intervals = attach(placed.groupBy("interval").agg(*moments), stats)
     reach = h * F.lit(_KERNEL_REACH)
-    first = F.greatest(F.ceil((F.col("x") - reach - lo) / step), F.lit(0)).cast("int")
-    last = F.least(F.floor((F.col("x") + reach - lo) / step), F.lit(points - 1)).cast("int")
-    near = F.when(step == 0, F.sequence(F.lit(0), F.lit(points - 1))).otherwise(
-        F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
-    )
-    values = attach(weighted_values(df, col), stats.where((n >= 2) & (F.col("s") > 0)))
-    terms = values.select("x", "w", "lo", "step", "h", F.explode(near).alias("k")).select(
-        "k", (F.col("w") * F.exp(-F.pow((point(F.col("k")) - F.col("x")) / h, 2) / 2)).alias("term")
-    )
-    sums = terms.groupBy("k").agg(F.sum("term").alias("total"))
-    grid = attach(spark.range(points).select(F.col("id").cast("int").alias("k")), stats).where(
-        (n >= 2) & (F.col("s") > 0)
-    )
+    first = F.greatest(F.ceil((centre - reach - lo) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor((centre + reach - lo) / step), F.lit(points - 1)).cast("int")
+    near = F.when(first <= last, F.sequence(first, last))
+    met = intervals.select("*", F.explode(near).alias("k")).withColumn("z", (point(F.col("k")) - centre) / h)
+    series = F.col(f"m{_MOMENTS - 1}")
+    for k in reversed(range(_MOMENTS - 1)):
+        series = series * F.col("z") + F.col(f"m{k}")
+    sums = met.groupBy("k").agg(F.sum(F.exp(-F.col("z") * F.col("z") / 2) * series).alias("total"))
+
+    grid = attach(spark.range(points).select(F.col("id").cast("int").alias("k")), stats)
     norm = n.cast("double") * h * F.lit(math.sqrt(2 * math.pi))
     return grid.join(sums, "k", "left").select(
         "k",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators.distribution import attach
-from mercato.operators.quantiles import quantile_columns
+from mercato.operators.quantiles import narrowed_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -64,12 +64,6 @@ def column_profile(df: DataFrame, is_missing: Callable[[str, T.DataType], Column
     )
 
 
-def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every non-NULL value of ``cols``, as doubles."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in cols])
-    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-
-
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per numeric column.
 
@@ -83,6 +77,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bo
     # timestamps) would otherwise lose most digits of the deviation to cancellation.
     lows = df.agg(*[F.min(value).alias(f"__low{i}") for i, value in enumerate(values)])
     probs, names = [0.25, 0.5, 0.75], ["p25", "p50", "p75"]
+    quartiles = narrowed_quantiles(df, cols, probs) if exact else {}
 
     def summary(i: int) -> Column:
         value, low = values[i], F.col(f"__low{i}")
@@ -94,14 +89,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bo
             "min": F.min(value),
             "max": F.max(value),
         }
-        if not exact:
+        if exact:
+            fields |= {name: F.lit(q).cast("double") for name, q in zip(names, quartiles[cols[i]])}
+        else:
             sketch = F.percentile_approx(value, probs, 10000)
             fields |= {name: sketch[k] for k, name in enumerate(names)}
         return F.struct(*[field.alias(name) for name, field in fields.items()])
 
-    # All columns are summed up in one pass; only exact quartiles need a row per value.
+    # All columns are summed up in one pass.
     found = attach(df, lows).agg(F.array(*[summary(i) for i in range(len(cols))]).alias("__columns")).select(F.inline("__columns"))
-    if exact:
-        quartiles = quantile_columns(_long_values(df, cols), ["column_name"], "value", probs, names)
-        found = found.join(quartiles, "column_name", "left")
     return found.select("column_name", "count", "mean", "std", "min", *names, "max")

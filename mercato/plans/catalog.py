@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.functions.digest import row_digest
-from mercato.functions.text import MISSING_TOKENS, extract_star_count, is_missing_token, null_if_missing, parse_price
+from mercato.functions.text import MISSING_TOKENS, extract_star_count, is_missing_token, null_if_missing, parse_price, star_counts
 from mercato.operators import distribution, frequency, profile
 from mercato.operators.distribution import attach
 from mercato.operators.ordering import top_k
@@ -767,3 +767,26 @@ CATALOG_PRICE_FIT_SQL = f"""
 SELECT product_id, title, category, final_price FROM ({CATALOG_CLEAN_SQL})
 WHERE final_price IS NOT NULL AND TRY_CAST(final_price AS DECIMAL(10,2)) IS NULL
 """
+
+
+def rating_vs_stars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cleaned listing's rating beside the mean of its star counts, to find ratings that reviews do not support.
+
+    ``agrees`` tells whether the rating is the exact mean rounded half up to one decimal. Both figures
+    and the verdict are NULL where the star counts cannot be read; the mean also where there are none.
+    """
+    clean = cleaned_catalog(spark, base_dir).select("product_id", "title", "rating", star_counts(F.col("amount_of_stars")).alias("counts"))
+    weighted = sum((F.col("counts")[k] * (k + 1) for k in range(1, 5)), F.col("counts")[0])
+    total = sum((F.col("counts")[k] for k in range(1, 5)), F.col("counts")[0])
+    sums = clean.select("product_id", "title", "rating", total.cast("decimal(20,0)").alias("total"), weighted.cast("decimal(20,0)").alias("weighted"))
+    some = F.when(F.col("total") > 0, F.col("total"))
+    # Half up in whole numbers: tenths = floor((20 weighted + total) / (2 total)).
+    tenths = F.expr("CASE WHEN total > 0 THEN (20 * weighted + total) div (2 * total) END")
+    return sums.select(
+        "product_id",
+        "title",
+        "rating",
+        F.col("total").cast("long").alias("star_total"),
+        (F.col("weighted").cast("double") / some.cast("double")).alias("star_mean"),
+        (F.col("rating") == tenths / F.lit(10.0)).alias("agrees"),
+    )
