@@ -83,27 +83,41 @@ def add_derived(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_catalog(raw: DataFrame) -> DataFrame:
-    """The cleaned catalog: parsed, filled, one copy of identical rows, enriched.
+# The columns that each derived column is computed from.
+_SOURCES = {
+    "price_difference": ("initial_price", "final_price"),
+    "popularity": ("rating", "ratings_count"),
+    "5_star_count": ("amount_of_stars",),
+}
+
+
+def clean_catalog(raw: DataFrame, *cols: str) -> DataFrame:
+    """The cleaned catalog: parsed, filled, one copy of identical rows, enriched; only ``cols`` if any are named.
 
-    Identical rows are found by their digest, so a report shuffles the digest and
-    the columns that it reads, and not the long texts.
+    Identical rows are found by their digest. It is grouped together with the columns that
+    the caller reads, which hashing can do, so neither a sort nor the other texts take part.
     """
     filled = parse_and_fill(raw)
-    return add_derived(filled.withColumn("__digest", row_digest(filled, filled.columns)).dropDuplicates(["__digest"]).drop("__digest"))
+    if not cols:
+        return add_derived(filled.distinct())
+    needed = {source for c in cols for source in _SOURCES.get(c, (c,))}
+    rows = filled.select(row_digest(filled, filled.columns).alias("__digest"), *[F.col(f"`{c}`") for c in RAW_COLUMNS if c in needed])
+    absent = [F.lit(None).cast(filled.schema[c].dataType).alias(c) for c in RAW_COLUMNS if c not in needed]
+    return add_derived(rows.distinct().select("*", *absent).drop("__digest")).select(*[F.col(f"`{c}`") for c in cols])
 
 
 def raw_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CATALOG_LISTINGS)
 
 
-def cleaned_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_catalog(raw_catalog(spark, base_dir))
+def cleaned_catalog(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
+    """The cleaned catalog; reports name the columns that they read."""
+    return clean_catalog(raw_catalog(spark, base_dir), *cols)
 
 
 def cleaned_columns(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     """Only ``cols`` of the cleaned catalog, computed once for reports that read them several times."""
-    return materialize(cleaned_catalog(spark, base_dir).select(*[F.col(f"`{c}`") for c in cols]))
+    return materialize(cleaned_catalog(spark, base_dir, *cols))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -216,17 +230,17 @@ CATALOG_PROFILE_SQL = " UNION ALL ".join(
 def catalog_cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows before cleaning, identical copies removed, rows after, NULL cells left.
 
-    One shuffle: rows are grouped by all columns with their multiplicity, and
-    every figure is summed from those groups.
+    One shuffle: rows are grouped by their digest, which carries the number of NULLs and
+    the multiplicity, and every figure is summed from those groups.
     """
     filled = parse_and_fill(raw_catalog(spark, base_dir))
-    cols = [F.col(f"`{c}`") for c in RAW_COLUMNS]
-    groups = filled.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     nulls_in_row = sum((F.col(f"`{c}`").isNull().cast("bigint") for c in RAW_COLUMNS), F.lit(0).cast("bigint"))
+    digests = filled.select(row_digest(filled, RAW_COLUMNS).alias("__digest"), nulls_in_row.alias("__nulls"))
+    groups = digests.groupBy("__digest", "__nulls").agg(F.count(F.lit(1)).alias("__copies"))
     totals = groups.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
-        F.coalesce(F.sum(nulls_in_row), F.lit(0)).cast("bigint").alias("remaining_nulls"),
+        F.coalesce(F.sum("__nulls"), F.lit(0)).cast("bigint").alias("remaining_nulls"),
     )
     return totals.select(
         "rows_before",
@@ -404,7 +418,7 @@ def summarise_categories(clean: DataFrame) -> DataFrame:
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-category averages and listing count of the cleaned catalog."""
-    return summarise_categories(cleaned_catalog(spark, base_dir))
+    return summarise_categories(cleaned_catalog(spark, base_dir, "category", "final_price", "rating", "product_id"))
 
 
 _CATEGORY_SUMMARY_SQL_BODY = f"""
@@ -416,7 +430,7 @@ CATEGORY_SUMMARY_SQL = _CATEGORY_SUMMARY_SQL_BODY
 
 def catalog_category_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` categories highest by average price and by average rating."""
-    summary = materialize(summarise_categories(cleaned_catalog(spark, base_dir)))
+    summary = materialize(summarise_categories(cleaned_catalog(spark, base_dir, "category", "final_price", "rating", "product_id")))
     parts = []
     for metric in ("avg_price", "avg_rating"):
         best = top_k(summary, [F.col(metric).desc_nulls_last(), F.col("category").asc()], k, "rank")
@@ -445,7 +459,7 @@ def category_opportunities(
     spark: SparkSession, base_dir: str, min_rating: float = 4.3
 ) -> DataFrame:
     """Highly rated categories with fewer listings than the median category."""
-    summary = materialize(summarise_categories(cleaned_catalog(spark, base_dir)))
+    summary = materialize(summarise_categories(cleaned_catalog(spark, base_dir, "category", "final_price", "rating", "product_id")))
     median = quantile_columns(summary, [], "product_count", [0.5], ["__median"])
     return (
         attach(summary, median)
@@ -463,7 +477,7 @@ WHERE avg_rating >= 4.3 AND product_count < (SELECT quantile_cont(product_count,
 
 def category_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category's share of the cleaned listings, with the running share."""
-    return frequency.concentration(cleaned_catalog(spark, base_dir), "category")
+    return frequency.concentration(cleaned_catalog(spark, base_dir, "category"), "category")
 
 
 CATEGORY_CONCENTRATION_SQL = f"""
@@ -478,7 +492,7 @@ FROM c
 
 def top_k_frequent(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` commonest categories of the cleaned catalog."""
-    best = frequency.top_k_frequent(cleaned_catalog(spark, base_dir), "category", k)
+    best = frequency.top_k_frequent(cleaned_catalog(spark, base_dir, "category"), "category", k)
     return best.select(F.col("rank").cast("int").alias("rank"), "category", "count")
 
 
@@ -491,7 +505,7 @@ SELECT (row_number() OVER (ORDER BY count DESC, category))::INT AS rank, categor
 
 def value_counts(spark: SparkSession, base_dir: str, column: str = "seller_name") -> DataFrame:
     """Listings per seller of the cleaned catalog, ranked."""
-    ranked = frequency.ranked_value_counts(cleaned_catalog(spark, base_dir), column)
+    ranked = frequency.ranked_value_counts(cleaned_catalog(spark, base_dir, column), column)
     return ranked.select(column, "count", F.col("rank").cast("bigint").alias("rank"))
 
 
@@ -517,7 +531,7 @@ _PREVIEW_COLUMNS = [
 
 def preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned rows in a stated order, with price and popularity columns."""
-    clean = cleaned_catalog(spark, base_dir)
+    clean = cleaned_catalog(spark, base_dir, *dict.fromkeys([*_PREVIEW_ORDER, *_PREVIEW_COLUMNS]))
     first = top_k(clean, [F.col(c).asc_nulls_last() for c in _PREVIEW_ORDER], n, "position")
     return first.select(F.col("position").cast("int").alias("position"), *[F.col(f"`{c}`") for c in _PREVIEW_COLUMNS])
 
@@ -553,7 +567,7 @@ def describe_numeric_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_insight_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shares and correlations behind the catalog's stated findings, in one row."""
-    clean = cleaned_catalog(spark, base_dir)
+    clean = cleaned_catalog(spark, base_dir, "final_price", "rating", "popularity", "ratings_count")
     price, rating = F.col("final_price"), F.col("rating")
     return clean.agg(
         distribution.share_in_range(price, None, 3000.0, high_closed=False).alias("share_price_under_3000"),
@@ -628,7 +642,7 @@ def seller_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A missing seller name is already 'Unknown'; names compare exactly.
     """
-    clean = cleaned_catalog(spark, base_dir)
+    clean = cleaned_catalog(spark, base_dir, "seller_name", "rating", "ratings_count", "final_price")
     return clean.groupBy("seller_name").agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.count("rating").alias("rated_listings"),
@@ -654,7 +668,7 @@ def correlation_matrix(spark: SparkSession, base_dir: str, cols: tuple[str, ...]
     Each pair uses the rows where both are non-NULL; a constant side gives
     NULL. All pairs come from one aggregate pass.
     """
-    clean = cleaned_catalog(spark, base_dir)
+    clean = cleaned_catalog(spark, base_dir, *cols)
     pairs = [(a, b) for a in cols for b in cols]
     one_pass = clean.agg(
         *[
@@ -758,7 +772,7 @@ def catalog_price_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     Loading such a listing into the products table would fail or lose the price,
     so they are listed first.
     """
-    clean = cleaned_catalog(spark, base_dir).select("product_id", "title", "category", "final_price")
+    clean = cleaned_catalog(spark, base_dir, "product_id", "title", "category", "final_price")
     fits = F.col("final_price").try_cast(PRODUCTS_SCHEMA["unit_price"].dataType).isNotNull()
     return clean.where(F.col("final_price").isNotNull() & ~fits)
 
@@ -775,7 +789,7 @@ def rating_vs_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     ``agrees`` tells whether the rating is the exact mean rounded half up to one decimal. Both figures
     and the verdict are NULL where the star counts cannot be read; the mean also where there are none.
     """
-    clean = cleaned_catalog(spark, base_dir).select("product_id", "title", "rating", star_counts(F.col("amount_of_stars")).alias("counts"))
+    clean = cleaned_catalog(spark, base_dir, "product_id", "title", "rating", "amount_of_stars").withColumn("counts", star_counts(F.col("amount_of_stars")))
     weighted = sum((F.col("counts")[k] * (k + 1) for k in range(1, 5)), F.col("counts")[0])
     total = sum((F.col("counts")[k] for k in range(1, 5)), F.col("counts")[0])
     sums = clean.select("product_id", "title", "rating", total.cast("decimal(20,0)").alias("total"), weighted.cast("decimal(20,0)").alias("weighted"))

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from mercato.operators.allocation import allocate
 from mercato.operators.integrity import apply_defaults
 from mercato.operators.ordering import global_row_number
-from mercato.session import ensure_checkpoint_dir, fresh_path
+from mercato.session import ensure_checkpoint_dir, fresh_path, materialize
+from mercato.sources.file_sets import FileSet
 from mercato.sources.tables import (
     ORDER_ITEMS_SCHEMA,
     ORDER_REQUEST_ITEMS,
@@ -43,6 +44,7 @@ from mercato.sources.tables import (
     read_if_written,
     read_table,
     shop_specs,
+    table_path,
     unique_rows,
 )
 
@@ -325,40 +327,32 @@ def order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def delete_order_rows(orders: DataFrame, items: DataFrame, ids: DataFrame):
-    """(kept orders, kept lines, removed rows) after deleting the orders in ``ids`` and their lines.
+def delete_order_rows(tables: FileSet, ids: DataFrame) -> tuple[FileSet, DataFrame]:
+    """Deletes the orders in ``ids`` and their lines; returns the new tables and the removed rows.
 
-    Lines go first, then orders; stock is not restored.
+    Only files that hold a removed row are rewritten. Stock is not restored.
     """
-    doomed = ids.select(F.col("order_id").alias("__d")).where(F.col("__d").isNotNull()).distinct()
-    hit = F.col("order_id") == F.col("__d")
-    kept_items = items.join(doomed, hit, "left_anti")
-    kept_orders = orders.join(doomed, hit, "left_anti")
-    removed = (
-        unique_rows(items)
-        .join(doomed, hit, "left_semi")
-        .select(F.lit(SHOP_ORDER_ITEMS).alias("table_name"), F.col("item_id").alias("row_id"), "order_id")
-        .unionByName(
-            unique_rows(orders)
-            .join(doomed, hit, "left_semi")
-            .select(F.lit(SHOP_ORDERS).alias("table_name"), F.col("order_id").alias("row_id"), "order_id")
-        )
-        .distinct()
-    )
-    return kept_orders, kept_items, removed
+    doomed = materialize(ids.select("order_id").where("order_id IS NOT NULL").distinct())
+    dropped = {name: tables.files_with(name, doomed, "order_id") for name in (SHOP_ORDER_ITEMS, SHOP_ORDERS)}
+    removed = [
+        tables.read(name).join(doomed, "order_id", "left_semi").select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "order_id")
+        for name, key in ((SHOP_ORDER_ITEMS, "item_id"), (SHOP_ORDERS, "order_id"))
+    ]
+    kept = {name: tables.without(name, files, doomed, "order_id") for name, files in dropped.items() if files}
+    return tables.commit(kept, dropped) if kept else tables, removed[0].union(removed[1]).distinct()
 
 
 def delete_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deletes the requested order ids' lines and orders; writes both tables; lists removed rows."""
-    out = out_dir or fresh_path(spark, "delete_orders")
-    kept_orders, kept_items, removed = delete_order_rows(
-        read_table(spark, base_dir, SHOP_ORDERS),
-        read_table(spark, base_dir, SHOP_ORDER_ITEMS),
-        read_table(spark, base_dir, ORDER_REQUESTS),
-    )
-    kept_items.write.parquet(f"{out}/order_items")
-    kept_orders.write.parquet(f"{out}/orders")
-    return removed
+    """Deletes the requested order ids' lines and orders; lists removed rows.
+
+    ``out_dir``, a new folder by default, keeps the list of current files and those that were
+    rewritten; the shop's own files stay as they are.
+    """
+    schemas = {SHOP_ORDERS: ORDERS_SCHEMA, SHOP_ORDER_ITEMS: ORDER_ITEMS_SCHEMA}
+    tables = FileSet(spark, out_dir or fresh_path(spark, "delete_orders"), schemas)
+    if not tables.version:
+        tables = tables.adopt({name: table_path(base_dir, name) for name in schemas})
+    return delete_order_rows(tables, read_table(spark, base_dir, ORDER_REQUESTS))[1]
 
 
 DELETE_ORDERS_SQL = """

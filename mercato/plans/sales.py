@@ -140,7 +140,7 @@ def feedback_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Words are runs of letters and combining marks in lower case.
     """
-    rated = cleaned_catalog(spark, base_dir).where(
+    rated = cleaned_catalog(spark, base_dir, "rating", "what_customers_said").where(
         F.col("rating").isNotNull() & (F.col("what_customers_said") != FILL_VALUES["what_customers_said"])
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("what_customers_said"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))

@@ -1,4 +1,4 @@
-"""Clustered layout of the orders table, so date and status filters skip data.
+"""Layouts that let filters skip data: orders by month and status, other tables along a curve.
 
 Rows are written in folders by order year, month and status, and sorted by
 order date inside each file, which gives every file narrow order-date
@@ -7,6 +7,11 @@ differ. A range partitioning on (year, month, status, order_date) decides
 which task writes which rows: a large (month, status) group is spread over
 several tasks and files instead of landing in one task, and each task writes
 to only a few folders.
+
+Tables that are filtered by several columns alike are laid out along a space-filling curve
+(``along_curve``): each column is cut into ranges of about equally many rows, and the range
+numbers' bits are interleaved. Rows that are near each other on the curve lie in few ranges of every
+column, so the statistics of a file or row group are narrow for all of them.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,4 +93,32 @@ def clustered_orders(spark: SparkSession, base_dir: str, out_path: str | None =
     return read_clustered(spark, path)
 
 
+# Rows that the ranges of a curve's columns are drawn from, at most.
+CURVE_SAMPLE = 20_000
+
+
+def curve_place(df: DataFrame, cols: Sequence[str], bits: int = 5) -> Column:
+    """A row's place on a Z-order curve through ``cols``, each cut into up to 2^bits ranges; NULL comes first.
+
+    Only the layout depends on the sampled ranges, never a result.
+    """
+    sample = df.select(*cols).orderBy(F.xxhash64(*cols)).limit(CURVE_SAMPLE).collect()
+    place = F.lit(0)
+    for k, c in enumerate(cols):
+        values = sorted(row[c] for row in sample if row[c] is not None)
+        cuts = sorted({values[i * len(values) >> bits] for i in range(1, 1 << bits)}) if values else []
+        passed = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(c))) if cuts else F.lit(0)
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(passed, bit).bitwiseAND(F.lit(1)), bit * len(cols) + k)
+    return place
+
+
+def along_curve(df: DataFrame, cols: Sequence[str], tie_breaker: str, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt to tasks, and sorted in each, along a curve through ``cols``; ``tie_breaker`` splits very common values."""
+    placed = df.withColumn("__place", curve_place(df, cols))
+    keys = ["__place", *cols, tie_breaker]
+    dealt = placed.repartitionByRange(partitions, *keys) if partitions else placed.repartitionByRange(*keys)
+    return dealt.sortWithinPartitions(*keys).drop("__place")
+
+
 CLUSTERED_WRITE_SQL = "SELECT * FROM shop_orders"

@@ -2,7 +2,7 @@
 
 The job is safe to rerun: it creates the database only if absent, drops the
 tables child-first (order lines, orders, products, customers), recreates them
-with the declared column types and loads one copy of each repeated row. Rows
+with the declared column types and defaults and loads one copy of each repeated row. Rows
 are loaded as they are otherwise -- rule checks are a separate audit.
 """
 
@@ -21,7 +21,9 @@ from mercato.sources.tables import (
     SHOP_ORDER_ITEMS,
     SHOP_ORDERS,
     SHOP_PRODUCTS,
+    TableSpec,
     read_table,
+    shop_specs,
     unique_rows,
 )
 
@@ -34,8 +36,10 @@ SHOP_TABLES = (
 )
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _ddl(spec: TableSpec) -> str:
+    """The columns with their types and defaults, which fill a column that an insert leaves out."""
+    default = lambda name: f" DEFAULT {spec.defaults[name]!r}" if name in spec.defaults else ""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}{default(f.name)}" for f in spec.schema.fields)
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> None:
@@ -43,8 +47,8 @@ def create_tables(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name, _, _ in reversed(SHOP_TABLES):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    for name, _, schema in SHOP_TABLES:
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
+    for name, source, _ in SHOP_TABLES:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(shop_specs()[source])}) USING parquet")
 
 
 def load_table(df: DataFrame, database: str, name: str, schema) -> None:

@@ -49,3 +49,8 @@ def test_top_k_takes_ordered_without_full_sort(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_catalog_copies_are_removed_by_hashing(spark, small_dir):
+    plan = physical_plan(catalog.category_summary(spark, small_dir))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
