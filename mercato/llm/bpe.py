@@ -1,17 +1,17 @@
 """Byte-level BPE by a tokenization automaton.
 
 The automaton reads tokens: its states are "just after token u", and it accepts
-exactly the token sequences that BPE produces. It is built merge by merge. It starts
-with one arc per byte from every state. The merge of a and b into c then
+exactly the token sequences that BPE produces. It is compiled merge by merge. It starts
+with one arc per byte from every state. The gadget for the merge of a and b into c
 
+* makes the state after c a copy of the state after b;
 * removes arc b from the state after a, since BPE never leaves that pair unmerged;
-* adds arc c to every state that has arc a;
-* makes the state after c a copy of the state after b.
+* adds arc c to every state that has arc a.
 
-Every word is spelled by exactly one path, and the path's arcs are its tokens. The
-states differ from the ones they were copied from only by removed arcs, so the table
-stores the merges, and an arc is looked up by following the copies back; arcs once
-looked up are kept. Decoding emits the label of each arc.
+Every word is spelled by exactly one path, and the path's arcs are its tokens. The finished
+table has a bit for each state and token, and encoding only reads it. Words are split
+beforehand, so a token that begins with a space can only open one; it needs no arcs unless
+it is all white space. Decoding emits the label of each arc.
 """
 
 from __future__ import annotations
@@ -33,9 +33,12 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # Where a space is followed by white space, a word need not start at it.
 _WIDE_SPACE = regex.compile(r" \s")
 _MARKS = {".", ","}
+# What may follow a space inside a word: nothing but white space, whose characters beyond ASCII start with these bytes.
+_SPACE_BYTES = {b"", b"\xc2", b"\xe1", b"\xe2", b"\xe3"}
 # Encoded pieces of text between spaces that a Python worker keeps; the table starts anew when it is full.
 PIECES_KEPT = 700_000
-ARCS_KEPT = 1_000_000
+# Longer pieces are encoded each time, so that the table's size is bounded.
+PIECE_CHARS = 64
 # Rows sent back at a time hold about this many bytes of text.
 BYTES_AT_ONCE = 8 << 20
 
@@ -57,57 +60,54 @@ class TokenAutomaton:
         self.labels |= {i: t.encode() for t, i in special.items()}
         self.special = special
         self._special_at = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        # For each token the merge that made it (bytes: -1) and its two parts; for each pair the merge that joins it.
-        self._made: dict[int, int] = {i: -1 for i in self.labels}
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._joined: dict[tuple[int, int], int] = {}
-        for k, (left, right) in enumerate(merges):
-            a, b, c = vocabulary[left], vocabulary[right], vocabulary[left + right]
-            self._joined.setdefault((a, b), k)
-            if c not in self._parts:
-                self._made[c], self._parts[c] = k, (a, b)
-        self._ids = {self.labels[i]: i for i in self.labels if i in self._parts or len(self.labels[i]) == 1 and i not in special.values()}
+        made = {vocabulary[left + right] for left, right in merges}
+        self._ids = {self.labels[i]: i for i in self.labels if i in made or len(self.labels[i]) == 1 and i not in special.values()}
+        self._compile([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges])
         # The length of the longest token that starts with the given four bytes.
         self._longest: dict[bytes, int] = {}
         for label in self._ids:
             if len(label) > 3:
                 self._longest[label[:4]] = max(len(label), self._longest.get(label[:4], 4))
-        self._clear()
-
-    def _clear(self) -> None:
-        self._arcs: dict[int, bool] = {}
         self._pieces: dict[str, bytes] = {}
 
+    def _compile(self, merges: list[tuple[int, int, int]]) -> None:
+        """Builds the table of arcs, one row of bits a state, in the order in which the merges make them."""
+        made = {c for _, _, c in merges}
+        order = [i for i in self._ids.values() if i not in made] + list(dict.fromkeys(c for _, _, c in merges))
+        row = {token: k for k, token in enumerate(order)}
+        inner = [token for token in order if not self.labels[token].startswith(b" ") or self.labels[token].lstrip()[:1] in _SPACE_BYTES]
+        column = {token: k for k, token in enumerate(inner)}
+        width = len(inner) // 8 + 1
+        table = np.zeros((len(order), width), np.uint8)
+        states = len(order) - len(made)
+        for token in order[:states]:
+            if token in column:
+                table[:states, column[token] >> 3] |= 1 << (column[token] & 7)
+        for a, b, c in merges:
+            is_new = row[c] == states  # else another merge has made this token before
+            if is_new:
+                table[states] = table[row[b]]
+                states += 1
+            if b in column:
+                table[row[a], column[b] >> 3] &= ~(1 << (column[b] & 7)) & 0xFF
+            if is_new and c in column:
+                has_arc = table[:states, column[a] >> 3] >> (column[a] & 7) & 1
+                table[:states, column[c] >> 3] |= has_arc << (column[c] & 7)
+        self._table = table.tobytes()
+        self._row_at = {token: k * width for token, k in row.items()}
+        self._column_at = {token: (k >> 3, 1 << (k & 7)) for token, k in column.items()}
+
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_arcs": {}, "_pieces": {}}
+        return self.__dict__ | {"_pieces": {}}
 
     def has_arc(self, after: int, token: int) -> bool:
-        """Whether the state after one token has an arc for another, once all merges are made."""
-        key = after << 32 | token
-        found = self._arcs.get(key)
-        if found is None:
-            if len(self._arcs) >= ARCS_KEPT:
-                self._arcs.clear()
-            found = self._arcs[key] = self._follow_back(after, token)
-        return found
-
-    def _follow_back(self, after: int, token: int) -> bool:
-        """An arc exists unless its pair was merged by the time that the newer of the two was copied from older ones."""
-        until = len(self._joined) + len(self._made)
-        while True:
-            if self._joined.get((after, token), until) < until:
-                return False
-            made_after, made_token = self._made[after], self._made[token]
-            if made_after < 0 and made_token < 0:
-                return True
-            if made_token >= made_after:  # the arc was added where the arc of its first part was still there
-                token, until = self._parts[token][0], made_token + 1
-            else:  # the state was copied from the one after its last part
-                after, until = self._parts[after][1], made_after
+        """Whether the state after one token has an arc for another."""
+        place, bit = self._column_at.get(token, (0, 0))
+        return self._table[self._row_at[after] + place] & bit > 0
 
     def _path(self, word: bytes) -> list[int]:
         """The one path that spells a word, looking for long arcs first."""
-        ids, size, longest, arcs = self._ids, len(word), self._longest, self._arcs
+        ids, size, longest, table, row_at, column_at = self._ids, len(word), self._longest, self._table, self._row_at, self._column_at
         path: list[int] = []
         at, reach, last = 0, min(size, longest.get(word[:4], 3)), -1
         dead: set[int] = set()  # places that no path can pass
@@ -115,7 +115,9 @@ class TokenAutomaton:
             for end in range(reach, at, -1):
                 token = ids.get(word[at:end])
                 if token is not None and end not in dead:
-                    if last < 0 or (arc := arcs.get(last << 32 | token)) or (arc is None and self.has_arc(last, token)):
+                    if last >= 0:
+                        place, bit = column_at.get(token, (0, 0))
+                    if last < 0 or table[row_at[last] + place] & bit:
                         path.append(token)
                         last, at = token, end
                         reach = min(size, at + longest.get(word[at : at + 4], 3))
@@ -154,13 +156,13 @@ class TokenAutomaton:
                 if mark in _MARKS and stem.isalpha():  # a word and a mark, which is a word of its own
                     code = known.get(stem)
                     if code is None:
-                        code = known[stem] = self._encode_word(" " + stem)
+                        code = self._encode_word(" " + stem)
+                        if len(stem) <= PIECE_CHARS:
+                            known[stem] = code
                     code += self._encode_word(mark)
-                elif piece.isalpha():
-                    code = known[piece] = self._encode_word(" " + piece)
                 else:
-                    code = self._encode_words(" " + piece)
-                    if len(piece) <= 64:
+                    code = self._encode_word(" " + piece) if piece.isalpha() else self._encode_words(" " + piece)
+                    if len(piece) <= PIECE_CHARS:
                         known[piece] = code
             parts.append(code)
         return b"".join(parts)
@@ -185,8 +187,8 @@ def load_automaton(path: str) -> TokenAutomaton:
     return TokenAutomaton(stated["model"]["vocab"], merges, special)
 
 
-def encode_texts(docs: DataFrame, automaton: TokenAutomaton) -> DataFrame:
-    """(``doc_id``, ``ids`` binary, ``decoded``): every text's token ids and the text they decode to.
+def encode_texts(docs: DataFrame, automaton: TokenAutomaton, decode: bool = True) -> DataFrame:
+    """(``doc_id``, ``ids`` binary, ``decoded``): every text's token ids and the text they decode to, NULL unless ``decode``.
 
     ``ids`` packs little-endian unsigned 32-bit numbers. The strings of special tokens
     in a text become those tokens. NULL counts as an empty text, which has no
@@ -202,7 +204,7 @@ def encode_texts(docs: DataFrame, automaton: TokenAutomaton) -> DataFrame:
             for k, value in enumerate(batch["text"]):
                 text = value.as_py() or ""
                 ids.append(automaton.encode(text))
-                texts.append(automaton.decode(ids[-1]))
+                texts.append(automaton.decode(ids[-1]) if decode else None)
                 size += len(text)
                 if size >= BYTES_AT_ONCE or k == len(batch) - 1:
                     yield pa.record_batch({"doc_id": batch["doc_id"][first : k + 1], "ids": pa.array(ids, pa.binary()), "decoded": pa.array(texts, pa.string())})

@@ -8,7 +8,9 @@ spread most, is cut into strips as wide as the largest distance allowed there, a
 vectors of the same or of neighbouring strips are compared. Pairs within a block's
 share are candidates; the cosine of each is then computed exactly.
 
-Every near pair is found, and each by one block only: the first that admits it.
+Every near pair is found, and each by one block only: the first that admits it. Pairs are not
+written out, since a group's pairs grow with the square of its size: a task returns how many
+each vector has, and the smallest vector that the task's pairs connect it to.
 """
 
 from __future__ import annotations
@@ -57,20 +59,49 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
     return scaled.where("scaled IS NOT NULL").select("vec_id", F.transform("scaled", lambda x: x / norm).alias("unit"))
 
 
-def near_pairs(vectors: DataFrame, cosine: float = 0.9, blocks: int = BLOCKS) -> DataFrame:
-    """All pairs (``a`` < ``b``) of vectors with at least the given cosine, each once.
+class LinkedVectors:
+    """Counts the links of some vectors and keeps the components that they make, from batches of pairs."""
 
-    ``vectors`` has ``vec_id``, unique, and ``embedding``. Only vectors of one length are
+    def __init__(self, ids: np.ndarray) -> None:
+        self.ids, self.place = np.unique(ids, return_inverse=True)
+        self.links = np.zeros(len(self.ids), np.int64)
+        self.least = np.arange(len(self.ids))
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Adds links between vectors, given by their places in ``ids`` as passed."""
+        a, b = self.place[a], self.place[b]
+        self.links += np.bincount(a, minlength=len(self.ids)) + np.bincount(b, minlength=len(self.ids))
+        while True:
+            a, b = self.least[a], self.least[b]
+            apart = a != b
+            if not apart.any():
+                return
+            a, b = a[apart], b[apart]
+            self.least[np.maximum(a, b)] = np.minimum(a, b)
+            while (self.least[self.least] != self.least).any():
+                self.least = self.least[self.least]
+
+    def rows(self) -> pd.DataFrame:
+        linked = self.links > 0
+        return pd.DataFrame({"vec_id": self.ids[linked], "n_links": self.links[linked], "least": self.ids[self.least[linked]]})
+
+
+def near_links(vectors: DataFrame, cosine: float = 0.9, blocks: int = BLOCKS) -> DataFrame:
+    """(``vec_id``, ``n_links``, ``least``): parts of each vector's links at the given cosine or above, from several tasks.
+
+    The parts' ``n_links`` add up to the vector's, and all ``least`` together connect what the links connect.
+    ``vectors`` has ``vec_id`` and ``embedding``. Repeated rows count once. Different vectors
+    under one id are linked to others each, but not to each other. Only vectors of one length are
     compared with each other.
     """
-    units = materialize(valid_vectors(vectors))
-    pairs = units.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).limit(0)
+    units = materialize(valid_vectors(vectors).distinct())
+    links = units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("least")).limit(0)
     for (length,) in units.select(F.size("unit")).distinct().collect():
-        pairs = pairs.union(_pairs_of_length(units.where(F.size("unit") == length), length, cosine, min(blocks, length)))
-    return pairs
+        links = links.union(_links_of_length(units.where(F.size("unit") == length), length, cosine, min(blocks, length)))
+    return links
 
 
-def _pairs_of_length(units: DataFrame, dimensions: int, cosine: float, blocks: int) -> DataFrame:
+def _links_of_length(units: DataFrame, dimensions: int, cosine: float, blocks: int) -> DataFrame:
     spark = units.sparkSession
     # A bounded number of vectors, chosen by a hash of their ids.
     sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["unit"]
@@ -119,18 +150,19 @@ def _pairs_of_length(units: DataFrame, dimensions: int, cosine: float, blocks: i
         axes = rotation[:, edges[block] : edges[block + 1]]
         x_block, y_block = (x @ axes).astype(np.float32), (y @ axes).astype(np.float32)
         y_norm = np.einsum("ij,ij->i", y_block, y_block)
-        pairs = []
+        linked = LinkedVectors(np.concatenate([x_ids, y_ids]))
         for at in range(0, len(x), ROWS_AT_ONCE):
             part = x_block[at : at + ROWS_AT_ONCE]
             apart = np.einsum("ij,ij->i", part, part)[:, None] + y_norm - 2 * (part @ y_block.T)
             i, j = np.nonzero(apart <= budget + 1e-4)  # loose, in single precision
             i += at
-            if within:
-                i, j = i[x_ids[i] < y_ids[j]], j[x_ids[i] < y_ids[j]]
+            # Within a part of a strip every pair turns up twice.
+            apart = x_ids[i] < y_ids[j] if within else x_ids[i] != y_ids[j]
+            i, j = i[apart], j[apart]
             for k in range(0, len(i), 100_000):
-                pairs.append(_verified(x, y, i[k : k + 100_000], j[k : k + 100_000], block))
-        i, j = (np.concatenate(p) for p in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
-        return pd.DataFrame({"a": np.minimum(x_ids[i], y_ids[j]), "b": np.maximum(x_ids[i], y_ids[j])})
+                near_i, near_j = _verified(x, y, i[k : k + 100_000], j[k : k + 100_000], block)
+                linked.add(near_i, near_j + len(x))
+        return linked.rows()
 
     def _verified(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that are near pairs and that no earlier block admits."""
@@ -140,7 +172,7 @@ def _pairs_of_length(units: DataFrame, dimensions: int, cosine: float, blocks: i
         first = (shares <= budget).argmax(1) == block
         return i[first], j[first]
 
-    return tiles.groupBy("block", "strip", "part", "step", "other").applyInPandas(compare, "a long, b long")
+    return tiles.groupBy("block", "strip", "part", "step", "other").applyInPandas(compare, "vec_id long, n_links long, least long")
 
 
 def near_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -150,9 +182,9 @@ def near_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     ``valid_vectors``) link with nothing. ``component_id`` is the smallest reachable
     ``vec_id``, and ``kept`` marks the vectors that bear their component's name.
     """
-    pairs = materialize(near_pairs(vectors, cosine))
-    degrees = pairs.select(F.explode(F.array("a", "b")).alias("vec_id")).groupBy("vec_id").agg(F.count("*").alias("n_links"))
-    found = connected_components(pairs).withColumnRenamed("node", "vec_id")
+    links = materialize(near_links(vectors, cosine))
+    degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    found = connected_components(links.select(F.col("least").alias("a"), F.col("vec_id").alias("b"))).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))

@@ -30,9 +30,13 @@ DOMAIN_WEIGHTS = {"crawl": 1.0, "curated": 2.0}
 LANGUAGE_WEIGHTS = {"en": 3.0}
 
 
+# Characters of scripts that put no spaces between words: South-East Asian and East Asian ones.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+
 def word_tokens(text: Column) -> Column:
-    """Tokens of a text as counted for the budget: its words between white space; NULL has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Tokens of a text as counted for the budget: words between white space, and every character of scripts without it."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")), F.lit(0)).cast("long")
 
 
 def _weight(column: str, weights: Mapping[str, float]) -> Column:

@@ -1,7 +1,8 @@
 """Token counts of texts: batches go through a tokenizer that returns lengths only.
 
 Texts are cut at spaces, tabs and line breaks, where the vocabulary's splitting
-into words always ends a word, so the counts of the pieces add up to the text's. Equal
+into words always ends a word, so the counts of the pieces add up to the text's. A long piece
+is cut again where a letter follows an ideographic mark, which also ends a word. Equal short
 pieces are counted once per worker. What is left to count is encoded in batches of
 about equal size in bytes.
 """
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +23,9 @@ LIMIT = 2048
 BATCH_BYTES = 1 << 18
 # Piece counts that a Python worker keeps; the table starts anew when it is full.
 PIECES_KEPT = 1_000_000
+# Longer pieces are counted each time, so that the table's size is bounded.
+PIECE_CHARS = 64
+_AFTER_MARK = regex.compile(r"(?<=[、。，！？；：])(?=\p{L})")
 TEXTS_AT_ONCE = 256
 
 
@@ -37,7 +42,7 @@ class PieceCounter:
         batch, size = [], 0
         for piece in pieces:
             batch.append(piece)
-            size += len(piece)
+            size += len(piece.encode("utf-8", "surrogatepass"))
             if size >= BATCH_BYTES:
                 self._encode(batch)
                 batch, size = [], 0
@@ -50,10 +55,22 @@ class PieceCounter:
     def count(self, texts: list[str]) -> list[int]:
         if len(self._known) >= PIECES_KEPT:
             self._known = {"": 0}
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        self._learn({piece for pieces in split for piece in pieces if piece not in self._known})
+        split = [self._pieces(text) for text in texts]
+        new = {piece for pieces in split for piece in pieces if piece not in self._known}
+        self._learn(new)
         known = self._known.__getitem__
-        return [sum(map(known, pieces)) for pieces in split]
+        counts = [sum(map(known, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > PIECE_CHARS:
+                del self._known[piece]
+        return counts
+
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        pieces = text.replace("\n", " ").replace("\t", " ").split(" ")
+        if max(map(len, pieces)) <= PIECE_CHARS:
+            return pieces
+        return [part for piece in pieces for part in (_AFTER_MARK.split(piece) if len(piece) > PIECE_CHARS else (piece,))]
 
 
 def count_tokens(docs: DataFrame, definition: str) -> DataFrame:

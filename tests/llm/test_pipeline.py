@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from mercato.llm.bpe import load_automaton
 
 PROSE = "The harbour was quiet when the last boat came in and the crew carried {} crates up to the old market hall"
 CLASHES = ["domain", "epoch", "secrets", "end", "passes", "score", "good", "fingerprint", "component_id", "held", "id", "of", "ids"]
@@ -62,5 +65,12 @@ def test_the_whole_pipeline(spark, odd_docs, folder, tmp_path):
         docs.write.parquet(f"{base}/documents.parquet")
         spark.read.parquet(f"{folder}/labels.parquet").write.parquet(f"{base}/labels.parquet")
         found = corpus_pipeline.run(spark, base)
-        assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+        assert found.columns == ["doc_id", "n_tokens", "ids"]
         assert (found.count() > 0) == (name == "some")
+
+
+def test_token_ids_decode_to_the_texts(spark, odd_docs, folder):
+    found = dict(corpus_pipeline.STAGES)["tokens"](spark, odd_docs, folder).where("doc_id IS NOT NULL").collect()
+    automaton = load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    assert all(automaton.decode(r.ids) == texts[r.doc_id] and len(r.ids) == 4 * r.n_tokens for r in found)

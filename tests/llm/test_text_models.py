@@ -115,3 +115,17 @@ def test_languages_of_odd_texts(spark, odd_docs):
     assert found[8].lang_pred in ("de", "en")
     untaught = language.train_languages(known.limit(0))
     assert {r.lang_pred for r in language.identify_languages(odd_docs, untaught).collect()} == {"und"}
+
+
+def test_long_pieces_are_not_kept():
+    # Texts without spaces, made of repeated characters.
+    texts = ["漢" * 5_000 + "。" + "字" * 300 + str(k) for k in range(40)] + ["unspaced" * 900]
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        counter = token_counts.PieceCounter(file.read())
+    library = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+    assert counter.count(texts) == [len(e) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert max(map(len, counter._known)) <= token_counts.PIECE_CHARS
+    automaton = bpe.load_automaton(os.path.join(folder, "byte_bpe_50k.json"))
+    assert all(automaton.decode(automaton.encode(f"a word, {text} ")) == f"a word, {text} " for text in texts)
+    assert max(map(len, automaton._pieces)) <= bpe.PIECE_CHARS
