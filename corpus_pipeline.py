@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.bpe import digest, encode_texts, load_automaton
+from mercato.llm.bpe import encode_texts, load_automaton
 from mercato.llm.mixing import DOMAIN_WEIGHTS, LANGUAGE_WEIGHTS, mix_sources, with_domain
 from mercato.llm.quality import keep_good, train_quality
 from mercato.llm.secrets import redact_secrets
@@ -44,8 +44,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes each text and digests its tokens."""
-    return digest(encode_texts(docs, load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))))
+    """(``doc_id``, ``n_tokens``, ``ids``): each text's token ids, packed as little-endian unsigned 32-bit numbers."""
+    automaton = load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return encode_texts(docs, automaton, decode=False).select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
