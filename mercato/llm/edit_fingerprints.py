@@ -101,15 +101,6 @@ def _fingerprint(runs: Column) -> Column:
     return _bind(runs, lambda r: _bind(_steps(r), lambda steps: _bind(_numbered(r, steps), lambda numbered: groups(numbered, steps))))
 
 
-def _edited_runs(runs: Column, edited: Column, cut: Column) -> Column:
-    """The runs of a text whose first ``cut`` characters are those of the text that ``runs`` belong to."""
-    begin = F.greatest(cut - (RUN_CHARS - 1), F.lit(0))  # the first run that may be new
-    kept = F.filter(runs, lambda run: run.bitwiseAND(F.lit(_PLACES)) <= 4 * begin.cast("long"))
-    new = F.transform(_runs(F.substring(edited, begin + 1, F.length(edited))), lambda run: run + 4 * begin.cast("long"))
-    is_any = (begin == 0) | (F.length(edited) - begin >= RUN_CHARS)
-    return F.when(begin == 0, new).otherwise(F.sort_array(F.concat(kept, F.when(is_any, new).otherwise(F.array().cast("array<long>")))))
-
-
 def _fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
     """(``key`` columns, ``fingerprint``) from texts' hashes (``__text``) and runs (``__runs``)."""
     # The outer form, because Spark would filter the input of the inner one by size and compute the runs again for it.
@@ -142,16 +133,15 @@ _KEY = ["no_id", "id", "text_hash"]
 
 
 def with_next_start(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``text``, ``next_id``, ``edited``, ``cut``) of every document, in the order of their ids.
+    """(``doc_id``, ``text``, ``next_id``, ``edited``) of every document, in the order of their ids.
 
-    In ``edited`` the last quarter of the text, from character ``cut`` on, gives way to the start of the next
-    document's; the last document is followed by the first. Repeated rows have the same next document;
+    In ``edited`` the last quarter of the text gives way to the start of the next document's; the last document is followed by the first. Repeated rows have the same next document;
     different texts under one id are documents of their own, as are those without an id, which come last. The
-    columns of ``_KEY``, and those with ``next_`` before them, name a document and its next one.
+    columns of ``_KEY``, and those with ``following_`` before them, name a document and its next one.
     """
     text = F.coalesce("text", F.lit(""))
     keys = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"), F.xxhash64(text).alias("text_hash")]
-    docs = docs.select("doc_id", text.alias("text"), *keys)
+    docs = docs.select(text.alias("text"), *keys)
     distinct = docs.select(*_KEY, F.floor(F.length("text") / 4).cast("int").alias("taken")).distinct()
     numbered = materialize(global_row_number(distinct, [F.col(c) for c in _KEY]))
     total = numbered.count()
@@ -162,28 +152,27 @@ def with_next_start(docs: DataFrame) -> DataFrame:
     )
     # Repeated rows give a start each.
     once = starts.groupBy(*_KEY).agg(*[F.first(c).alias(c) for c in starts.columns if c not in _KEY])
-    cut = F.length("text") - F.col("taken")
     edited = F.concat(F.expr("left(text, length(text) - taken)"), "start")
-    next_id = F.when(~F.col("next_no_id"), F.col("next_id"))
-    return docs.join(once, _KEY).select("doc_id", "text", next_id.alias("next_id"), edited.alias("edited"), cut.alias("cut"), *_KEY, "next_no_id", F.col("next_id").alias("next_key_id"), "next_text_hash")
+    given = lambda prefix: F.when(~F.col(f"{prefix}no_id"), F.col(f"{prefix}id"))
+    following = [F.col(f"next_{c}").alias(f"following_{c}") for c in _KEY]
+    return docs.join(once, _KEY).select(given("").alias("doc_id"), "text", given("next_").alias("next_id"), edited.alias("edited"), *_KEY, *following)
 
 
 def document_edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and their likeness to each other and to the next document."""
     pairs = with_next_start(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    # Three quarters of the edited text are the same, so most of its runs are known.
-    both_runs = _bind(_runs(F.col("text")), lambda runs: F.array(
-        F.struct(F.lit(False).alias("is_edited"), F.col("text_hash").alias("__text"), runs.alias("__runs")),
-        F.struct(F.lit(True).alias("is_edited"), F.xxhash64("edited").alias("__text"), _edited_runs(runs, F.col("edited"), F.col("cut")).alias("__runs")),
-    ))
-    prints = _fingerprints(pairs.select(*_KEY, F.explode_outer(both_runs).alias("v")).select(*_KEY, "v.*"), [*_KEY, "is_edited"])
-    of = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint")))
-    both = materialize(prints.groupBy(*_KEY).agg(of(False).alias("fingerprint"), of(True).alias("edited_fingerprint")))
-    facts = pairs.select("doc_id", *_KEY, "next_no_id", "next_key_id", "next_text_hash", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    following = both.select(
-        F.col("no_id").alias("next_no_id"), F.col("id").alias("next_key_id"), F.col("text_hash").alias("next_text_hash"), F.col("fingerprint").alias("next_fingerprint")
+    versions = F.array(
+        *[F.struct(F.lit(k).alias("is_edited"), F.col(c).alias("text")) for k, c in ((False, "text"), (True, "edited"))]
     )
-    return facts.join(both, _KEY).join(following, ["next_no_id", "next_key_id", "next_text_hash"]).select(
+    prints = order_minhash(pairs.select(*_KEY, F.inline(versions)), [*_KEY, "is_edited"])
+    of = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint")))
+    both = prints.groupBy(*_KEY).agg(of(False).alias("fingerprint"), of(True).alias("edited_fingerprint"))
+    next_key = [f"following_{c}" for c in _KEY]
+    facts = pairs.select("doc_id", *_KEY, *next_key, F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    rows = materialize(both.join(facts, _KEY))
+    # Repeated rows have one fingerprint.
+    following = rows.select(*[F.col(c).alias(f"following_{c}") for c in _KEY], F.col("fingerprint").alias("next_fingerprint")).distinct()
+    return rows.join(following, next_key).select(
         "doc_id",
         "n_chars",
         "edited_sha256",
