@@ -102,12 +102,12 @@ def _fingerprint(runs: Column) -> Column:
 
 
 def _fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
-    """(``key`` columns, ``fingerprint``) from texts' hashes (``__text``) and runs (``__runs``)."""
+    """(``key`` columns, ``fingerprint``) from texts' runs (``__runs``); rows equal in ``key`` have the same text."""
     # The outer form, because Spark would filter the input of the inner one by size and compute the runs again for it.
-    placed = texts.select(*key, "__text", "__runs", F.posexplode_outer("__runs").alias("__i", "__run"))
-    kept = placed.where(_selectable(F.col("__runs"), F.col("__i"))).select(*key, "__text", "__run")
+    placed = texts.select(*key, "__runs", F.posexplode_outer("__runs").alias("__i", "__run"))
+    kept = placed.where(_selectable(F.col("__runs"), F.col("__i"))).select(*key, "__run")
     # A set, so that repeated rows count once.
-    found = kept.groupBy(*key, "__text").agg(F.sort_array(F.collect_set("__run")).alias("__runs"))
+    found = kept.groupBy(*key).agg(F.sort_array(F.collect_set("__run")).alias("__runs"))
     return found.select(*key, _fingerprint(F.col("__runs")).alias("fingerprint"))
 
 
@@ -119,7 +119,7 @@ def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
     fewer than eight characters is one run; an empty one is a run without characters.
     """
     text = F.coalesce("text", F.lit(""))
-    return _fingerprints(docs.select(*key, F.xxhash64(text).alias("__text"), _runs(text).alias("__runs")), key)
+    return _fingerprints(docs.select(*key, F.xxhash64(text).alias("__text"), _runs(text).alias("__runs")), [*key, "__text"]).drop("__text")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -161,12 +161,12 @@ def with_next_start(docs: DataFrame) -> DataFrame:
 def document_edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and their likeness to each other and to the next document."""
     pairs = with_next_start(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    versions = F.array(
-        *[F.struct(F.lit(k).alias("is_edited"), F.col(c).alias("text")) for k, c in ((False, "text"), (True, "edited"))]
-    )
-    prints = order_minhash(pairs.select(*_KEY, F.inline(versions)), [*_KEY, "is_edited"])
-    of = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint")))
-    both = prints.groupBy(*_KEY).agg(of(False).alias("fingerprint"), of(True).alias("edited_fingerprint"))
+    # Every run carries its key, so the key is kept narrow: bit 0 of the version tells edited texts, bit 1 those without an id.
+    versions = F.array(*[F.struct((F.col("no_id").cast("int") * 2 + k).alias("version"), F.col(c).alias("text")) for k, c in enumerate(("text", "edited"))])
+    key = ["id", "text_hash", "version"]
+    prints = _fingerprints(pairs.select("id", "text_hash", F.inline(versions)).select(*key, _runs(F.col("text")).alias("__runs")), key)
+    of = lambda edited: F.max(F.when(F.col("version") % 2 == edited, F.col("fingerprint")))
+    both = prints.groupBy((F.col("version") >= 2).alias("no_id"), "id", "text_hash").agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
     next_key = [f"following_{c}" for c in _KEY]
     facts = pairs.select("doc_id", *_KEY, *next_key, F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     rows = materialize(both.join(facts, _KEY))
