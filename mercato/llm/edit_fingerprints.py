@@ -8,13 +8,14 @@ Two texts agree in that hash if they share the selected runs in the same order,
 few local edits seldom disturb and a reordering does.
 
 The hashes lie on a circle, and the order of a group is the way round it from the
-group's own start. So one sorted list of a text's runs serves all groups, and only
-repeated runs and those next to a start can be selected; the others are left out early.
+group's own start. So one sorted list of a text's runs serves all groups, and only the first
+two behind a start can be selected; the others are left out early.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ PLACE_BITS = 31
 _PLACES = (1 << PLACE_BITS) - 1
 _HASH = (1 << 63) - 1 - _PLACES
 _ARC = (1 << 63) // HASHES
+# Up to so many repeats of a run are numbered by a look at the runs before, further ones by a search.
+FEW_REPEATS = 8
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -52,15 +55,6 @@ def _runs(text: Column) -> Column:
     return F.sort_array(_bind(F.encode(text, "UTF-32"), cut))
 
 
-def _selectable(runs: Column, i: Column) -> Column:
-    """Whether the i-th of the sorted runs is repeated or may be among the first two from a start on."""
-    run = lambda k: F.get(runs, i + k)
-    same = lambda a, b: F.coalesce(run(a).bitwiseXOR(run(b)) <= _PLACES, F.lit(False))
-    # Behind a start come a run, its repeats if any, and the second run.
-    near_start = F.coalesce(run(-2).bitwiseXOR(run(0)) >= _ARC, F.lit(True))
-    return near_start | same(-1, 0) | same(0, 1) | same(-2, -1)
-
-
 def _count_below(runs: Column, steps: Column, bound: Column) -> Column:
     """How many of the sorted runs are smaller than ``bound``; ``steps`` are falling powers of two that reach their number."""
     # get() is NULL behind the end, which is no smaller run.
@@ -72,16 +66,26 @@ def _steps(runs: Column) -> Column:
     return F.transform(F.sequence(top, F.lit(0), F.lit(-1)), lambda b: F.call_function("shiftleft", F.lit(1), b))
 
 
-def _numbered(runs: Column, steps: Column) -> Column:
-    """The sorted runs, with a new hash for every repeat of a run, made from its number."""
+def _last_selectable(runs: Column) -> Column:
+    """For every start, the second distinct one of the sorted runs from there on; a later run cannot be selected before the next start."""
+    largest = F.lit((1 << 63) - 1)
+    starts = F.array(*[F.lit(k * _ARC) for k in range(HASHES)])
+    # The largest value with the hash of the first run; its repeats are smaller.
+    first = lambda r, steps, start: F.coalesce(F.get(r, _count_below(r, steps, start)).bitwiseOR(F.lit(_PLACES)), largest)
+    second = lambda r, steps, start: _bind(first(r, steps, start), lambda bound: F.coalesce(F.get(r, _count_below(r, steps, bound)), largest))
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: F.transform(starts, lambda start: second(r, steps, start))))
+
+
+def _renewed(run: Column, repeat: Column) -> Column:
+    """A repeat of a run, with a hash of its own that is made from its number."""
+    return _packed(F.xxhash64(run.bitwiseAND(F.lit(_HASH)), repeat), run.bitwiseAND(F.lit(_PLACES)))
 
-    def number(run: Column, i: Column) -> Column:
-        hashed = run.bitwiseAND(F.lit(_HASH))
-        repeat = i - _count_below(runs, steps, hashed)
-        is_repeat = F.get(runs, i - 1).bitwiseXOR(run) <= _PLACES
-        return F.when(is_repeat, _packed(F.xxhash64(hashed, repeat), run.bitwiseAND(F.lit(_PLACES)))).otherwise(run)
 
-    return F.sort_array(F.transform(runs, number))
+def _many_renewed(runs: Column) -> Column:
+    """Renews the sorted runs that have ``FEW_REPEATS`` equal ones or more before them."""
+    number = lambda r, steps, run, i: FEW_REPEATS + i - _count_below(r, steps, run.bitwiseAND(F.lit(_HASH)))
+    renew = lambda r, steps: F.transform(r, lambda run, i: _renewed(run, number(r, steps, run, i)))
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: renew(r, steps)))
 
 
 def _group_hash(runs: Column, steps: Column, start: Column) -> Column:
@@ -95,20 +99,10 @@ def _group_hash(runs: Column, steps: Column, start: Column) -> Column:
 
 
 def _fingerprint(runs: Column) -> Column:
-    """All groups' hashes from the selectable runs, sorted."""
+    """All groups' hashes from the sorted selectable runs, repeats numbered."""
     starts = F.array(*[F.lit(k * _ARC) for k in range(HASHES)])
-    groups = lambda numbered, steps: F.array_join(F.transform(starts, lambda start: _group_hash(numbered, steps, start)), "")
-    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: _bind(_numbered(r, steps), lambda numbered: groups(numbered, steps))))
-
-
-def _fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
-    """(``key`` columns, ``fingerprint``) from texts' runs (``__runs``); rows equal in ``key`` have the same text."""
-    # The outer form, because Spark would filter the input of the inner one by size and compute the runs again for it.
-    placed = texts.select(*key, "__runs", F.posexplode_outer("__runs").alias("__i", "__run"))
-    kept = placed.where(_selectable(F.col("__runs"), F.col("__i"))).select(*key, "__run")
-    # A set, so that repeated rows count once.
-    found = kept.groupBy(*key).agg(F.sort_array(F.collect_set("__run")).alias("__runs"))
-    return found.select(*key, _fingerprint(F.col("__runs")).alias("fingerprint"))
+    groups = lambda r, steps: F.array_join(F.transform(starts, lambda start: _group_hash(r, steps, start)), "")
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: groups(r, steps)))
 
 
 def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
@@ -119,7 +113,25 @@ def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
     fewer than eight characters is one run; an empty one is a run without characters.
     """
     text = F.coalesce("text", F.lit(""))
-    return _fingerprints(docs.select(*key, F.xxhash64(text).alias("__text"), _runs(text).alias("__runs")), [*key, "__text"]).drop("__text")
+    key = [*key, "__text"]
+    runs = docs.select(*key[:-1], F.xxhash64(text).alias("__text"), _runs(text).alias("__runs"))
+    bounded = runs.select(*key, "__runs", _last_selectable(F.col("__runs")).alias("__last"))
+    # The outer form, because Spark would filter the input of the inner one by size and compute the runs again for it.
+    placed = bounded.select("*", F.posexplode_outer("__runs").alias("__i", "__run"))
+    # No lambda functions up to the filter: they would end the generated code, and every run would carry a copy of all.
+    # The expressions are short, since a generated method of over 8,000 bytes is never compiled.
+    run = F.col("__run")
+    same = lambda k: F.coalesce(F.get("__runs", F.col("__i") - k).bitwiseXOR(run) <= _PLACES, F.lit(False))
+    repeat = reduce(lambda case, k: case.when(~same(k + 1), k), range(2, FEW_REPEATS), F.when(~same(2), 1))
+    few = F.when(same(1), _renewed(run, repeat)).otherwise(run)
+    placed = placed.select(*key, "__last", run, same(FEW_REPEATS).alias("__is_many"), few.alias("__few"))
+    last = F.get("__last", F.shiftright("__few", _ARC.bit_length() - 1).cast("int"))
+    kept = placed.where(F.col("__is_many") | (F.col("__few") <= last))
+    kept = kept.select(*key, F.when(~F.col("__is_many"), F.col("__few")).alias("__few"), F.when(F.col("__is_many"), run).alias("__many"))
+    # Sets, so that repeated rows count once.
+    found = kept.groupBy(*key).agg(F.collect_set("__few").alias("__few"), F.sort_array(F.collect_set("__many")).alias("__many"))
+    selectable = F.sort_array(F.concat("__few", _many_renewed(F.col("__many"))))
+    return found.select(*key[:-1], _fingerprint(selectable).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -161,12 +173,10 @@ def with_next_start(docs: DataFrame) -> DataFrame:
 def document_edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and their likeness to each other and to the next document."""
     pairs = with_next_start(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    # Every run carries its key, so the key is kept narrow: bit 0 of the version tells edited texts, bit 1 those without an id.
-    versions = F.array(*[F.struct((F.col("no_id").cast("int") * 2 + k).alias("version"), F.col(c).alias("text")) for k, c in enumerate(("text", "edited"))])
-    key = ["id", "text_hash", "version"]
-    prints = _fingerprints(pairs.select("id", "text_hash", F.inline(versions)).select(*key, _runs(F.col("text")).alias("__runs")), key)
-    of = lambda edited: F.max(F.when(F.col("version") % 2 == edited, F.col("fingerprint")))
-    both = prints.groupBy((F.col("version") >= 2).alias("no_id"), "id", "text_hash").agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
+    versions = F.array(*[F.struct(F.lit(k).alias("is_edited"), F.col(c).alias("text")) for k, c in ((False, "text"), (True, "edited"))])
+    prints = order_minhash(pairs.select(*_KEY, F.inline(versions)), [*_KEY, "is_edited"])
+    of = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint")))
+    both = prints.groupBy(*_KEY).agg(of(False).alias("fingerprint"), of(True).alias("edited_fingerprint"))
     next_key = [f"following_{c}" for c in _KEY]
     facts = pairs.select("doc_id", *_KEY, *next_key, F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     rows = materialize(both.join(facts, _KEY))
