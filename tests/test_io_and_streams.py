@@ -15,7 +15,7 @@ from mercato.sources.layout import clustered_write, read_clustered
 from mercato.sources.tables import read_table
 from mercato.streaming.catalog_stream import start_catalog_clean_stream
 from mercato.streaming.order_intake import OrderIntake, start_order_intake
-from mercato.streaming.request_counts import HOURLY_REQUEST_COUNTS_SQL, hourly_counts_result, start_hourly_counts
+from mercato.streaming.request_counts import HOURLY_REQUEST_COUNTS_SQL, count_batch, hourly_counts_result, start_hourly_counts
 from tests.compare import assert_same_rows
 from tests.serial_orders import serial_outcomes
 
@@ -116,6 +116,21 @@ def test_hourly_counts_do_not_depend_on_batching(spark, odd_dir, tmp_path, sort_
             os.rename(tmp_path / "all" / f, os.path.join(source, f))
         start_hourly_counts(spark, source, root, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(hourly_counts_result(spark, root), HOURLY_REQUEST_COUNTS_SQL, odd_dir)
+    # Closed hours are read from their counts alone.
+    files = hourly_counts_result(spark, root).inputFiles()
+    assert files and not any("/closed/" in f for f in files)
+
+
+def test_closed_hours_take_stragglers_and_repeated_batches(spark, odd_dir, tmp_path):
+    requests = spark.read.parquet(os.path.join(odd_dir, "order_requests.parquet"))
+    root = str(tmp_path / "hourly")
+    parts = [requests.where(f"order_id % 3 = {k}") for k in (0, 1, 2)]
+    # The second batch is counted twice, as after a failure at its end.
+    for batch, part in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2])):
+        count_batch(part, batch, root)
+    assert_same_rows(hourly_counts_result(spark, root), HOURLY_REQUEST_COUNTS_SQL, odd_dir)
+    left = spark.read.parquet(f"{root}/open/2").select("hour").distinct().count()
+    assert left <= 4 < spark.read.parquet(f"{root}/counts").select("hour").distinct().count()
 
 
 def test_catalog_clean_rerun_replaces_the_published_table(spark, odd_dir, tmp_path):
