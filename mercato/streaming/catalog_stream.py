@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mercato.functions.digest import row_digest
 from mercato.plans.catalog import RAW_COLUMNS, add_derived, parse_and_fill
 from mercato.session import fresh_path
-from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA
+from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA, table_files
 
 
 def cleaned_listing_stream(stream: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def catalog_clean_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     root = out_dir or fresh_path(spark, "streams", "catalog_clean")
     query = start_catalog_clean_stream(
-        spark, base_dir, f"{root}/table", f"{root}/progress", file_filter=f"{CATALOG_LISTINGS}.parquet"
+        spark, table_files(base_dir, CATALOG_LISTINGS), f"{root}/table", f"{root}/progress", file_filter="*"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")

@@ -43,6 +43,7 @@ from mercato.sources.tables import (
     ORDERS_SCHEMA,
     read_if_written,
     read_table,
+    table_files,
     unique_rows,
 )
 
@@ -175,7 +176,7 @@ def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     ``out_dir`` resumes the stream; without it a new folder is used.
     """
     intake = OrderIntake(spark, base_dir, out_dir or fresh_path(spark, "streams", "order_intake"))
-    query = start_order_intake(intake, base_dir, file_filter=f"{ORDER_REQUESTS}.parquet")
+    query = start_order_intake(intake, table_files(base_dir, ORDER_REQUESTS), file_filter="*")
     query.awaitTermination()
     intake.place_ready(final=True)
     intake.write_products()

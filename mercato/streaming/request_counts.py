@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.digest import row_digest
 from mercato.session import fresh_path, materialize
-from mercato.sources.tables import ORDER_REQUESTS, ORDER_REQUESTS_SCHEMA, read_if_written
+from mercato.sources.tables import ORDER_REQUESTS, ORDER_REQUESTS_SCHEMA, read_if_written, table_files
 
 LATE_AFTER_HOURS = 3
 # Files that one closing writes for a day at most, so that a busy day is spread over tasks.
@@ -113,7 +113,7 @@ def hourly_request_counts_stream(spark: SparkSession, base_dir: str, out_dir: st
     folder is used.
     """
     root = out_dir or fresh_path(spark, "streams", "hourly_requests")
-    start_hourly_counts(spark, base_dir, root, file_filter=f"{ORDER_REQUESTS}.parquet").awaitTermination()
+    start_hourly_counts(spark, table_files(base_dir, ORDER_REQUESTS), root, file_filter="*").awaitTermination()
     return hourly_counts_result(spark, root)
 
 
