@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.text import null_if_missing
 from mercato.session import fresh_path
-from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA
+from mercato.sources.tables import CATALOG_LISTINGS, CATALOG_SCHEMA, table_files
 
 # 2^14 registers: a standard error below 1 % for distinct values.
 DISTINCT_BITS = 14
@@ -27,6 +27,8 @@ QUANTILE_SIZE = 800
 TRACKED_VALUES = 4_096
 # A value is frequent from this share on; what the sketch misjudges stays between a half and one per cent.
 FREQUENT = 0.0075
+# Files of the listings table that make one load; a load's fixed cost is that of many small files.
+FILES_PER_LOAD = 32
 
 
 def _column_sketches(field: T.StructField) -> Column:
@@ -99,4 +101,5 @@ def catalog_running_profile(spark: SparkSession, base_dir: str, profile_dir: str
 
     Called again with the same ``profile_dir``, it reads only listings files that came since.
     """
-    return extend_profile(spark, base_dir, profile_dir or fresh_path(spark, "catalog_profile"), f"{CATALOG_LISTINGS}.parquet")
+    kept = profile_dir or fresh_path(spark, "catalog_profile")
+    return extend_profile(spark, table_files(base_dir, CATALOG_LISTINGS), kept, "*", FILES_PER_LOAD)

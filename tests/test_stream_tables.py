@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from mercato.sources import tables
-from mercato.streaming import catalog_stream, order_intake, request_counts
+from mercato.streaming import catalog_stream, order_intake, request_counts, running_profile
 
 NOW, ONE = dt.datetime(2025, 1, 1, 12), Decimal(1)
 
@@ -41,6 +41,8 @@ def base_dir(request, spark, tmp_path_factory):
 
 def test_listings(spark, base_dir):
     assert sorted(r.product_id for r in catalog_stream.catalog_clean_stream(spark, base_dir).collect()) == [*range(9)]
+    profile = {r.column_name: r.non_missing_count for r in running_profile.catalog_running_profile(spark, base_dir).collect()}
+    assert len(profile) == 14 and profile["title"] == 10 and profile["videos"] == 0
 
 
 def test_requests(spark, base_dir):
