@@ -3,10 +3,13 @@
 Unit vectors of cosine c lie at squared distance 2 - 2c. The space is rotated and
 split into blocks of few dimensions. The squared distance is the sum of those in the
 blocks, so in one block at least it stays within an even share. Each block is
-therefore joined by range: its leading coordinate, along which the sample's vectors
-spread most, is cut into strips as wide as the largest distance allowed there, and only
-vectors of the same or of neighbouring strips are compared. Pairs within a block's
-share are candidates; the cosine of each is then computed exactly.
+therefore joined by range: vectors are put in the order of its leading coordinate, along which
+the sample's spread most, and a strip of them is only compared with those no further from it than
+the largest distance allowed there. Pairs within a block's share are candidates; the cosine of
+each is then computed exactly.
+
+The vectors are dealt to tiles, which are written once. A task compares two tiles in all blocks,
+so the disk used grows with the vectors, not with the pairs of tiles.
 
 Every near pair is found, and each by one block only: the first that admits it. Pairs are not
 written out, since a group's pairs grow with the square of its size: a task returns how many
@@ -30,9 +33,10 @@ from mercato.session import materialize
 BLOCKS = 4
 # Vectors that fit the rotation, at most.
 SAMPLE = 4_000
-# Vectors of a strip that one task compares with as many others.
+# Vectors that one task compares with as many others.
 TILE_ROWS = 8_192
 ROWS_AT_ONCE = 1_024
+_LINKS = "vec_id long, n_links long, least long"
 
 
 def fit_rotation(sample: np.ndarray, blocks: int) -> np.ndarray:
@@ -45,18 +49,26 @@ def _block_edges(dimensions: int, blocks: int) -> list[int]:
     return [0, *np.cumsum([len(range(b, dimensions, blocks)) for b in range(blocks)]).tolist()]
 
 
-def valid_vectors(vectors: DataFrame) -> DataFrame:
-    """(``vec_id``, ``unit`` array<double>) of the vectors that have a direction.
+def unit_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """(``vec_id``, ``unit``: its doubles as bytes) of the vectors of one length that have a direction.
 
-    NULL and zero vectors and those with NULL or non-finite components have none.
+    Zero vectors and those with NULL or non-finite components have none.
     """
-    values = F.col("embedding").cast("array<double>")
-    sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    # Dividing by the largest component first keeps squares of very large and very small numbers in range.
-    largest = F.array_max(F.transform(values, F.abs))
-    scaled = vectors.select("vec_id", F.when(sound & (largest > 0), F.transform(values, lambda x: x / largest)).alias("scaled"))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    return scaled.where("scaled IS NOT NULL").select("vec_id", F.transform("scaled", lambda x: x / norm).alias("unit"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["embedding"].flatten().to_numpy().reshape(-1, dimensions)
+            largest = np.abs(values).max(axis=1, initial=0)
+            directed = largest > 0
+            # Dividing by the largest component first keeps squares of very large and very small numbers in range.
+            values = values[directed] / largest[directed, None]
+            # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+            unit = values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None] + 0.0
+            yield pa.record_batch({"vec_id": batch["vec_id"].filter(pa.array(directed)), "unit": pa.array([row.tobytes() for row in unit], pa.binary())})
+
+    doubles = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
+    return doubles.where((F.size("embedding") == dimensions) & sound).mapInArrow(scaled, "vec_id long, unit binary")
 
 
 class LinkedVectors:
@@ -94,85 +106,78 @@ def near_links(vectors: DataFrame, cosine: float = 0.9, blocks: int = BLOCKS) ->
     under one id are linked to others each, but not to each other. Only vectors of one length are
     compared with each other.
     """
-    units = materialize(valid_vectors(vectors).distinct())
-    links = units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("least")).limit(0)
-    for (length,) in units.select(F.size("unit")).distinct().collect():
-        links = links.union(_links_of_length(units.where(F.size("unit") == length), length, cosine, min(blocks, length)))
+    links = vectors.sparkSession.createDataFrame([], _LINKS)
+    for length, count in vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding")).count().collect():
+        links = links.union(_links_of_length(vectors, length, count, cosine, min(blocks, length)))
     return links
 
 
-def _links_of_length(units: DataFrame, dimensions: int, cosine: float, blocks: int) -> DataFrame:
-    spark = units.sparkSession
+def _tiles(units: DataFrame, count: int) -> DataFrame:
+    """(``tile``, ``ids``, ``units``): the vectors, each in one tile, packed as bytes."""
+    most = TILE_ROWS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = -(-len(batch) // -(-len(batch) // most)) if len(batch) else 1
+            for at in range(0, len(batch), size):
+                part = batch.slice(at, size)
+                packed = part["vec_id"].to_numpy(zero_copy_only=False).tobytes(), b"".join(part["unit"].to_pylist())
+                yield pa.record_batch({"ids": pa.array([packed[0]], pa.binary()), "units": pa.array([packed[1]], pa.binary())})
+
+    dealt = units.where("vec_id IS NOT NULL").repartition(-(-count // most), "vec_id").distinct()
+    return materialize(dealt.mapInArrow(pack, "ids binary, units binary").withColumn("tile", F.monotonically_increasing_id()))
+
+
+def _links_of_length(vectors: DataFrame, dimensions: int, count: int, cosine: float, blocks: int) -> DataFrame:
     # A bounded number of vectors, chosen by a hash of their ids.
-    sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["unit"]
-    rotation = fit_rotation(np.stack(sample), blocks)
+    sample = unit_vectors(vectors.where(F.size("embedding") == dimensions).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE), dimensions)
+    rotation = fit_rotation(np.frombuffer(b"".join(r.unit for r in sample.collect()), float).reshape(-1, dimensions), blocks)
     edges = _block_edges(dimensions, blocks)
     budget = (2 - 2 * cosine) / blocks + 1e-12
-    width = math.sqrt(budget) * (1 + 1e-9)
-
-    def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = np.array(batch["unit"].to_pylist()).reshape(len(batch), dimensions)
-            leading = np.floor((unit @ rotation[:, edges[:-1]]) / width).astype(np.int32)
-            packed = pa.array([row.tobytes() for row in unit], pa.binary())
-            for b in range(blocks):
-                yield pa.record_batch({"vec_id": batch["vec_id"], "unit": packed, "block": pa.array(np.full(len(batch), b, np.int32)), "strip": leading[:, b]})
-
-    cut = units.mapInArrow(strips, "vec_id long, unit binary, block int, strip int")
-    # Strips are as wide as the distance allowed, so a block has few of them, however many vectors there are.
-    sizes = {(r["block"], r["strip"]): r["count"] for r in cut.drop("unit").groupBy("block", "strip").count().collect()}
-    parts = {key: -(-count // TILE_ROWS) for key, count in sizes.items()}
-    table = spark.createDataFrame(
-        [(b, s, parts[b, s], parts.get((b, s + 1), 0), parts.get((b, s - 1), 0)) for b, s in parts] or [(0, 0, 0, 0, 0)],
-        "block int, strip int, own int, above int, below int",
-    )
-    dealt = cut.join(F.broadcast(table), ["block", "strip"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "own").cast("int"))
-    # Tile (strip, part, step, other): a part of a strip against another part of it, or of the strip above.
-    tiles = dealt.select(
-        "vec_id",
-        "unit",
-        "block",
-        F.inline(
-            F.concat(
-                F.expr("transform(sequence(part, own - 1), o -> struct(strip, part, 0 AS step, o AS other, true AS left))"),
-                F.expr("transform(sequence(0, part), o -> struct(strip, o AS part, 0 AS step, part AS other, false AS left))"),
-                F.expr("IF(above > 0, transform(sequence(0, above - 1), o -> struct(strip, part, 1 AS step, o AS other, true AS left)), array())"),
-                F.expr("IF(below > 0, transform(sequence(0, below - 1), o -> struct(strip - 1 AS strip, o AS part, 1 AS step, part AS other, false AS left)), array())"),
-            )
-        ),
-    )
+    width = math.sqrt(budget) * (1 + 1e-9) + 1e-6  # loose, in single precision
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        unit = np.frombuffer(b"".join(tile["unit"]), float).reshape(-1, dimensions)
-        ids, left = tile["vec_id"].to_numpy(), tile["left"].to_numpy(bool)
-        block, within = int(tile["block"].iloc[0]), int(tile["step"].iloc[0]) == 0 and int(tile["part"].iloc[0]) == int(tile["other"].iloc[0])
-        x, y, x_ids, y_ids = unit[left], unit[~left], ids[left], ids[~left]
-        axes = rotation[:, edges[block] : edges[block + 1]]
-        x_block, y_block = (x @ axes).astype(np.float32), (y @ axes).astype(np.float32)
-        y_norm = np.einsum("ij,ij->i", y_block, y_block)
-        linked = LinkedVectors(np.concatenate([x_ids, y_ids]))
+    def candidates(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of the vectors that are within a block's share of each other, given that block's coordinates."""
+        x_order, y_order = np.argsort(x[:, 0]), np.argsort(y[:, 0])
+        x, y = x[x_order], y[y_order]
+        y_norm = np.einsum("ij,ij->i", y, y)
         for at in range(0, len(x), ROWS_AT_ONCE):
-            part = x_block[at : at + ROWS_AT_ONCE]
-            apart = np.einsum("ij,ij->i", part, part)[:, None] + y_norm - 2 * (part @ y_block.T)
-            i, j = np.nonzero(apart <= budget + 1e-4)  # loose, in single precision
-            i += at
-            # Within a part of a strip every pair turns up twice.
-            apart = x_ids[i] < y_ids[j] if within else x_ids[i] != y_ids[j]
-            i, j = i[apart], j[apart]
+            strip = x[at : at + ROWS_AT_ONCE]
+            start, end = np.searchsorted(y[:, 0], [strip[0, 0] - width, strip[-1, 0] + width])
+            # Half the squared distance, without the part that all of a row share.
+            apart = strip @ y[start:end].T
+            apart -= y_norm[start:end] / 2
+            i, j = np.nonzero(apart >= (np.einsum("ij,ij->i", strip, strip)[:, None] - budget - 1e-4) / 2)
             for k in range(0, len(i), 100_000):
-                near_i, near_j = _verified(x, y, i[k : k + 100_000], j[k : k + 100_000], block)
-                linked.add(near_i, near_j + len(x))
-        return linked.rows()
-
-    def _verified(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates that are near pairs and that no earlier block admits."""
-        near = np.einsum("ij,ij->i", x[i], y[j]) >= cosine
-        i, j = i[near], j[near]
-        shares = np.add.reduceat(((x[i] - y[j]) @ rotation) ** 2, edges[:-1], axis=1)
-        first = (shares <= budget).argmax(1) == block
-        return i[first], j[first]
-
-    return tiles.groupBy("block", "strip", "part", "step", "other").applyInPandas(compare, "vec_id long, n_links long, least long")
+                yield x_order[i[k : k + 100_000] + at], y_order[j[k : k + 100_000] + start]
+
+    def verified(x: np.ndarray, y: np.ndarray, block: int) -> np.ndarray:
+        """Which candidates, given row by row, are near pairs that no earlier block admits."""
+        near = np.einsum("ij,ij->i", x, y) >= cosine
+        shares = np.add.reduceat(((x[near] - y[near]) @ rotation) ** 2, edges[:-1], axis=1)
+        near[near] = (shares <= budget).argmax(1) == block
+        return near
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            x_ids, y_ids = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["other_ids"], np.int64)
+            x, y = (np.frombuffer(pair[side], float).reshape(-1, dimensions) for side in ("units", "other_units"))
+            x_turned, y_turned = (x @ rotation).astype(np.float32), (y @ rotation).astype(np.float32)
+            linked = LinkedVectors(np.concatenate([x_ids, y_ids]))
+            for block in range(blocks):
+                axes = slice(edges[block], edges[block + 1])
+                for i, j in candidates(x_turned[:, axes], y_turned[:, axes]):
+                    # Within a tile every pair turns up twice.
+                    apart = x_ids[i] < y_ids[j] if pair["tile"] == pair["other"] else x_ids[i] != y_ids[j]
+                    i, j = i[apart], j[apart]
+                    near = verified(x[i], y[j], block)
+                    linked.add(i[near], j[near] + len(x))
+            yield pa.RecordBatch.from_pandas(linked.rows(), preserve_index=False)
+
+    tiles = _tiles(unit_vectors(vectors, dimensions), count)
+    others = tiles.select(F.col("tile").alias("other"), F.col("ids").alias("other_ids"), F.col("units").alias("other_units"))
+    # Each task reads the tiles that it compares from where they were written once; none are copied to disk.
+    return tiles.join(others.hint("shuffle_replicate_nl"), F.col("tile") <= F.col("other")).mapInArrow(compare, _LINKS)
 
 
 def near_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
