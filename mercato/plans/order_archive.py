@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.session import fresh_path, materialize
+from mercato.session import fresh_path, materialize, partitions_for
 from mercato.sources.file_sets import FileSet
-from mercato.sources.tables import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, SHOP_ORDER_ITEMS, SHOP_ORDERS, shop_table
+from mercato.sources.tables import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, SHOP_ORDER_ITEMS, SHOP_ORDERS, read_table, shop_table
 
 ARCHIVED_ORDERS, ARCHIVED_ITEMS = "archived_orders", "archived_order_items"
 FINISHED = ("Delivered", "Cancelled")
@@ -85,9 +85,10 @@ def order_archive(spark: SparkSession, base_dir: str, root: str | None = None) -
     the first run; later runs go on from where the last one ended.
     """
     tables = order_tables(spark, root or fresh_path(spark, "order_archive"))
-    if not tables.version:
-        tables = load_orders(tables, shop_table(spark, base_dir, SHOP_ORDERS), shop_table(spark, base_dir, SHOP_ORDER_ITEMS))
-    return archive_report(archive_finished(tables))
+    with partitions_for(spark, read_table(spark, base_dir, SHOP_ORDER_ITEMS).count() + read_table(spark, base_dir, SHOP_ORDERS).count()):
+        if not tables.version:
+            tables = load_orders(tables, shop_table(spark, base_dir, SHOP_ORDERS), shop_table(spark, base_dir, SHOP_ORDER_ITEMS))
+        return materialize(archive_report(archive_finished(tables)))
 
 
 ORDER_ARCHIVE_SQL = """
