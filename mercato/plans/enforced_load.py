@@ -85,10 +85,14 @@ def shop_enforced_load(spark: SparkSession, base_dir: str, database: str = "shop
         refused.select(F.lit(source), spec.key, "__reasons", content).write.insertInto(f"`{database}`.quarantine")
         loaded[source] = accepted.select(spec.key)
         (default,) = spec.defaults
+        defaulted = (F.size("__reasons") == 0) & F.col(default).isNull()
+        table_name, row_id = F.lit(source).alias("table_name"), F.col(spec.key).alias("row_id")
+        # Only rows without a key of their own have to be brought together.
+        is_shared = F.array_contains("__reasons", "primary_key")
+        reports.append(checked.where(~is_shared).select(table_name, row_id, F.col("__reasons").alias("reasons"), defaulted.alias("defaulted")))
         reports.append(
-            checked.groupBy(F.lit(source).alias("table_name"), F.col(spec.key).alias("row_id")).agg(
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set("__reasons")))).alias("reasons"),
-                F.bool_or((F.size("__reasons") == 0) & F.col(default).isNull()).alias("defaulted"),
+            checked.where(is_shared).groupBy(table_name, row_id).agg(
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("__reasons")))).alias("reasons"), F.bool_or(defaulted).alias("defaulted")
             )
         )
     return reduce(DataFrame.union, reports)

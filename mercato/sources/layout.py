@@ -107,16 +107,20 @@ def curve_place(df: DataFrame, cols: Sequence[str], bits: int = 5) -> Column:
     for k, c in enumerate(cols):
         values = sorted(row[c] for row in sample if row[c] is not None)
         cuts = sorted({values[i * len(values) >> bits] for i in range(1, 1 << bits)}) if values else []
-        passed = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(c))) if cuts else F.lit(0)
-        for bit in range(bits):
-            place = place + F.shiftleft(F.shiftright(passed, bit).bitwiseAND(F.lit(1)), bit * len(cols) + k)
+        if not cuts:
+            continue
+        passed = F.coalesce(sum(((F.lit(cut) <= F.col(c)).cast("int") for cut in cuts), F.lit(0)), F.lit(0))
+        # The bits of each range number, spread out to make room for those of the other columns.
+        spread = [sum((number >> bit & 1) << (bit * len(cols) + k) for bit in range(bits)) for number in range(len(cuts) + 1)]
+        place = place + F.get(F.array(*map(F.lit, spread)), passed)
     return place
 
 
 def along_curve(df: DataFrame, cols: Sequence[str], tie_breaker: str, partitions: int | None = None) -> DataFrame:
     """``df`` dealt to tasks, and sorted in each, along a curve through ``cols``; ``tie_breaker`` splits very common values."""
-    placed = df.withColumn("__place", curve_place(df, cols))
-    keys = ["__place", *cols, tie_breaker]
+    # Along a single column the curve is the column's own order.
+    placed = df.withColumn("__place", curve_place(df, cols) if len(cols) > 1 else F.lit(0))
+    keys = [*(["__place"] if len(cols) > 1 else []), *cols, tie_breaker]
     dealt = placed.repartitionByRange(partitions, *keys) if partitions else placed.repartitionByRange(*keys)
     return dealt.sortWithinPartitions(*keys).drop("__place")
 

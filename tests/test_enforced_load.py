@@ -83,3 +83,9 @@ def test_filters_skip_most_files_of_a_curve_layout(spark, column):
     values = [row[CUSTOMERS_SCHEMA.fieldNames().index(column)] for row in draw.sample(rows, 50)]
     read = sum(low <= value <= high for value in values for low, high in ranges) / len(values) / len(ranges)
     assert read < 0.5
+
+
+def test_layout_by_one_column_draws_no_ranges(spark, monkeypatch):
+    monkeypatch.setattr(layout, "curve_place", None)
+    rows = layout.along_curve(spark.range(90).selectExpr("id AS item_id", "id * 37 % 30 AS order_id"), ["order_id"], "item_id", 1).collect()
+    assert [(r.order_id, r.item_id) for r in rows] == sorted((r.order_id, r.item_id) for r in rows)
