@@ -8,19 +8,17 @@ Two texts agree in that hash if they share the selected runs in the same order,
 few local edits seldom disturb and a reordering does.
 
 The hashes lie on a circle, and the order of a group is the way round it from the
-group's own start. So one sorted list of a text's runs serves all groups.
+group's own start. So one sorted list of a text's runs serves all groups, and only the first
+two behind a start can be selected; the others are left out early.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercato.operators.ordering import global_row_number
 from mercato.session import materialize
@@ -28,87 +26,89 @@ from mercato.session import materialize
 RUN_CHARS = 8
 # Groups, a power of two. Their starts part the circle evenly.
 HASHES = 16
-# A run is one whole number: its hash in the upper bits, in the lower ones its place in the text.
+# A run is one long that is not negative: its hash in the upper bits, in the lower ones its place, counted in bytes of UTF-32.
 PLACE_BITS = 31
-_PLACE = np.uint64(PLACE_BITS)
-_HASH = np.uint64((1 << 63) - (1 << PLACE_BITS))
-_STARTS = np.arange(HASHES, dtype=np.uint64) << np.uint64(63 - (HASHES.bit_length() - 1))
-# Runs hashed at a time, so that intermediate results stay in the processor's cache.
-_BLOCK = 1 << 14
-_SEED = 42
-# The five constants of XXH64.
-_P1, _P2, _P3, _P4, _P5 = (
-    np.uint64(p) for p in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)
-)
-
-
-def _turned(x: np.ndarray, bits: int) -> np.ndarray:
-    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """The last step of XXH64."""
-    x = (x ^ (x >> np.uint64(33))) * _P2
-    x = (x ^ (x >> np.uint64(29))) * _P3
-    return x ^ (x >> np.uint64(32))
-
-
-def _hash_longs(values: np.ndarray, seeds: np.ndarray | np.uint64) -> np.ndarray:
-    """XXH64 of 8-byte numbers, each with its seed."""
-    x = (seeds + _P5 + np.uint64(8)) ^ (_turned(values * _P2, 31) * _P1)
-    return _mixed(_turned(x, 27) * _P1 + _P4)
-
-
-def _hash_ints(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """XXH64 of 4-byte numbers, each with its seed."""
-    x = (seeds + _P5 + np.uint64(4)) ^ (values * _P1)
-    return _mixed(_turned(x, 23) * _P2 + _P3)
-
-
-def _hash_runs(codes: np.ndarray) -> np.ndarray:
-    """XXH64 of every run of eight characters, given as 4-byte code units; a run is four lanes of two characters."""
-    count = len(codes) - RUN_CHARS + 1
-    pairs = (codes[:-1].astype(np.uint64) | (codes[1:].astype(np.uint64) << np.uint64(32))) * _P2
-    seed = np.array([_SEED], np.uint64)
-    lanes = [_turned(pairs[2 * k : 2 * k + count] + start, 31) * _P1 for k, start in enumerate((seed + _P1 + _P2, seed + _P2, seed, seed - _P1))]
-    x = sum(_turned(lane, bits) for lane, bits in zip(lanes, (1, 7, 12, 18)))
-    for lane in lanes:
-        x = (x ^ (_turned(lane * _P2, 31) * _P1)) * _P1 + _P4
-    return _mixed(x + np.uint64(4 * RUN_CHARS))
-
-
-def _numbered_runs(text: str) -> np.ndarray:
-    """The sorted runs of a text, each repeat with a hash of its own; a text shorter than a run is a single one."""
-    wide = text.encode("utf-32-be")
-    if len(text) < RUN_CHARS:
-        return np.array([xxhash.xxh64_intdigest(wide, _SEED)], np.uint64) & _HASH
-    codes = np.frombuffer(wide, "<u4")
-    count = len(codes) - RUN_CHARS + 1
-    runs = np.arange(count, dtype=np.uint64)
-    for at in range(0, count, _BLOCK):
-        runs[at : at + _BLOCK] |= _hash_runs(codes[at : at + _BLOCK + RUN_CHARS - 1]) & _HASH
-    runs.sort()
-    repeats = np.flatnonzero((runs[1:] ^ runs[:-1]) >> _PLACE == 0) + 1
-    if len(repeats):
-        # Repeats of one run are neighbours; each is numbered from the last place where a new run begins.
-        fresh = np.flatnonzero(np.diff(repeats, prepend=-1) != 1)
-        number = np.arange(len(repeats)) - np.repeat(fresh, np.diff(fresh, append=len(repeats))) + 1
-        again = runs[repeats]
-        hashed = _hash_ints(number.astype(np.uint64), _hash_longs(again & _HASH, np.uint64(_SEED)))
-        runs[repeats] = (hashed & _HASH) | (again & ~_HASH)
-        runs.sort()
-    return runs
-
-
-def text_fingerprint(text: str | None) -> str:
-    """HASHES groups of 8 hexadecimal digits; NULL counts as an empty text."""
-    runs = _numbered_runs(text or "")
-    at = np.searchsorted(runs, _STARTS)
-    one, two = runs[at % len(runs)], runs[(at + 1) % len(runs)]
-    in_order = (one & ~_HASH) <= (two & ~_HASH)
-    first, second = np.where(in_order, one, two) >> _PLACE, np.where(in_order, two, one) >> _PLACE
-    groups = _hash_longs(second, _hash_longs(first, np.uint64(_SEED))) >> np.uint64(32)
-    return groups.astype(">u4").tobytes().hex()
+_PLACES = (1 << PLACE_BITS) - 1
+_HASH = (1 << 63) - 1 - _PLACES
+_ARC = (1 << 63) // HASHES
+# Up to so many repeats of a run are numbered by a look at the runs before, further ones by a search.
+FEW_REPEATS = 8
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _packed(hashed: Column, place: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(_HASH)).bitwiseOR(place)
+
+
+def _runs(text: Column) -> Column:
+    """The sorted runs of a text; one shorter than a run is a single run."""
+    # Four bytes a character, so that a run is cut out without counting from the start of the text.
+    width = 4 * RUN_CHARS
+    cut = lambda wide: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.octet_length(wide) - width + 1, F.lit(1)), F.lit(4)),
+        lambda at: _packed(F.xxhash64(F.substring(wide, at, F.lit(width))), at.cast("long")),
+    )
+    return F.sort_array(_bind(F.encode(text, "UTF-32"), cut))
+
+
+def _count_below(runs: Column, steps: Column, bound: Column) -> Column:
+    """How many of the sorted runs are smaller than ``bound``; ``steps`` are falling powers of two that reach their number."""
+    # get() is NULL behind the end, which is no smaller run.
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(runs, low + step - 1) < bound, low + step).otherwise(low))
+
+
+def _steps(runs: Column) -> Column:
+    top = F.floor(F.log2(F.size(runs))).cast("int")
+    return F.transform(F.sequence(top, F.lit(0), F.lit(-1)), lambda b: F.call_function("shiftleft", F.lit(1), b))
+
+
+def _last_selectable(runs: Column) -> Column:
+    """For every start, the second distinct one of the sorted runs from there on; a later run cannot be selected before the next start."""
+    largest = F.lit((1 << 63) - 1)
+    starts = F.array(*[F.lit(k * _ARC) for k in range(HASHES)])
+    # The largest value with the hash of the first run; its repeats are smaller.
+    first = lambda r, steps, start: F.coalesce(F.get(r, _count_below(r, steps, start)).bitwiseOR(F.lit(_PLACES)), largest)
+    second = lambda r, steps, start: _bind(first(r, steps, start), lambda bound: F.coalesce(F.get(r, _count_below(r, steps, bound)), largest))
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: F.transform(starts, lambda start: second(r, steps, start))))
+
+
+def _renewed(run: Column, repeat: Column) -> Column:
+    """A repeat of a run, with a hash of its own that is made from its number."""
+    return _packed(F.xxhash64(run.bitwiseAND(F.lit(_HASH)), repeat), run.bitwiseAND(F.lit(_PLACES)))
+
+
+def _many_renewed(runs: Column) -> Column:
+    """Renews the sorted runs that have ``FEW_REPEATS`` equal ones or more before them."""
+
+    def renew(r: Column, steps: Column) -> Column:
+        hashes = F.array_distinct(F.transform(r, lambda run: run.bitwiseAND(F.lit(_HASH))))
+        # Equal runs are neighbours, so one search for each hash finds them all, and their places in the slice number them.
+        equal = lambda hashed, low: F.slice(r, low + 1, _count_below(r, steps, hashed.bitwiseOR(F.lit(_PLACES))) - low)
+        numbered = lambda same: F.transform(same, lambda run, i: _renewed(run, i + FEW_REPEATS))
+        return F.flatten(F.transform(hashes, lambda hashed: _bind(_count_below(r, steps, hashed), lambda low: numbered(equal(hashed, low)))))
+
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: renew(r, steps)))
+
+
+def _group_hash(runs: Column, steps: Column, start: Column) -> Column:
+    """8 hexadecimal digits for the first two runs from ``start`` on, in the order of the text."""
+    at = _count_below(runs, steps, start)
+    run = lambda k: F.get(runs, (at + k) % F.size(runs))
+    in_order = lambda a, b: F.xxhash64(F.shiftright(a, PLACE_BITS), F.shiftright(b, PLACE_BITS))
+    place = lambda a: a.bitwiseAND(F.lit(_PLACES))
+    both = _bind(run(0), lambda a: _bind(run(1), lambda b: F.when(place(a) <= place(b), in_order(a, b)).otherwise(in_order(b, a))))
+    return F.lower(F.lpad(F.hex(F.shiftrightunsigned(both, 32)), 8, "0"))
+
+
+def _fingerprint(runs: Column) -> Column:
+    """All groups' hashes from the sorted selectable runs, repeats numbered."""
+    starts = F.array(*[F.lit(k * _ARC) for k in range(HASHES)])
+    groups = lambda r, steps: F.array_join(F.transform(starts, lambda start: _group_hash(r, steps, start)), "")
+    return _bind(runs, lambda r: _bind(_steps(r), lambda steps: groups(r, steps)))
 
 
 def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
@@ -117,18 +117,27 @@ def order_minhash(docs: DataFrame, key: list[str]) -> DataFrame:
     ``key`` names the columns that tell documents apart; rows equal in key and text give
     one row. Equal texts have equal fingerprints. NULL counts as an empty text. A text of
     fewer than eight characters is one run; an empty one is a run without characters.
-    Memory grows with the longest single text only.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(*key, F.xxhash64(text).alias("__text"), text.alias("__whole"))
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = pa.array([text_fingerprint(t.as_py()) for t in batch["__whole"]], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], prints], [*batch.schema.names[:-1], "fingerprint"])
-
-    found = rows.mapInArrow(of_batches, T.StructType([*rows.schema.fields[:-1], T.StructField("fingerprint", T.StringType())]))
-    return found.distinct().drop("__text")
+    key = [*key, "__text"]
+    runs = docs.select(*key[:-1], F.xxhash64(text).alias("__text"), _runs(text).alias("__runs"))
+    bounded = runs.select(*key, "__runs", _last_selectable(F.col("__runs")).alias("__last"))
+    # The outer form, because Spark would filter the input of the inner one by size and compute the runs again for it.
+    placed = bounded.select("*", F.posexplode_outer("__runs").alias("__i", "__run"))
+    # No lambda functions up to the filter: they would end the generated code, and every run would carry a copy of all.
+    # The expressions are short, since a generated method of over 8,000 bytes is never compiled.
+    run = F.col("__run")
+    same = lambda k: F.coalesce(F.get("__runs", F.col("__i") - k).bitwiseXOR(run) <= _PLACES, F.lit(False))
+    repeat = reduce(lambda case, k: case.when(~same(k + 1), k), range(2, FEW_REPEATS), F.when(~same(2), 1))
+    few = F.when(same(1), _renewed(run, repeat)).otherwise(run)
+    placed = placed.select(*key, "__last", run, same(FEW_REPEATS).alias("__is_many"), few.alias("__few"))
+    last = F.get("__last", F.shiftright("__few", _ARC.bit_length() - 1).cast("int"))
+    kept = placed.where(F.col("__is_many") | (F.col("__few") <= last))
+    kept = kept.select(*key, F.when(~F.col("__is_many"), F.col("__few")).alias("__few"), F.when(F.col("__is_many"), run).alias("__many"))
+    # Sets, so that repeated rows count once.
+    found = kept.groupBy(*key).agg(F.collect_set("__few").alias("__few"), F.sort_array(F.collect_set("__many")).alias("__many"))
+    selectable = F.sort_array(F.concat("__few", _many_renewed(F.col("__many"))))
+    return found.select(*key[:-1], _fingerprint(selectable).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
