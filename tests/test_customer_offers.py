@@ -57,6 +57,15 @@ def test_customers_with_many_products_lose_no_recommendation(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_candidates_stay_where_they_arise(spark):
+    """For customers with few products, lists are moved whole; the many candidates in them are never moved again."""
+    similar = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.5)], "product_id long, other long, similarity double")
+    got = recommendations.recommend(spark.createDataFrame([(7, 1)], "customer_id long, product_id long"), similar)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert [tuple(r) for r in got.collect()] == [(7, 1, 2, 1, 0.5)]
+
+
 def test_market_prices_by_hand(spark):
     products = spark.createDataFrame(
         [(1, "Red Mug 250", "Acme", Decimal("10.00")), (2, "MUG red", "acme", Decimal("7.00")), (3, "Café Mug", "Acme", Decimal("9.00")), (4, "12", "7", Decimal("1.00"))],
