shop_integrity_audit: compare whole rows once and hold fewer ids in each task

Symptom: the audit spilled 134 MB to disk for 0.07 GB of shop tables.
Evidence: every rule removed repeated rows again, four times for order lines, and all lines were sorted to look for missing parents. Ids take little room in a shuffle, so millions of them were put into one task.
Fix: repeated rows are removed for the primary key rule only; the others give the same violations with them. Missing parents are found first and sent to the lines if there are at most 100,000. Ids are dealt out by their number, not by size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1680 -> 1340 s, shuffle 6.85 -> 3.27 GB, spill 0.33 -> 0.00 GB, read 2.47 -> 2.32 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1313 -> 369 MB; at 6 GB of input CPU 7772 -> 5341 s, shuffle 43.71 -> 19.77 GB, spill 3.11 -> 1.93 GB, read 14.73 -> 13.94 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1311 -> 638 MB; with hot keys, at 1 GB of input CPU 1654 -> 1261 s, shuffle 6.71 -> 2.91 GB, spill 0.33 -> 0.00 GB, read 2.41 -> 2.25 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1376 -> 369 MB.

@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.tables import TableSpec
+from mercato.session import ROWS_PER_PARTITION, materialize
+from mercato.sources.tables import TableSpec, unique_rows
 
 # Case- and accent-insensitive comparison, as a database without a declared
 # collation compares text.
 CI_AI = "UNICODE_CI_AI"
 
 
+# Missing parents that are sent to every task, at most; more are joined by shuffling.
+FEW_MISSING = 100_000
+
+
 def folded(col: Column, collation: str = CI_AI) -> Column:
     return F.collate(col, collation)
 
@@ -31,11 +36,19 @@ def _violations(rows: DataFrame, key: str, rule: str) -> DataFrame:
     return rows.select(F.col(key).alias("row_id"), F.lit(rule).alias("rule"))
 
 
-def check_primary_key(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is NULL or shared by two different (distinct) rows."""
-    shared = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key)
-    bad = df.where(F.col(key).isNull()).unionByName(df.join(shared, key, "left_semi"))
-    return _violations(bad, key, f"primary_key:{key}")
+def id_partitions(df: DataFrame) -> int:
+    """Into how many partitions to shuffle the ids of ``df``, so that each task holds few at any size of the table.
+
+    Ids take so little room in a shuffle that adaptive execution, which goes by size, would put
+    millions of them into one task. It leaves a stated number of partitions as it is.
+    """
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION))
+
+
+def check_primary_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """One violation per key that is NULL or shared by two different (distinct) rows."""
+    rows_of_key = df.select(key).repartition(partitions, key).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return _violations(rows_of_key.where(F.col(key).isNull() | (F.col("__n") > 1)), key, f"primary_key:{key}")
 
 
 def check_unique(df: DataFrame, key: str, col: str, collation: str = CI_AI) -> DataFrame:
@@ -76,15 +89,19 @@ def check_predicates(df: DataFrame, key: str, checks: dict[str, str | Column]) -
 
 def check_foreign_key(child: DataFrame, key: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row."""
-    parents = parent.select(F.col(parent_col).alias("__p")).where(F.col("__p").isNotNull()).distinct()
-    orphans = child.where(F.col(col).isNotNull()).join(parents, F.col(col) == parents["__p"], "left_anti")
+    named = child.select(F.col(col).alias("__p")).where(F.col("__p").isNotNull()).distinct()
+    # With few missing parents, as is usual, child rows need not be moved and sorted to find theirs.
+    parents = parent.select(F.col(parent_col).alias("__p")).repartition(id_partitions(parent), "__p")
+    missing = materialize(named.join(parents, "__p", "left_anti"))
+    orphans = child.join(F.broadcast(missing) if missing.count() <= FEW_MISSING else missing, F.col(col) == F.col("__p"), "left_semi")
     return _violations(orphans, key, f"foreign_key:{col}")
 
 
 def check_has_children(parent: DataFrame, key: str, child: DataFrame, child_col: str) -> DataFrame:
     """Parent rows that no child row points at."""
     used = child.select(F.col(child_col).alias("__c")).where(F.col("__c").isNotNull()).distinct()
-    lonely = parent.join(used, F.col(key) == used["__c"], "left_anti")
+    # Not an anti join, which Spark would carry out before it deals out the ids.
+    lonely = parent.select(key).repartition(id_partitions(parent), key).join(used, F.col(key) == used["__c"], "left").where(F.col("__c").isNull())
     return _violations(lonely, key, f"has_items:{key}")
 
 
@@ -147,7 +164,11 @@ def row_rules(spec: TableSpec) -> dict[str, Column]:
 
 
 def check_table(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """All single-table rules of ``spec``: key, uniqueness, and the row rules in one pass."""
-    parts = [check_primary_key(df, spec.key), row_rule_violations(df, spec.key, row_rules(spec))]
+    """All single-table rules of ``spec``: key, uniqueness, and the row rules in one pass.
+
+    Repeated rows are removed for the key only. To the other rules they are harmless: they
+    repeat violations, which takes much less room than comparing whole rows.
+    """
+    parts = [check_primary_key(unique_rows(df), spec.key, id_partitions(df)), row_rule_violations(df, spec.key, row_rules(spec))]
     parts += [check_unique(df, spec.key, c) for c in spec.unique_ci]
     return _union(parts)

@@ -13,7 +13,6 @@ from mercato.sources.tables import (
     SHOP_PRODUCTS,
     read_table,
     shop_specs,
-    unique_rows,
 )
 
 
@@ -25,16 +24,15 @@ def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     and an order with no line breaks ``has_items:order_id``.
     """
     specs = shop_specs()
-    distinct = {name: unique_rows(df) for name, df in tables.items()}
     parts = []
     for name, spec in specs.items():
-        df = distinct[name]
+        df = tables[name]
         found = integrity.check_table(df, spec)
         for col, (parent, parent_col) in spec.references.items():
-            found = found.unionByName(integrity.check_foreign_key(df, spec.key, col, distinct[parent], parent_col))
+            found = found.unionByName(integrity.check_foreign_key(df, spec.key, col, tables[parent], parent_col))
         parts.append(found.select(F.lit(name).alias("table_name"), "rule", "row_id"))
     parts.append(
-        integrity.check_has_children(distinct[SHOP_ORDERS], "order_id", distinct[SHOP_ORDER_ITEMS], "order_id").select(
+        integrity.check_has_children(tables[SHOP_ORDERS], "order_id", tables[SHOP_ORDER_ITEMS], "order_id").select(
             F.lit(SHOP_ORDERS).alias("table_name"), "rule", "row_id"
         )
     )

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+
+from mercato.operators import integrity as operators
 from mercato.plans import customers, integrity
 from mercato.sources import setup
+from mercato.sources.tables import unique_rows
 from tests.compare import assert_same_rows
 
 
-def test_integrity_audit_matches_sql(spark, odd_dir):
+@pytest.mark.parametrize("few", [0, operators.FEW_MISSING])
+def test_integrity_audit_matches_sql(spark, odd_dir, monkeypatch, few):
+    monkeypatch.setattr(operators, "FEW_MISSING", few)
     assert_same_rows(integrity.shop_integrity_audit(spark, odd_dir), integrity.SHOP_INTEGRITY_AUDIT_SQL, odd_dir)
 
 
@@ -16,6 +22,29 @@ def test_audit_finds_every_kind_of_rule_on_odd_rows(spark, odd_dir):
     assert {"primary_key", "unique", "not_null", "length", "check", "foreign_key", "has_items"} <= rules
 
 
+def test_audit_compares_whole_rows_once_for_each_table(spark, odd_dir):
+    plan = integrity.shop_integrity_audit(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    whole_rows = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "unit_price#" in line and "discount_pct#" in line]
+    assert len(whole_rows) == 1
+
+
+def test_audit_of_missing_and_shared_ids(spark):
+    # Order lines made up with ids that are missing, repeated with their row, or on two different rows.
+    lines = [(1, 1), (1, 1), (2, 1), (2, 3), (None, 1), (None, 1)]
+    rows = spark.createDataFrame(lines, "item_id long, quantity int")
+    found = operators.check_primary_key(unique_rows(rows), "item_id", 2).collect()
+    assert {(r.row_id, r.rule) for r in found} == {(2, "primary_key:item_id"), (None, "primary_key:item_id")}
+
+
+def test_orders_without_lines_are_dealt_out_by_number(spark):
+    # Adaptive execution goes by size and would put millions of ids into one task.
+    orders, lines = spark.createDataFrame([(1,), (2,), (2,), (None,)], "order_id long"), spark.createDataFrame([(1,), (1,), (None,)], "order_id long")
+    lonely = operators.check_has_children(orders, "order_id", lines, "order_id")
+    plan = lonely._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("REPARTITION_BY_NUM")
+    assert sorted((r.row_id for r in lonely.collect()), key=str) == [2, 2, None]
+
+
 def test_signup_append_matches_sql(spark, odd_dir, tmp_path):
     out = str(tmp_path / "append")
     result = customers.customer_signup_append(spark, odd_dir, out_dir=out)
