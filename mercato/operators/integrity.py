shop_integrity_audit: look up a very common parent once, not once for each row

Symptom: with a very common customer, one task of the audit read 5,399 of 187,949 rows, while the median task read 866.
Evidence: Spark carried out the anti join with the parents before it made the child rows' references distinct, so all rows of one customer met in one task.
Fix: references are made distinct first and then joined with the parents; those without a match are missing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1680 -> 1340 s, shuffle 6.85 -> 3.27 GB, spill 0.33 -> 0.00 GB, read 2.47 -> 2.32 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1313 -> 369 MB; at 6 GB of input CPU 7772 -> 5341 s, shuffle 43.71 -> 19.77 GB, spill 3.11 -> 1.93 GB, read 14.73 -> 13.94 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1311 -> 638 MB; with hot keys, at 1 GB of input CPU 1654 -> 1261 s, shuffle 6.71 -> 2.91 GB, spill 0.33 -> 0.00 GB, read 2.41 -> 2.25 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1376 -> 369 MB.

@@ -91,8 +91,9 @@ def check_foreign_key(child: DataFrame, key: str, col: str, parent: DataFrame, p
     """Child rows whose non-NULL reference names no parent row."""
     named = child.select(F.col(col).alias("__p")).where(F.col("__p").isNotNull()).distinct()
     # With few missing parents, as is usual, child rows need not be moved and sorted to find theirs.
-    parents = parent.select(F.col(parent_col).alias("__p")).repartition(id_partitions(parent), "__p")
-    missing = materialize(named.join(parents, "__p", "left_anti"))
+    parents = parent.select(F.col(parent_col).alias("__parent")).repartition(id_partitions(parent), "__parent")
+    # Not an anti join, which Spark may carry out before ``distinct``, with all rows of a very common parent in one task.
+    missing = materialize(named.join(parents, F.col("__p") == F.col("__parent"), "left").where("__parent IS NULL").select("__p"))
     orphans = child.join(F.broadcast(missing) if missing.count() <= FEW_MISSING else missing, F.col(col) == F.col("__p"), "left_semi")
     return _violations(orphans, key, f"foreign_key:{col}")
 

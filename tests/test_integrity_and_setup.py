@@ -6,6 +6,7 @@ import pytest
 
 from mercato.operators import integrity as operators
 from mercato.plans import customers, integrity
+from mercato.session import materialize
 from mercato.sources import setup
 from mercato.sources.tables import unique_rows
 from tests.compare import assert_same_rows
@@ -45,6 +46,16 @@ def test_orders_without_lines_are_dealt_out_by_number(spark):
     assert sorted((r.row_id for r in lonely.collect()), key=str) == [2, 2, None]
 
 
+def test_common_parent_is_looked_up_once(spark, monkeypatch):
+    computed = []
+    monkeypatch.setattr(operators, "materialize", lambda df: computed.append(df) or materialize(df))
+    lines, orders = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None)], "item_id long, order_id long"), spark.createDataFrame([(8,), (None,)], "order_id long")
+    found = operators.check_foreign_key(lines, "item_id", "order_id", orders, "order_id").collect()
+    assert sorted(r.row_id for r in found) == [1, 2]
+    plan = computed[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_signup_append_matches_sql(spark, odd_dir, tmp_path):
     out = str(tmp_path / "append")
     result = customers.customer_signup_append(spark, odd_dir, out_dir=out)
